@@ -31,7 +31,6 @@ from variantframe.functions.hashing import pair_id, variant_id
 from variantframe.functions.text import file_stem
 from variantframe.operators import csq as C
 from variantframe.operators.genes import resolve_gene
-from variantframe.operators.joins import broadcast_if_small
 from variantframe.sources.intervar import acmg_lookup
 from variantframe.sources.lookups import inheritance_lookup, phenotypes_per_gene
 from variantframe.sources.vcf import genotype_columns, vcf_catalog, vcf_records
@@ -66,10 +65,10 @@ def _from_entry(df: DataFrame, entry, mapping, ad_as_depth: bool = False) -> Dat
 
 
 def _add_omim(df: DataFrame, gene_modes: DataFrame, omim_rows: DataFrame) -> DataFrame:
-    inh = broadcast_if_small(inheritance_lookup(gene_modes).select(
-        F.col("gene").alias("_ig"), F.col("inheritance").alias("omim_inheritance")))
-    phe = broadcast_if_small(phenotypes_per_gene(omim_rows).select(
-        F.col("gene").alias("_pg"), F.col("phenotypes").alias("omim_phenotype")))
+    inh = inheritance_lookup(gene_modes).select(
+        F.col("gene").alias("_ig"), F.col("inheritance").alias("omim_inheritance"))
+    phe = phenotypes_per_gene(omim_rows).select(
+        F.col("gene").alias("_pg"), F.col("phenotypes").alias("omim_phenotype"))
     return (df.join(inh, F.col("gene") == F.col("_ig"), "left")
             .join(phe, F.col("gene") == F.col("_pg"), "left")
             .drop("_ig", "_pg"))
@@ -211,10 +210,10 @@ def annotate_all_genes(vcf_lines, gene_ids, gene_modes, omim_rows, acmg_lines=No
     u = u.withColumn("_entry", C.last_picked(F.col("csq"))).where(F.col("_entry").isNotNull())
 
     eg = _entry_genes(u, gene_ids).select(*SOURCE_COLUMNS, "gene")
-    inh = broadcast_if_small(inheritance_lookup(gene_modes).select(
-        F.col("gene").alias("_ig"), F.col("inheritance").alias("_inh")))
-    phe = broadcast_if_small(phenotypes_per_gene(omim_rows).select(
-        F.col("gene").alias("_pg"), F.col("phenotypes").alias("_phe")))
+    inh = inheritance_lookup(gene_modes).select(
+        F.col("gene").alias("_ig"), F.col("inheritance").alias("_inh"))
+    phe = phenotypes_per_gene(omim_rows).select(
+        F.col("gene").alias("_pg"), F.col("phenotypes").alias("_phe"))
     eg = (eg.join(inh, F.col("gene") == F.col("_ig"), "left")
           .join(phe, F.col("gene") == F.col("_pg"), "left"))
     per_rec = (eg.groupBy(*SOURCE_COLUMNS)

@@ -186,3 +186,82 @@ def annotate_pairs(spark, folder):
 
 def annotate_all_genes(spark, folder):
     return all_genes(spark, folder)
+
+
+# -- other sources ---------------------------------------------------------
+
+from variantframe.operators import intervals as I  # noqa: E402
+from variantframe.operators import normalize as N  # noqa: E402
+from variantframe.sources import bed, genome, manifest, sam, scores  # noqa: E402
+
+
+def bed_intervals(spark, folder):
+    return bed.bed_intervals(_t(spark, folder, "region_lines"))
+
+
+def genome_contigs(spark, folder):
+    return genome.genome_contigs(_t(spark, folder, "genome_lines"))
+
+
+def genome_tiles(spark, folder, width=genome.DEFAULT_TILE):
+    return genome.genome_tiles(_t(spark, folder, "genome_lines"), width)
+
+
+def sam_records(spark, folder):
+    return sam.sam_records(_t(spark, folder, "read_lines"))
+
+
+def sample_manifest(spark, folder):
+    return manifest.sample_manifest(_t(spark, folder, "sheet_lines"))
+
+
+def revel_scores(spark, folder):
+    return scores.revel_scores(_t(spark, folder, "revel_rows"))
+
+
+def missense_scores(spark, folder):
+    return scores.missense_scores(_t(spark, folder, "missense_rows"))
+
+
+# -- regions and normalisation ---------------------------------------------
+
+def _bed_file(spark, folder, name):
+    b = bed.bed_intervals(_t(spark, folder, "region_lines"))
+    return b.where(b.file_name == name)
+
+
+def intersect_regions(spark, folder, bed_file="kit_a_targets.bed"):
+    return I.intersect_regions(vcf.vcf_records(_t(spark, folder, "vcf_lines")),
+                               _bed_file(spark, folder, bed_file))
+
+
+def restrict_to_regions(spark, folder, confident="truth_confident.bed", targets=None):
+    calls = vcf.vcf_records(_t(spark, folder, "call_lines"))
+    tg = _bed_file(spark, folder, targets) if targets else None
+    kept, _ = I.restrict_to_regions(calls, _bed_file(spark, folder, confident), tg)
+    return kept.select("file_name", "line_no", "chrom", "pos", "ref",
+                       kept.alts.getItem(0).alias("alt"))
+
+
+def filter_status(spark, folder, allowed=("PASS", "LowQual")):
+    return N.filter_status(vcf.vcf_records(_t(spark, folder, "call_lines")), allowed)
+
+
+def variant_class(spark, folder):
+    return N.variant_class(vcf.vcf_records(_t(spark, folder, "vcf_lines")))
+
+
+def split_multiallelic(spark, folder):
+    return N.split_multiallelic(vcf.vcf_records(_t(spark, folder, "vcf_lines"))).select(
+        "file_name", "line_no", "allele", "chrom", "pos", "ref", "alt", "gt", "ad")
+
+
+def check_ref(spark, folder):
+    tiles = genome.genome_tiles(_t(spark, folder, "genome_lines"))
+    return N.check_ref(vcf.vcf_records(_t(spark, folder, "vcf_lines")), tiles)
+
+
+def left_align(spark, folder):
+    tiles = genome.genome_tiles(_t(spark, folder, "genome_lines"))
+    split = N.split_multiallelic(vcf.vcf_records(_t(spark, folder, "vcf_lines")))
+    return N.left_align(split, tiles)
