@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from variantframe.checkpoints import materialize
 from variantframe.sources.genome import DEFAULT_TILE, fetch_sequence
 
 
@@ -131,7 +132,8 @@ def _shift_stage(rows: DataFrame, tiles: DataFrame, flank: int, width: int) -> D
                     at_edge.alias("_edge"), (m - k).alias("_left"))
 
 
-def left_align(split: DataFrame, tiles: DataFrame, width: int = DEFAULT_TILE) -> DataFrame:
+def left_align(split: DataFrame, tiles: DataFrame, width: int = DEFAULT_TILE,
+               carry: tuple[str, ...] = ()) -> DataFrame:
     """Leftmost, most-trimmed form of each (split) allele against the genome.
 
     SNVs and ALT ``.``/``*``/symbolic alleles are unchanged, as are records
@@ -139,7 +141,7 @@ def left_align(split: DataFrame, tiles: DataFrame, width: int = DEFAULT_TILE) ->
     unknown contig (``ref_mismatch`` null).  Needs a unique
     (file_name, line_no, allele) per row.
     """
-    key = ["file_name", "line_no", "allele"]
+    key = ["file_name", "line_no", "allele", *carry]
     base = split.select(*key, "chrom", "pos", "ref", "alt")
     chk = fetch_sequence(base, tiles, F.col("chrom"), F.col("pos"), F.length("ref"), width, "_g")
     chk = chk.withColumn("ref_mismatch", F.when(F.col("_g").isNotNull(), F.upper("ref") != F.col("_g")))
@@ -171,7 +173,7 @@ def left_align(split: DataFrame, tiles: DataFrame, width: int = DEFAULT_TILE) ->
     done = []
     pending = indel.drop("pos")
     for flank in _FLANKS:
-        st = _shift_stage(pending, tiles, flank, width)
+        st = materialize(_shift_stage(pending, tiles, flank, width))
         finished = st.where(~F.col("_edge"))
         done.append(finished)
         pending = st.where("_edge").select(*pending.columns)

@@ -256,12 +256,83 @@ def split_multiallelic(spark, folder):
         "file_name", "line_no", "allele", "chrom", "pos", "ref", "alt", "gt", "ad")
 
 
+def _tiles(spark, folder):
+    from variantframe.checkpoints import materialize
+    return materialize(genome.genome_tiles(_t(spark, folder, "genome_lines")))
+
+
 def check_ref(spark, folder):
-    tiles = genome.genome_tiles(_t(spark, folder, "genome_lines"))
+    tiles = _tiles(spark, folder)
     return N.check_ref(vcf.vcf_records(_t(spark, folder, "vcf_lines")), tiles)
 
 
 def left_align(spark, folder):
-    tiles = genome.genome_tiles(_t(spark, folder, "genome_lines"))
+    tiles = _tiles(spark, folder)
     split = N.split_multiallelic(vcf.vcf_records(_t(spark, folder, "vcf_lines")))
     return N.left_align(split, tiles)
+
+
+# -- benchmarking ----------------------------------------------------------
+
+from variantframe.operators import concordance as K  # noqa: E402
+from variantframe.plans import benchmark as B  # noqa: E402
+
+
+def _bench_inputs(spark, folder):
+    return (_t(spark, folder, "sheet_lines"), _t(spark, folder, "call_lines"),
+            _t(spark, folder, "region_lines"), _t(spark, folder, "genome_lines"))
+
+
+def concordance(spark, folder):
+    return B.concordance_labels(*_bench_inputs(spark, folder))
+
+
+def accuracy_metrics(spark, folder):
+    return K.accuracy_metrics(concordance(spark, folder))
+
+
+def accuracy_report(spark, folder):
+    return B.benchmark_callsets(*_bench_inputs(spark, folder))[1]
+
+
+def benchmark_callsets(spark, folder):
+    return B.benchmark_callsets(*_bench_inputs(spark, folder))[0]
+
+
+# -- enrichment ------------------------------------------------------------
+
+from variantframe.operators import enrich as X  # noqa: E402
+
+
+def contig_name_keys(spark, folder):
+    recs = vcf.vcf_records(_t(spark, folder, "vcf_lines")).select(vcf_col("chrom"))
+    beds = bed.bed_intervals(_t(spark, folder, "region_lines")).select(vcf_col("chrom"))
+    rv = _t(spark, folder, "revel_rows").select(vcf_col("chr"))
+    ms = _t(spark, folder, "missense_rows").select(vcf_col("chrom"))
+    return X.contig_name_keys(recs, beds, rv, ms)
+
+
+def vcf_col(name):
+    from pyspark.sql import functions as F
+    return F.col(name).alias("name")
+
+
+def join_revel(spark, folder):
+    rv = scores.revel_scores(_t(spark, folder, "revel_rows"))
+    return X.join_revel(picked(spark, folder), rv).select(
+        "chrom", "pos", "ref", "alt", "gene", "revel_score")
+
+
+def join_alphamissense(spark, folder):
+    ms = scores.missense_scores(_t(spark, folder, "missense_rows"))
+    return X.join_alphamissense(picked(spark, folder), ms).select(
+        "chrom", "pos", "ref", "alt", "gene", "am_score", "am_label")
+
+
+def numeric_scores(spark, folder):
+    return X.numeric_scores(picked(spark, folder))
+
+
+def max_population_frequency(spark, folder):
+    return X.max_population_frequency(picked(spark, folder)).select(
+        "variant_id", "max_af_calc", "max_af_pops_calc")
