@@ -336,3 +336,38 @@ def numeric_scores(spark, folder):
 def max_population_frequency(spark, folder):
     return X.max_population_frequency(picked(spark, folder)).select(
         "variant_id", "max_af_calc", "max_af_pops_calc")
+
+
+# -- reads -----------------------------------------------------------------
+
+from variantframe.operators import reads as R  # noqa: E402
+
+
+def reads_on_known_contigs(spark, folder):
+    lines = _t(spark, folder, "read_lines")
+    return R.reads_on_known_contigs(lines, sam.sam_records(lines),
+                                    genome.genome_contigs(_t(spark, folder, "genome_lines")))
+
+
+def mark_duplicates(spark, folder):
+    lines = _t(spark, folder, "read_lines")
+    return R.mark_duplicates(sam.sam_records(lines), lines)
+
+
+def sort_reads(spark, folder, order="coordinate"):
+    lines = _t(spark, folder, "read_lines")
+    return R.sort_reads(sam.sam_records(lines), genome.genome_contigs(_t(spark, folder, "genome_lines")),
+                        order)
+
+
+def target_read_counts(spark, folder, targets="kit_a_targets.bed"):
+    lines = _t(spark, folder, "read_lines")
+    return R.target_read_counts(sam.sam_records(lines), lines, _bed_file(spark, folder, targets))
+
+
+def set_read_group(spark, folder, rg_id="rg1", sample="sample1", library="lib1", platform="ILLUMINA"):
+    return R.set_read_group(_t(spark, folder, "read_lines"), rg_id, sample, library, platform)
+
+
+def export_fastq(spark, folder):
+    return R.export_fastq(sam.sam_records(_t(spark, folder, "read_lines")))
