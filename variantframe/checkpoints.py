@@ -32,3 +32,17 @@ def materialize(df: DataFrame) -> DataFrame:
     if checkpoint_dir(df):
         return df.checkpoint(eager=True)
     return df.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def output_folder(spark, name: str) -> str | None:
+    """A fresh folder under the shared checkpoint folder for a job's files.
+
+    Returns None when the session names no checkpoint folder.
+    """
+    import uuid
+
+    sc = spark.sparkContext
+    base = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not base:
+        return None
+    return f"{base.rstrip('/')}/variantframe-{name}-{uuid.uuid4().hex}"

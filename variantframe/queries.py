@@ -371,3 +371,40 @@ def set_read_group(spark, folder, rg_id="rg1", sample="sample1", library="lib1",
 
 def export_fastq(spark, folder):
     return R.export_fastq(sam.sam_records(_t(spark, folder, "read_lines")))
+
+
+# -- exports ---------------------------------------------------------------
+
+from variantframe.checkpoints import output_folder  # noqa: E402
+from variantframe.operators import export as W  # noqa: E402
+
+
+def export_tsv(spark, folder, columns=None):
+    table = picked(spark, folder)
+    path = output_folder(spark, "export-tsv")
+    if path is None:
+        return W.tsv_rows(table, None, columns)
+    return W.export_tsv(table, path, None, columns)
+
+
+def _selected_variants(spark, folder):
+    from pyspark.sql import functions as F
+    lines = _t(spark, folder, "vcf_lines")
+    f = F.split("line", "\t", -1)
+    recs = (lines.where(~F.col("line").startswith("#")).select(f.alias("f")).where(F.size("f") >= 8))
+    alt = F.get(F.split(F.get("f", 4), ","), 0)
+    return recs.select(F.get("f", 0).alias("chrom"), F.get("f", 1).try_cast("bigint").alias("pos"),
+                       F.get("f", 3).alias("ref"), F.when(alt != ".", alt).alias("alt"),
+                       F.when(F.get("f", 5) != ".", F.get("f", 5)).alias("qual"),
+                       F.when(F.get("f", 6) != ".", F.get("f", 6)).alias("filter"))
+
+
+def export_vcf(spark, folder):
+    lines = W.vcf_lines_out(_selected_variants(spark, folder),
+                            genome.genome_contigs(_t(spark, folder, "genome_lines")))
+    path = output_folder(spark, "export-vcf")
+    if path is not None:
+        from variantframe.checkpoints import materialize
+        lines = materialize(lines)
+        W.write_vcf(lines, path)
+    return lines
