@@ -55,7 +55,45 @@ def acmg_evidences(text: Column) -> Column:
         return F.when(value.startswith("["), listed).otherwise(single)
 
     joined = F.array_join(F.flatten(F.transform(tokens, codes)), ", ")
-    return F.when((head != "") & (joined != ""), joined)
+    return F.when(head != "", joined)
+
+
+def with_acmg_call(df, text_col: str, class_col: str = "acmg_classification",
+                   evidence_col: str = "acmg_evidences"):
+    """Add class and evidence columns, parsing the text once per row.
+
+    The parsed content and the joined evidence are separate projections, so
+    the optimizer does not inline (and re-evaluate) them at every use.
+    """
+    df = df.withColumn("_acmg_content", _content(F.col(text_col)))
+    df = (df.withColumn(class_col, acmg_class_of_content(F.col("_acmg_content")))
+          .withColumn("_acmg_ev", acmg_evidences_of_content(F.col("_acmg_content"))))
+    return (df.withColumn(evidence_col, F.when(F.col("_acmg_ev") != "", F.col("_acmg_ev")))
+            .drop("_acmg_content", "_acmg_ev"))
+
+
+def acmg_class_of_content(content: Column) -> Column:
+    cls = F.regexp_extract(content, _CLASS_AT_START, 1)
+    return F.when(cls != "", cls)
+
+
+def acmg_evidences_of_content(content: Column) -> Column:
+    """Joined evidence codes ('' when none) of already-extracted content."""
+    head = F.regexp_extract(content, _CLASS_AT_START, 0)
+    rest = F.substring(content, F.length(head) + 1, 1 << 30)
+    tokens = F.regexp_extract_all(rest, F.lit(_TOKEN), 0)
+
+    def codes(tok: Column) -> Column:
+        name = F.substring_index(tok, "=", 1)
+        value = F.substring(tok, F.length(name) + 2, 1 << 30)
+        slots = F.regexp_extract_all(value, F.lit(r"\d+"), 0)
+        listed = F.filter(
+            F.transform(slots, lambda v, i: F.when(v != "0", F.concat(name, (i + 1).cast("string")))),
+            lambda x: x.isNotNull())
+        single = F.when(value != "0", F.array(name)).otherwise(F.array().cast("array<string>"))
+        return F.when(value.startswith("["), listed).otherwise(single)
+
+    return F.when(head != "", F.array_join(F.flatten(F.transform(tokens, codes)), ", "))
 
 
 def acmg_rank(cls: Column) -> Column:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from variantframe.functions.acmg import acmg_class, acmg_evidences
+from variantframe.functions.acmg import with_acmg_call
 from variantframe.functions.contigs import strip_chr
 from variantframe.functions.text import file_stem, to_long
 
@@ -43,11 +43,10 @@ def _acmg_rows(lines: DataFrame) -> DataFrame:
     complete = F.lit(True)
     for c in six:
         complete = complete & c.isNotNull() & (c != "")
-    return (rows.where(complete & ~F.col("gene").isin(".", "NONE"))
+    rows = (rows.where(complete & ~F.col("gene").isin(".", "NONE"))
             .select(file_stem(F.col("file_name")).alias("sample"), "line_no", "chrom",
-                    to_long(F.col("start")).alias("start"), "ref", "alt", "gene",
-                    acmg_class(F.col("evidence")).alias("acmg_classification"),
-                    acmg_evidences(F.col("evidence")).alias("acmg_evidences"))
+                    to_long(F.col("start")).alias("start"), "ref", "alt", "gene", "evidence"))
+    return (with_acmg_call(rows, "evidence").drop("evidence")
             .where(F.col("acmg_classification").isNotNull() & F.col("start").isNotNull()))
 
 

@@ -13,8 +13,23 @@ from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Open ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    """Open ``<folder>/<name>.parquet``.
+
+    Parsing text is CPU-bound, so a table whose scan yields fewer
+    partitions than the session's parallelism (one small file has a single
+    row group) is spread round-robin over all cores.  Large inputs already
+    scan as many splits and are left alone -- no extra shuffle.
+    """
+    df = spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition ``df`` only when it has fewer partitions than available cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
