@@ -23,3 +23,8 @@ def spark():
         folder = s.conf.get("spark.checkpoint.dir", None) or tempfile.mkdtemp(prefix="run-", dir="/tmp")
         s.sparkContext.setCheckpointDir(folder)
     yield s
+
+
+@pytest.fixture(scope="session")
+def spark_session_for_hypothesis(spark):
+    return spark
