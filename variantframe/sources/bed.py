@@ -25,3 +25,17 @@ def bed_intervals(lines: DataFrame) -> DataFrame:
                       F.get(f, 3).alias("name"))
     return out.where(F.col("start").isNotNull() & F.col("end").isNotNull()
                      & (F.col("end") >= F.col("start")))
+
+
+# BED lines to intervals in SQL (DuckDB dialect).
+BED_INTERVALS_SQL = r"""
+SELECT file_name, line_no, chrom, "start", "end", name FROM (
+  SELECT file_name, line_no, f[1] AS chrom,
+         CASE WHEN regexp_matches(f[2], '^\s*[+-]?\d+\s*$') THEN TRY_CAST(trim(f[2]) AS BIGINT) END AS "start",
+         CASE WHEN regexp_matches(f[3], '^\s*[+-]?\d+\s*$') THEN TRY_CAST(trim(f[3]) AS BIGINT) END AS "end",
+         CASE WHEN len(f) >= 4 THEN f[4] END AS name
+  FROM (SELECT file_name, line_no, string_split(line, chr(9)) AS f FROM region_lines
+        WHERE line <> '' AND NOT starts_with(line, '#') AND NOT starts_with(line, 'track')
+          AND NOT starts_with(line, 'browser')))
+WHERE "start" IS NOT NULL AND "end" IS NOT NULL AND "end" >= "start"
+"""

@@ -119,3 +119,18 @@ def fetch_sequence(df: DataFrame, tiles: DataFrame, chrom, start, length, width:
     value = F.when((F.col("__fs_want") > 0) & (F.col("__fs_want") == F.col("__fs_have"))
                    & (F.length(piece) == F.col("__fs_n")), piece)
     return g.select(*[F.col(f"`{c}`") for c in cols], value.alias(out))
+
+
+# Contigs, lengths and file order in SQL (DuckDB dialect).
+GENOME_CONTIGS_SQL = r"""
+WITH t AS (
+  SELECT line_id, line,
+         max(CASE WHEN starts_with(line, '>') THEN line_id END) OVER (ORDER BY line_id) AS hid
+  FROM genome_lines),
+hd AS (
+  SELECT line_id AS hid, regexp_extract(line, '^>(\S*)', 1) AS contig,
+         CAST(row_number() OVER (ORDER BY line_id) - 1 AS INTEGER) AS ordinal
+  FROM genome_lines WHERE starts_with(line, '>')),
+ln AS (SELECT hid, sum(length(line)) AS n FROM t WHERE NOT starts_with(line, '>') GROUP BY hid)
+SELECT contig, CAST(coalesce(n, 0) AS BIGINT) AS length, ordinal FROM hd LEFT JOIN ln USING (hid)
+"""

@@ -43,3 +43,20 @@ def phenotypes_per_gene(omim_rows: DataFrame) -> DataFrame:
             .where(F.col("gene").isNotNull() & F.col("p").isNotNull() & (F.col("p") != ""))
             .groupBy("gene")
             .agg(F.array_join(F.array_sort(F.collect_set("p")), " | ").alias("phenotypes")))
+
+
+# The lookups in SQL over the raw tables (DuckDB dialect).
+INHERITANCE_LOOKUP_SQL = """
+SELECT gene, inheritance FROM (
+  SELECT gene, inheritance,
+         row_number() OVER (PARTITION BY gene ORDER BY line_id DESC) AS rn
+  FROM gene_modes WHERE gene IS NOT NULL)
+WHERE rn = 1
+"""
+
+PHENOTYPES_PER_GENE_SQL = """
+SELECT gene, string_agg(p, ' | ' ORDER BY p) AS phenotypes
+FROM (SELECT DISTINCT f01 AS gene, f04 AS p FROM omim_rows
+      WHERE f01 IS NOT NULL AND f04 IS NOT NULL AND f04 <> '')
+GROUP BY gene
+"""

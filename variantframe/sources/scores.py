@@ -54,3 +54,38 @@ def write_by_chrom(table: DataFrame, path: str, mode: str = "errorifexists") ->
     """
     (table.repartitionByRange("chrom", "pos").sortWithinPartitions("chrom", "pos")
      .write.mode(mode).option("compression", "zstd").partitionBy("chrom").parquet(path))
+
+
+# The two score tables in SQL (DuckDB dialect).
+MISSENSE_SCORES_SQL = r"""
+WITH r AS (
+  SELECT regexp_replace(chrom, '^chr', '') AS chrom,
+         CASE WHEN regexp_matches(pos, '^\s*[+-]?\d+\s*$') THEN TRY_CAST(trim(pos) AS BIGINT) END AS pos,
+         ref, alt,
+         CASE WHEN regexp_matches(am_pathogenicity, '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$')
+              THEN TRY_CAST(trim(am_pathogenicity) AS DOUBLE) END AS s,
+         am_class
+  FROM missense_rows)
+SELECT chrom, pos, ref, alt, s AS am_pathogenicity, CASE WHEN s IS NOT NULL THEN am_class END AS am_class
+FROM (SELECT *, row_number() OVER (PARTITION BY chrom, pos, ref, alt
+                                   ORDER BY s DESC NULLS LAST, am_class ASC NULLS LAST) AS rn
+      FROM r WHERE pos IS NOT NULL)
+WHERE rn = 1
+"""
+
+REVEL_SCORES_SQL = r"""
+WITH r AS (
+  SELECT chr AS chrom,
+         CASE WHEN regexp_matches(grch38_pos, '^\s*[+-]?\d+\s*$') THEN TRY_CAST(trim(grch38_pos) AS BIGINT) END AS pos,
+         ref, alt,
+         CASE WHEN regexp_matches(revel, '^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$')
+              THEN TRY_CAST(trim(revel) AS DOUBLE) END AS score,
+         ensembl_transcriptid AS tx
+  FROM revel_rows)
+SELECT r.chrom, r.pos, r.ref, r.alt, max(r.score) AS score,
+       coalesce(list_sort(list_distinct(list(t.t) FILTER (WHERE t.t IS NOT NULL AND t.t <> ''))),
+                CAST([] AS VARCHAR[])) AS transcripts
+FROM r LEFT JOIN LATERAL (SELECT unnest(string_split(r.tx, ';')) AS t) t ON true
+WHERE r.pos IS NOT NULL
+GROUP BY r.chrom, r.pos, r.ref, r.alt
+"""
