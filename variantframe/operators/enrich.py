@@ -27,10 +27,23 @@ def contig_name_keys(*names: DataFrame) -> DataFrame:
         "name", canonical_contig(F.col("name")).alias("canonical"))
 
 
-def _cut(scores: DataFrame, calls: DataFrame) -> DataFrame:
-    keys = calls.select(canonical_contig(F.col("chrom")).alias("_ck"), *ALLELE).distinct()
+def _cut(scores: DataFrame, calls: DataFrame, keys=ALLELE) -> DataFrame:
+    wanted = calls.select(canonical_contig(F.col("chrom")).alias("_ck"), *keys).distinct()
     s = scores.withColumn("_ck", canonical_contig(F.col("chrom")))
-    return s.join(keys, ["_ck", *ALLELE], "left_semi")
+    return s.join(wanted, ["_ck", *keys], "left_semi")
+
+
+def _attach(calls: DataFrame, scores: DataFrame, aggs, keys=ALLELE) -> DataFrame:
+    """Cut ``scores`` to the calls' keys, reduce to one row per key, left join."""
+    one = _cut(scores, calls, keys).groupBy("_ck", *keys).agg(*aggs)
+    return (calls.withColumn("_ck", canonical_contig(F.col("chrom")))
+            .join(one, ["_ck", *keys], "left").drop("_ck"))
+
+
+def _joined_values(c: str):
+    """Distinct non-null values of ``c`` in sorted order, joined by ``&`` (null if none)."""
+    vals = F.array_sort(F.collect_set(c))
+    return F.when(F.size(vals) > 0, F.array_join(vals, "&"))
 
 
 def join_revel(picked: DataFrame, revel: DataFrame) -> DataFrame:
@@ -84,3 +97,64 @@ def max_population_frequency(table: DataFrame, columns=SUBPOPULATION_COLUMNS) ->
     pops = F.array_join(F.transform(F.filter(vals, lambda x: x["v"] == top), lambda x: x["name"]), "&")
     return (table.withColumn("max_af_calc", top)
             .withColumn("max_af_pops_calc", F.when(top.isNotNull(), pops)))
+
+
+def join_clinvar(calls: DataFrame, clinvar: DataFrame) -> DataFrame:
+    """Add ClinVar significance, conflicts, id, review status and gene info by exact allele.
+
+    ``clinvar`` comes from ``sources.allele_tables.clinvar_table``.  Contig
+    names are compared in canonical form, so a ClinVar file without ``chr``
+    prefixes matches ``chr``-named calls.  When several ClinVar records share
+    an allele their distinct values are joined by ``&``.
+    """
+    fields = ["clinvar_clnsig", "clinvar_clnsigconf", "clinvar_id", "clinvar_clnrevstat",
+              "clinvar_geneinfo"]
+    return _attach(calls, clinvar, [_joined_values(c).alias(c) for c in fields])
+
+
+def join_cadd(calls: DataFrame, snv: DataFrame, indel: DataFrame | None = None) -> DataFrame:
+    """Add ``cadd_raw`` and ``cadd_phred`` from the SNV and indel score tables.
+
+    The two tables are unioned; an allele scored more than once keeps the row
+    with the highest PHRED (raw score from the same row).
+    """
+    scores = snv if indel is None else snv.unionByName(indel)
+    best = F.max(F.when(F.col("cadd_phred").isNotNull(), F.struct("cadd_phred", "cadd_raw")))
+    out = _attach(calls, scores, [best.alias("_cadd")])
+    return (out.withColumn("cadd_raw", F.col("_cadd.cadd_raw"))
+            .withColumn("cadd_phred", F.col("_cadd.cadd_phred")).drop("_cadd"))
+
+
+SPLICEAI_COLUMNS = ["spliceai_pred_ds_ag", "spliceai_pred_ds_al", "spliceai_pred_ds_dg",
+                    "spliceai_pred_ds_dl", "spliceai_pred_dp_ag", "spliceai_pred_dp_al",
+                    "spliceai_pred_dp_dg", "spliceai_pred_dp_dl"]
+
+
+def join_spliceai(entries: DataFrame, spliceai: DataFrame, symbol: str = "symbol") -> DataFrame:
+    """Add the four splice delta scores, four positions and the SpliceAI symbol.
+
+    Matched by allele and gene: ``entries`` carries the gene symbol of each
+    transcript entry in column ``symbol``.  When one allele and gene is
+    predicted more than once, the prediction with the largest delta score wins.
+    """
+    s = spliceai.withColumnRenamed("spliceai_pred_symbol", "_sym")
+    top = F.greatest(*[F.col(c) for c in SPLICEAI_COLUMNS[:4]])
+    best = F.max(F.struct(top.alias("_top"), *SPLICEAI_COLUMNS))
+    calls = entries.withColumn("_sym", F.col(symbol))
+    out = _attach(calls, s, [best.alias("_s")], keys=[*ALLELE, "_sym"])
+    return out.select(*entries.columns, *[F.col(f"_s.{c}").alias(c) for c in SPLICEAI_COLUMNS],
+                      F.when(F.col("_s").isNotNull(), F.col("_sym")).alias("spliceai_pred_symbol"))
+
+
+def join_known_variants(calls: DataFrame, known: DataFrame) -> DataFrame:
+    """Add ``known_ids`` (``&``-joined) and the population frequencies by allele.
+
+    ``known`` comes from ``sources.allele_tables.known_variants_table``; the
+    frequency columns keep their names.  An allele listed more than once
+    keeps each frequency's highest value.
+    """
+    freqs = [c for c in known.columns if c not in ("chrom", "pos", "ref", "alt", "ids")]
+    ids = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.coalesce("ids", F.array().cast("array<string>"))))))
+    aggs = [F.when(F.size(ids) > 0, F.array_join(ids, "&")).alias("known_ids"),
+            *[F.max(c).alias(c) for c in freqs]]
+    return _attach(calls, known, aggs)

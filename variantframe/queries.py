@@ -18,6 +18,16 @@ from variantframe.operators import stats as S
 from variantframe.plans import annotate as A
 from variantframe.sources import intervar, lookups, vcf
 from variantframe.sources.lines import read_table
+from variantframe.checkpoints import output_folder
+from variantframe.operators import concordance as K
+from variantframe.operators import enrich as X
+from variantframe.operators import export as W
+from variantframe.operators import intervals as I
+from variantframe.operators import normalize as N
+from variantframe.operators import reads as R
+from variantframe.operators import transcripts as T
+from variantframe.plans import benchmark as B
+from variantframe.sources import bed, genome, manifest, sam, scores
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -190,9 +200,6 @@ def annotate_all_genes(spark, folder):
 
 # -- other sources ---------------------------------------------------------
 
-from variantframe.operators import intervals as I  # noqa: E402
-from variantframe.operators import normalize as N  # noqa: E402
-from variantframe.sources import bed, genome, manifest, sam, scores  # noqa: E402
 
 
 def bed_intervals(spark, folder):
@@ -274,8 +281,6 @@ def left_align(spark, folder):
 
 # -- benchmarking ----------------------------------------------------------
 
-from variantframe.operators import concordance as K  # noqa: E402
-from variantframe.plans import benchmark as B  # noqa: E402
 
 
 def _bench_inputs(spark, folder):
@@ -301,7 +306,6 @@ def benchmark_callsets(spark, folder):
 
 # -- enrichment ------------------------------------------------------------
 
-from variantframe.operators import enrich as X  # noqa: E402
 
 
 def contig_name_keys(spark, folder):
@@ -340,7 +344,6 @@ def max_population_frequency(spark, folder):
 
 # -- reads -----------------------------------------------------------------
 
-from variantframe.operators import reads as R  # noqa: E402
 
 
 def reads_on_known_contigs(spark, folder):
@@ -375,8 +378,6 @@ def export_fastq(spark, folder):
 
 # -- exports ---------------------------------------------------------------
 
-from variantframe.checkpoints import output_folder  # noqa: E402
-from variantframe.operators import export as W  # noqa: E402
 
 
 def export_tsv(spark, folder, columns=None):
@@ -408,3 +409,11 @@ def export_vcf(spark, folder):
         lines = materialize(lines)
         W.write_vcf(lines, path)
     return lines
+
+
+# -- transcripts -----------------------------------------------------------
+
+
+def flag_pick(spark, folder):
+    """Every CSQ entry, with one representative flagged per allele and per allele and gene."""
+    return T.transcript_entries(_t(spark, folder, "vcf_lines"))
