@@ -26,7 +26,9 @@ from variantframe.operators import intervals as I
 from variantframe.operators import normalize as N
 from variantframe.operators import reads as R
 from variantframe.operators import transcripts as T
+from variantframe.operators import recalibration as RQ
 from variantframe.plans import benchmark as B
+from variantframe.plans.prepare_reads import prepare_reads as _prepare
 from variantframe.sources import bed, genome, manifest, sam, scores
 
 
@@ -417,3 +419,28 @@ def export_vcf(spark, folder):
 def flag_pick(spark, folder):
     """Every CSQ entry, with one representative flagged per allele and per allele and gene."""
     return T.transcript_entries(_t(spark, folder, "vcf_lines"))
+
+
+# -- base-quality recalibration --------------------------------------------
+
+
+def recalibration_table(spark, folder):
+    """Empirical quality per (read group, reported quality, cycle) over all samples."""
+    reads = R.mark_duplicate_reads(sam.sam_records(_t(spark, folder, "read_lines")), _t(spark, folder, "read_lines"))
+    return RQ.recalibration_table(reads, _tiles(spark, folder))
+
+
+def apply_recalibration(spark, folder):
+    """Reads with recalibrated base qualities (original kept in ``original_qual``)."""
+    lines = _t(spark, folder, "read_lines")
+    reads = sam.sam_records(lines)
+    table = RQ.recalibration_table(R.mark_duplicate_reads(reads, lines), _tiles(spark, folder))
+    return RQ.apply_recalibration(reads, table).select(
+        "file_name", "line_no", "qname", "flag", "read_group", "qual", "original_qual")
+
+
+def prepare_reads(spark, folder):
+    """Duplicate-marked, known-contig reads ranked by coordinate within each file."""
+    out = _prepare(_t(spark, folder, "read_lines"), _t(spark, folder, "genome_lines"))
+    return out.reads.select("file_name", "line_no", "rank", "qname", "flag", "rname", "pos", "mapq",
+                            "cigar", "is_duplicate")
