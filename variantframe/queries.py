@@ -28,6 +28,7 @@ from variantframe.operators import reads as R
 from variantframe.operators import transcripts as T
 from variantframe.operators import recalibration as RQ
 from variantframe.plans import benchmark as B
+from variantframe.plans.normalize_enrich import normalize_and_enrich as _normalize
 from variantframe.plans.prepare_reads import prepare_reads as _prepare
 from variantframe.sources import bed, genome, manifest, sam, scores
 
@@ -444,3 +445,24 @@ def prepare_reads(spark, folder):
     out = _prepare(_t(spark, folder, "read_lines"), _t(spark, folder, "genome_lines"))
     return out.reads.select("file_name", "line_no", "rank", "qname", "flag", "rname", "pos", "mapq",
                             "cigar", "is_duplicate")
+
+
+# -- normalization and enrichment ------------------------------------------
+
+
+def normalize_and_enrich(spark, folder, targets="kit_a_targets.bed"):
+    """Every call file normalized and scored; see ``plans.normalize_enrich``."""
+    out = _normalize(_t(spark, folder, "call_lines"), _t(spark, folder, "genome_lines"),
+                     scores.revel_scores(_t(spark, folder, "revel_rows")),
+                     scores.missense_scores(_t(spark, folder, "missense_rows")),
+                     _bed_file(spark, folder, targets))
+    return out.variants
+
+
+def normalized_on_target(spark, folder, targets="kit_a_targets.bed"):
+    """The on-target subset of :func:`normalize_and_enrich`."""
+    out = _normalize(_t(spark, folder, "call_lines"), _t(spark, folder, "genome_lines"),
+                     scores.revel_scores(_t(spark, folder, "revel_rows")),
+                     scores.missense_scores(_t(spark, folder, "missense_rows")),
+                     _bed_file(spark, folder, targets))
+    return out.on_target
