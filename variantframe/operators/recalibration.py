@@ -18,8 +18,8 @@ Plan shape:
   tiny whatever the coverage or skew.
 * Applying the table needs one map per read group (qualities x cycles,
   bounded by the read length, not by the data).  The maps are broadcast
-  after a size check and every read's qualities are rewritten in one
-  expression -- no explode, no shuffle of the reads.
+  when the table's row count is below the broadcast bound, and every read's
+  qualities are rewritten in one expression -- no explode of the reads.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from variantframe.checkpoints import materialize
-from variantframe.operators.joins import broadcast_if_small
+from variantframe.operators.joins import MAX_BROADCAST_ROWS
 from variantframe.operators.reads import (DUPLICATE, REVERSE, SECOND, SECONDARY, SUPPLEMENTARY,
                                           UNMAPPED, has, reference_length)
 from variantframe.sources.genome import DEFAULT_TILE, fetch_sequence
@@ -192,7 +192,13 @@ def apply_recalibration(reads: DataFrame, table: DataFrame, keep_original: bool
     quality string or read group in the table are unchanged.  With
     ``keep_original`` the reported qualities are kept in ``original_qual``.
     """
-    maps = broadcast_if_small(_maps(table).withColumnRenamed("read_group", "_rg"))
+    table = materialize(table)
+    maps = _maps(table).withColumnRenamed("read_group", "_rg")
+    # The maps hold one entry per table row; broadcast them only when the
+    # table itself is small, else join on the read group (adaptive execution
+    # splits a read group that holds most reads).
+    if table.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+        maps = F.broadcast(maps)
     r = reads.join(maps, F.coalesce(F.col("read_group"), F.lit("")) == F.col("_rg"), "left")
     n = F.length("qual")
 
