@@ -17,6 +17,7 @@ from variantframe.checkpoints import materialize
 from variantframe.functions.text import file_stem
 from variantframe.operators import concordance as K
 from variantframe.operators.intervals import points_in
+from variantframe.operators.joins import broadcast_if_small
 from variantframe.operators.normalize import left_align, split_multiallelic
 from variantframe.sources.bed import bed_intervals
 from variantframe.sources.genome import genome_tiles
@@ -36,7 +37,7 @@ def _prepared_calls(call_lines, sheet, tiles, regions):
                    "sample_id"))
     files = files.withColumn("is_truth", F.col("file_name") == F.col("benchmark_vcf"))
     files = files.withColumn("caller", F.regexp_extract("file_name", r"^[^.]*\.(.*)\.vcf$", 1))
-    a = aligned.join(files, "file_name")
+    a = aligned.join(broadcast_if_small(files), "file_name")
     a = points_in(a, "chrom", F.col("pos") - 1, regions, by=("benchmark_bed", "file_name_bed"))
     with_t = points_in(a.where(F.col("target_bed").isNotNull()), "chrom", F.col("pos") - 1, regions,
                        by=("target_bed", "file_name_bed"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from variantframe.functions.acmg import with_acmg_call
 from variantframe.functions.contigs import strip_chr
 from variantframe.functions.text import file_stem, to_long
+from variantframe.operators.joins import broadcast_if_small
 
 # Header names of the six columns read from the classifier output.
 ACMG_SOURCE_COLUMNS = {
@@ -22,13 +23,16 @@ ACMG_SOURCE_COLUMNS = {
 
 def _acmg_rows(lines: DataFrame) -> DataFrame:
     """Valid classifier rows with their class, evidence and line order."""
-    headers = (lines.groupBy("file_name")
-               .agg(F.min_by("line", "line_no").alias("header"),
-                    F.min("line_no").alias("header_no")))
+    # The first line of each file is its header.  Finding it is a hash
+    # aggregate of line numbers; the per-file layouts (one row per file) are
+    # broadcast after a size check, so data lines are never shuffled by file.
+    first = broadcast_if_small(lines.groupBy("file_name").agg(F.min("line_no").alias("header_no")))
+    headers = lines.join(first, ["file_name"]).where(F.col("line_no") == F.col("header_no")).select(
+        "file_name", "header_no", F.col("line").alias("header"))
     names = F.transform(F.split("header", "\t", -1), lambda x: F.trim(x))
     positions = [(F.array_position(names, src) - 1).alias("i_" + col)
                  for col, src in ACMG_SOURCE_COLUMNS.items()]
-    layout = headers.select("file_name", "header_no", *positions)
+    layout = broadcast_if_small(headers.select("file_name", "header_no", *positions))
     f = F.split("line", "\t", -1)
 
     def field(col):

@@ -8,6 +8,8 @@ serves text that was landed as Parquet and text read straight from files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,10 +27,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Repartition ``df`` only when it has fewer partitions than available cores."""
+    """Repartition ``df`` only when it has fewer partitions than available cores.
+
+    The optimizer would push filters on parsed fields (a CSQ split, an INFO
+    map) below the round-robin exchange, back onto the one or two scan
+    tasks.  An ``observe`` node (counting the lines read) sits on top of the
+    exchange; filters are not pushed through it, so parsing runs on every
+    core.
+    """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
+        name = f"lines_read_{uuid.uuid4().hex}"
+        return df.repartition(cores).observe(name, F.count(F.lit(1)).alias("lines"))
     return df
 
 
