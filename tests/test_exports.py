@@ -45,3 +45,31 @@ def test_vcf_lines_and_file(spark, tmp_path):
         with gzip.open(f, "rt") as fh:
             text += fh.read().splitlines()
     assert text == got
+
+
+def test_result_json_orders_limits_and_counts(spark):
+    import json
+
+    from pyspark.sql import functions as F
+
+    from variantframe.operators.export import result_json
+    df = spark.createDataFrame([("chr2", 5, None), ("chr10", 9, "G1"), ("chr1", 7, "G2"), ("chr1", 3, None)],
+                               "chrom string, pos long, gene string")
+    order = [F.col("chrom"), F.col("pos")]
+    doc = json.loads(result_json(df, order, limit=3).first().json)
+    assert doc["returned_count"] == doc["total_count"] == 3
+    assert [(v["chrom"], v["pos"]) for v in doc["variants"]] == [("chr1", 3), ("chr1", 7), ("chr10", 9)]
+    assert doc["variants"][0]["gene"] is None and "gene" in doc["variants"][0]
+    doc = json.loads(result_json(df, order, limit=2, count_all=True).first().json)
+    assert (doc["total_count"], doc["returned_count"]) == (4, 2)
+
+
+def test_columns_json(spark):
+    import json
+
+    from pyspark.sql import functions as F
+
+    from variantframe.operators.export import columns_json
+    df = spark.createDataFrame([("chr2", 5), ("chr1", 7), ("chrX", None)], "chrom string, n long")
+    doc = json.loads(columns_json(df, [F.col("chrom")]).first().json)
+    assert doc == {"stats": {"chrom": ["chr1", "chr2", "chrX"], "n": [7, 5, None]}}

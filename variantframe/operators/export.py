@@ -1,8 +1,8 @@
-"""Exports of annotated tables: TSV with a header, and VCF text."""
+"""Exports of annotated tables: TSV with a header, VCF text and JSON responses."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StructType
 
@@ -83,3 +83,47 @@ def write_vcf(lines: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Write VCF lines as gzip text; range partitioning keeps header lines first."""
     (lines.repartitionByRange("line_no").sortWithinPartitions("line_no").select("line")
      .write.mode(mode).option("compression", "gzip").text(path))
+
+
+# -- JSON responses -----------------------------------------------------------
+#
+# A query's answer is served as one JSON document.  Rows are numbered only
+# after the limit, so the window that keeps their order never holds more
+# than ``limit`` rows; statistics tables are bounded by their grouping keys
+# (contigs, top genes).
+
+
+def result_json(rows: DataFrame, order: list, limit: int = 100, count_all: bool = False) -> DataFrame:
+    """One row with column ``json``: ``{"total_count", "returned_count", "variants"}``.
+
+    ``variants`` holds the first ``limit`` rows in ``order`` as JSON objects
+    (nulls kept).  ``total_count`` equals ``returned_count`` unless
+    ``count_all`` is set, in which case it counts every matching row.
+    """
+    top = rows.orderBy(*order).limit(limit)
+    numbered = top.select(F.row_number().over(Window.orderBy(*order)).alias("_i"),
+                          F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("_r"))
+    got = numbered.agg(F.count(F.lit(1)).alias("returned_count"),
+                       F.array_sort(F.collect_list(F.struct("_i", "_r"))).alias("_rs"),
+                       F.lit(1).alias("_k"))
+    if count_all:
+        total = rows.agg(F.count(F.lit(1)).alias("total_count"), F.lit(1).alias("_k"))
+        got = got.join(total, "_k")
+    else:
+        got = got.withColumn("total_count", F.col("returned_count"))
+    doc = F.struct(F.col("total_count"), F.col("returned_count"),
+                   F.transform("_rs", lambda x: x["_r"]).alias("variants"))
+    return got.select(F.to_json(doc, {"ignoreNullFields": "false"}).alias("json"))
+
+
+def columns_json(stats: DataFrame, order: list, key: str = "stats") -> DataFrame:
+    """One row with column ``json``: ``{key: {column: [values in order]}}``."""
+    numbered = stats.select(F.row_number().over(Window.orderBy(*order)).alias("_i"),
+                            *[F.col(f"`{c}`") for c in stats.columns])
+    agg = numbered.agg(F.array_sort(F.collect_list(F.struct("_i", *[F.col(f"`{c}`") for c in stats.columns])))
+                       .alias("_rs"))
+    def field_of(name):
+        return lambda x: x[name]
+
+    cols = F.struct(*[F.transform("_rs", field_of(c)).alias(c) for c in stats.columns])
+    return agg.select(F.to_json(F.struct(cols.alias(key)), {"ignoreNullFields": "false"}).alias("json"))

@@ -197,6 +197,13 @@ def search_variants(pairs: DataFrame, chrom: str = "", gene: str = "", consequen
     filter.
     """
     _check_limit(limit)
+    return search_matches(pairs, chrom, gene, consequence, max_af, pathogenic).orderBy(
+        *locus_order()).limit(limit)
+
+
+def search_matches(pairs: DataFrame, chrom: str = "", gene: str = "", consequence: str = "",
+                   max_af: float | None = None, pathogenic: bool = False) -> DataFrame:
+    """Every row passing the filters of :func:`search_variants`, unordered and unlimited."""
     preds = []
     if chrom:
         preds.append(F.col("chrom") == chrom)
@@ -210,7 +217,7 @@ def search_variants(pairs: DataFrame, chrom: str = "", gene: str = "", consequen
     if pathogenic:
         preds.append(F.coalesce(mentions_pathogenic(F.col("clinsig")), F.lit(False)))
     df = pairs.where(reduce(and_, preds)) if preds else pairs
-    return df.select(*SEARCH_COLUMNS).orderBy(*locus_order()).limit(limit)
+    return df.select(*SEARCH_COLUMNS)
 
 
 _LABEL = r"^([^(]*)"

@@ -12,6 +12,7 @@ parameters.  They are thin: all logic lives in the ``sources``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from variantframe.operators import filters as Q
 from variantframe.operators import stats as S
@@ -466,3 +467,17 @@ def normalized_on_target(spark, folder, targets="kit_a_targets.bed"):
                      scores.missense_scores(_t(spark, folder, "missense_rows")),
                      _bed_file(spark, folder, targets))
     return out.on_target
+
+
+# -- JSON responses --------------------------------------------------------
+
+
+def chromosome_stats_json(spark, folder):
+    """Per-chromosome statistics as one JSON document of column lists."""
+    return W.columns_json(S.chromosome_stats(pairs(spark, folder)), [F.col("chrom")])
+
+
+def search_variants_json(spark, folder, limit=100, **filters):
+    """The combined search as one JSON response with counts and variant records."""
+    hits = Q.search_matches(pairs(spark, folder), **filters)
+    return W.result_json(hits, Q.locus_order(), limit, count_all=True)
