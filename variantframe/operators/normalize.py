@@ -191,3 +191,48 @@ def left_align(split: DataFrame, tiles: DataFrame, width: int = DEFAULT_TILE,
         F.when(F.col("_ins"), F.concat("_anchor", "_ns")).otherwise(F.col("_anchor")).alias("alt"),
         "ref_mismatch")
     return unchanged.unionByName(trimmed).unionByName(shifted)
+
+
+# Allele classes of every VCF record's ALT alleles in SQL (DuckDB dialect).
+VARIANT_CLASS_SQL = r"""
+WITH rec AS (
+  SELECT file_name, line_no, string_split(line, chr(9)) AS f
+  FROM vcf_lines WHERE NOT starts_with(line, '#')),
+r AS (
+  SELECT file_name, line_no, upper(f[4]) AS ref,
+         CASE WHEN f[5] = '.' THEN []::VARCHAR[] ELSE string_split(f[5], ',') END AS alts
+  FROM rec WHERE len(f) >= 8),
+e AS (
+  SELECT file_name, line_no, ref, upper(unnest(alts)) AS alt, generate_subscripts(alts, 1) AS i
+  FROM r),
+c AS (
+  SELECT file_name, line_no, CAST(i - 1 AS INTEGER) AS allele, ref, alt,
+         CASE WHEN length(ref) = 1 AND length(alt) = 1 THEN 'SNV'
+              WHEN length(alt) > length(ref) AND starts_with(alt, ref) THEN 'insertion'
+              WHEN length(ref) > length(alt) AND starts_with(ref, alt) THEN 'deletion'
+              WHEN length(ref) = length(alt) AND length(ref) > 1 THEN 'substitution'
+              ELSE 'indel' END AS variant_class
+  FROM e)
+SELECT file_name, line_no, allele, variant_class,
+       CASE WHEN variant_class = 'SNV'
+                 OR (variant_class = 'substitution' AND length(ref) = length(alt))
+            THEN 'SNP' ELSE 'INDEL' END AS type
+FROM c
+"""
+
+# Calls whose FILTER includes PASS or LowQual, in SQL (DuckDB dialect).
+FILTER_STATUS_SQL = r"""
+WITH rec AS (
+  SELECT file_name, line_no, string_split(line, chr(9)) AS f
+  FROM call_lines WHERE NOT starts_with(line, '#')),
+r AS (
+  SELECT file_name, line_no, f[1] AS chrom,
+         CASE WHEN regexp_full_match(f[2], '\s*[+-]?\d+\s*')
+              THEN TRY_CAST(regexp_replace(f[2], '^\s+|\s+$', '', 'g') AS BIGINT) END AS pos,
+         f[4] AS ref,
+         CASE WHEN f[5] = '.' THEN NULL ELSE string_split(f[5], ',')[1] END AS alt,
+         CASE WHEN f[7] = '.' THEN ['.'] ELSE string_split(f[7], ';') END AS filters
+  FROM rec WHERE len(f) >= 8)
+SELECT file_name, line_no, chrom, pos, ref, alt, array_to_string(filters, ';') AS filter
+FROM r WHERE list_has_any(filters, ['PASS', 'LowQual'])
+"""
