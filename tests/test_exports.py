@@ -16,7 +16,7 @@ def test_tsv_round_trip(spark, tmp_path):
         ("chr2", 6, 'with\ttab and "quote"', [], "x\ny"),
     ], "chrom string, pos long, note string, arr array<string>, other string")
     path = str(tmp_path / "out")
-    rows = export_tsv(df, path, row_filter=lambda d: d.where(F.col("pos") > 0))
+    rows = export_tsv(df, path, row_filter=lambda d: d.where(F.col("pos") > 0), single_file=True)
     assert [r.arr for r in rows.collect()] == ['["a",null]', "[]"]
     files = glob.glob(f"{path}/part-*")
     assert len(files) == 1
@@ -27,6 +27,21 @@ def test_tsv_round_trip(spark, tmp_path):
     assert data[2] == ["chr2", "6", 'with\ttab and "quote"', "[]", "x\ny"]
 
 
+def test_tsv_parts_each_carry_the_header(spark, tmp_path):
+    df = spark.createDataFrame([(f"chr{i % 3}", i) for i in range(40)], "chrom string, pos long").repartition(4)
+    path = str(tmp_path / "parts")
+    export_tsv(df, path)
+    files = glob.glob(f"{path}/part-*")
+    assert len(files) > 1
+    body = []
+    for f in files:
+        with open(f, newline="") as fh:
+            data = list(csv.reader(fh, delimiter="\t"))
+        assert data[0] == ["chrom", "pos"]
+        body += data[1:]
+    assert sorted(body) == sorted([f"chr{i % 3}", str(i)] for i in range(40))
+
+
 def test_vcf_lines_and_file(spark, tmp_path):
     variants = spark.createDataFrame([("c2", 5, "A", "G", None, "PASS"), ("c1", 9, "C", "T", "3.5", None),
                                       ("c1", 2, "G", "A", "1", "LowQual"), ("c1", 2, "G", "A", "1", "LowQual")],

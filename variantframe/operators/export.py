@@ -32,14 +32,14 @@ def tsv_rows(table: DataFrame, row_filter=None, columns: list[str] | None = None
 
 
 def export_tsv(table: DataFrame, path: str, row_filter=None, columns: list[str] | None = None,
-               single_file: bool = True, mode: str = "errorifexists") -> DataFrame:
+               single_file: bool = False, mode: str = "errorifexists") -> DataFrame:
     """Write a tab-separated export with a header line; return the exported rows.
 
     Values are written untrimmed, null as an empty field, and fields holding
-    a tab, quote or newline are quoted (quotes doubled).  ``single_file``
-    gathers the output into one file -- meant for filtered subsets; a full
-    table export should keep ``single_file=False`` (one part per task, each
-    with the header).
+    a tab, quote or newline are quoted (quotes doubled).  By default every
+    task writes its own part file, each starting with the header line.
+    ``single_file`` gathers the output into one file through one task; ask
+    for it only for filtered subsets of bounded size.
     """
     rows = tsv_rows(table, row_filter, columns)
     out = rows.coalesce(1) if single_file else rows
