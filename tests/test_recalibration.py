@@ -3,6 +3,7 @@
 import re
 from collections import defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.oracle import rows
@@ -63,10 +64,13 @@ def _counts(folder, known=frozenset()):
     return counts
 
 
-def test_table_counts_match_python(spark, data_root):
+@pytest.mark.parametrize("width", [10_000, 60])
+def test_table_counts_match_python(spark, data_root, width):
+    # With 60-base tiles every 100-base read takes the long-span path.
     folder = f"{data_root}/sf0.001"
     lines = read_table(spark, folder, "read_lines")
-    t = Q.recalibration_table(sam_records(lines), genome_tiles(read_table(spark, folder, "genome_lines")))
+    t = Q.recalibration_table(sam_records(lines), genome_tiles(read_table(spark, folder, "genome_lines"), width),
+                              width)
     got = {(r.read_group, r.reported_quality, r.cycle): (r.observations, r.mismatches) for r in t.collect()}
     want = {k: tuple(v) for k, v in _counts(folder).items()}
     assert got == want

@@ -10,8 +10,9 @@ Plan shape:
 * The genome is held as tiles (``sources.genome``).  Known sites are folded
   into the tiles once (``mask_known_sites``): each known position becomes
   ``*`` so that its bases are skipped without a base-level join.
-* Each read fetches the reference stretch it aligns to (a join on
-  (contig, tile); a read touches one or two tiles), then walks its CIGAR
+* Each read fetches the reference stretch it aligns to with one equi-join
+  on (contig, tile) against tiles that overlap their successor by 2 kb
+  (longer spans take the general path), then walks its CIGAR
   inside the row and emits one row per aligned base.  The table is a
   ``groupBy`` whose partial aggregation collapses those rows map-side to at
   most one row per (read group, quality, cycle) per task, so the shuffle is
@@ -31,10 +32,13 @@ from variantframe.checkpoints import materialize
 from variantframe.operators.joins import MAX_BROADCAST_ROWS
 from variantframe.operators.reads import (DUPLICATE, REVERSE, SECOND, SECONDARY, SUPPLEMENTARY,
                                           UNMAPPED, has, reference_length)
-from variantframe.sources.genome import DEFAULT_TILE, fetch_sequence
+from variantframe.sources.genome import (DEFAULT_TILE, fetch_sequence, fetch_short_sequence,
+                                        overlapping_tiles)
 
 QC_FAIL = 512
 MAX_QUALITY = 93
+# Reference span (bases) up to which a read is served by one extended tile.
+SHORT_SPAN = 2_000
 MASK = "*"
 
 TABLE_COLUMNS = ["read_group", "reported_quality", "cycle", "observations", "mismatches",
@@ -134,7 +138,15 @@ def recalibration_table(reads: DataFrame, tiles: DataFrame, width: int = DEFAULT
         "file_name", "line_no", "rname", "pos", "flag", "cigar", "seq", "qual",
         F.coalesce("read_group", F.lit("")).alias("read_group"),
         reference_length(F.col("cigar")).alias("_rl"))
-    r = fetch_sequence(r, tiles, F.col("rname"), F.col("pos"), F.col("_rl"), width, out="_ref")
+    # Reads spanning at most `overlap` reference bases (nearly all) take their
+    # stretch from one extended tile in a single join; longer spans go
+    # through the general tile fetch.
+    overlap = min(SHORT_SPAN, width)
+    short = fetch_short_sequence(r.where(F.col("_rl") <= overlap), overlapping_tiles(tiles, overlap, width),
+                                 F.col("rname"), F.col("pos"), F.col("_rl"), overlap, width, out="_ref")
+    long_ = fetch_sequence(r.where(F.col("_rl") > overlap), tiles, F.col("rname"), F.col("pos"),
+                           F.col("_rl"), width, out="_ref")
+    r = short.unionByName(long_)
     r = r.where(F.col("_ref").isNotNull()).withColumn("_off", reference_offsets(F.col("cigar")))
     n = F.length("seq")
 

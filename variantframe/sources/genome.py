@@ -134,3 +134,41 @@ hd AS (
 ln AS (SELECT hid, sum(length(line)) AS n FROM t WHERE NOT starts_with(line, '>') GROUP BY hid)
 SELECT contig, CAST(coalesce(n, 0) AS BIGINT) AS length, ordinal FROM hd LEFT JOIN ln USING (hid)
 """
+
+
+def overlapping_tiles(tiles: DataFrame, overlap: int, width: int = DEFAULT_TILE) -> DataFrame:
+    """Tiles extended by the first ``overlap`` bases of the next tile (``overlap <= width``).
+
+    Any stretch of at most ``overlap`` bases that starts in tile k lies
+    wholly in extended tile k, so short lookups need one equi-join and no
+    regrouping.  Built once per genome with one self-join of the tiles.
+    """
+    if not 0 < overlap <= width:
+        raise ValueError("overlap must lie in (0, width]")
+    nxt = tiles.select("contig", (F.col("tile") - 1).alias("tile"),
+                       F.substring("seq", 1, overlap).alias("_next"))
+    return (tiles.join(nxt, ["contig", "tile"], "left")
+            .select("contig", "tile", F.concat("seq", F.coalesce("_next", F.lit(""))).alias("seq")))
+
+
+def fetch_short_sequence(df: DataFrame, ext_tiles: DataFrame, chrom, start, length, overlap: int,
+                         width: int = DEFAULT_TILE, out: str = "genome_seq") -> DataFrame:
+    """Add the genome stretch for rows whose ``length`` is at most ``overlap``.
+
+    ``ext_tiles`` comes from :func:`overlapping_tiles` with the same
+    ``overlap``.  One left join on (contig, tile); the stretch is null when
+    the contig is absent, the length is not in 1..overlap, or it runs past
+    the contig's end.  Every input row is kept once.
+    """
+    s = start.cast("long")
+    n = length.cast("long")
+    t = ext_tiles.select(F.col("contig").alias("__fx_c"), F.col("tile").alias("__fx_t"),
+                         F.col("seq").alias("__fx_s"))
+    req = (df.withColumn("__fx_rc", chrom).withColumn("__fx_rs", s).withColumn("__fx_rn", n)
+           .withColumn("__fx_rt", F.floor((F.col("__fx_rs") - 1) / width)))
+    j = req.join(t, (F.col("__fx_rc") == F.col("__fx_c")) & (F.col("__fx_rt") == F.col("__fx_t")), "left")
+    piece = F.substring("__fx_s", (F.col("__fx_rs") - 1 - F.col("__fx_rt") * width + 1).cast("int"),
+                        F.col("__fx_rn").cast("int"))
+    ok = (F.col("__fx_rn") >= 1) & (F.col("__fx_rn") <= overlap) & (F.col("__fx_rs") >= 1)
+    value = F.when(ok & (F.length(piece) == F.col("__fx_rn")), piece)
+    return j.select(*[F.col(f"`{c}`") for c in df.columns], value.alias(out))
