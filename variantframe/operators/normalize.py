@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from variantframe.checkpoints import materialize
-from variantframe.sources.genome import DEFAULT_TILE, fetch_sequence
+from variantframe.sources.genome import DEFAULT_TILE, SHORT_SPAN, fetch_any, overlapping_tiles
 
 
 def allele_class(ref, alt):
@@ -75,7 +75,8 @@ def filter_status(records: DataFrame, allowed=("PASS", "LowQual")) -> DataFrame:
 def check_ref(records: DataFrame, tiles: DataFrame, width: int = DEFAULT_TILE) -> DataFrame:
     """Every record with the genome bases under its REF and whether they agree."""
     r = records.select("file_name", "line_no", "chrom", "pos", "ref")
-    g = fetch_sequence(r, tiles, F.col("chrom"), F.col("pos"), F.length("ref"), width, "genome_ref")
+    ext = overlapping_tiles(tiles, min(SHORT_SPAN, width), width)
+    g = fetch_any(r, tiles, ext, F.col("chrom"), F.col("pos"), F.length("ref"), width, "genome_ref")
     return g.withColumn("ref_ok", F.when(F.col("genome_ref").isNotNull(),
                                          F.upper("ref") == F.col("genome_ref")))
 
@@ -111,11 +112,11 @@ def _prefix_trim(ref, alt):
     return F.when(n <= 0, F.lit(0)).when(first_diff == 0, n).otherwise(first_diff - 1)
 
 
-def _shift_stage(rows: DataFrame, tiles: DataFrame, flank: int, width: int) -> DataFrame:
+def _shift_stage(rows: DataFrame, tiles: DataFrame, ext: DataFrame, flank: int, width: int) -> DataFrame:
     """Shift pure indels using ``flank`` bases; mark rows that reach the edge."""
     p, s = F.col("_p"), F.col("_s")
     fl_len = F.least(F.lit(flank), p - 1)
-    f = fetch_sequence(rows, tiles, F.col("chrom"), p - fl_len, fl_len, width, "_flank")
+    f = fetch_any(rows, tiles, ext, F.col("chrom"), p - fl_len, fl_len, width, "_flank")
     f = f.withColumn("_flank", F.coalesce(F.col("_flank"), F.lit("")))
     t = F.concat(F.col("_flank"), s)
     m, ls = F.length("_flank"), F.length(s)
@@ -143,7 +144,10 @@ def left_align(split: DataFrame, tiles: DataFrame, width: int = DEFAULT_TILE,
     """
     key = ["file_name", "line_no", "allele", *carry]
     base = split.select(*key, "chrom", "pos", "ref", "alt")
-    chk = fetch_sequence(base, tiles, F.col("chrom"), F.col("pos"), F.length("ref"), width, "_g")
+    # Tiles overlapping their successor serve REF checks and short flanks
+    # with one join each; built once per call.
+    ext = materialize(overlapping_tiles(tiles, min(SHORT_SPAN, width), width))
+    chk = fetch_any(base, tiles, ext, F.col("chrom"), F.col("pos"), F.length("ref"), width, "_g")
     chk = chk.withColumn("ref_mismatch", F.when(F.col("_g").isNotNull(), F.upper("ref") != F.col("_g")))
     skip = (~F.col("alt").rlike(r"^[ACGTNacgtn]+$") | ~F.col("ref").rlike(r"^[ACGTNacgtn]+$")
             | ((F.length("ref") == 1) & (F.length("alt") == 1))
@@ -173,13 +177,13 @@ def left_align(split: DataFrame, tiles: DataFrame, width: int = DEFAULT_TILE,
     done = []
     pending = indel.drop("pos")
     for flank in _FLANKS:
-        st = materialize(_shift_stage(pending, tiles, flank, width))
+        st = materialize(_shift_stage(pending, tiles, ext, flank, width))
         finished = st.where(~F.col("_edge"))
         done.append(finished)
         pending = st.where("_edge").select(*pending.columns)
         if flank == _FLANKS[-1] or pending.isEmpty():
             if flank == _FLANKS[-1]:
-                done.append(_shift_stage(pending, tiles, 1 << 62, width))
+                done.append(_shift_stage(pending, tiles, ext, 1 << 62, width))
             break
     shifted = done[0]
     for d in done[1:]:

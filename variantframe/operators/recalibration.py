@@ -32,13 +32,10 @@ from variantframe.checkpoints import materialize
 from variantframe.operators.joins import MAX_BROADCAST_ROWS
 from variantframe.operators.reads import (DUPLICATE, REVERSE, SECOND, SECONDARY, SUPPLEMENTARY,
                                           UNMAPPED, has, reference_length)
-from variantframe.sources.genome import (DEFAULT_TILE, fetch_sequence, fetch_short_sequence,
-                                        overlapping_tiles)
+from variantframe.sources.genome import DEFAULT_TILE, SHORT_SPAN, fetch_any, overlapping_tiles
 
 QC_FAIL = 512
 MAX_QUALITY = 93
-# Reference span (bases) up to which a read is served by one extended tile.
-SHORT_SPAN = 2_000
 MASK = "*"
 
 TABLE_COLUMNS = ["read_group", "reported_quality", "cycle", "observations", "mismatches",
@@ -141,12 +138,8 @@ def recalibration_table(reads: DataFrame, tiles: DataFrame, width: int = DEFAULT
     # Reads spanning at most `overlap` reference bases (nearly all) take their
     # stretch from one extended tile in a single join; longer spans go
     # through the general tile fetch.
-    overlap = min(SHORT_SPAN, width)
-    short = fetch_short_sequence(r.where(F.col("_rl") <= overlap), overlapping_tiles(tiles, overlap, width),
-                                 F.col("rname"), F.col("pos"), F.col("_rl"), overlap, width, out="_ref")
-    long_ = fetch_sequence(r.where(F.col("_rl") > overlap), tiles, F.col("rname"), F.col("pos"),
-                           F.col("_rl"), width, out="_ref")
-    r = short.unionByName(long_)
+    ext = overlapping_tiles(tiles, min(SHORT_SPAN, width), width)
+    r = fetch_any(r, tiles, ext, F.col("rname"), F.col("pos"), F.col("_rl"), width, out="_ref")
     r = r.where(F.col("_ref").isNotNull()).withColumn("_off", reference_offsets(F.col("cigar")))
     n = F.length("seq")
 

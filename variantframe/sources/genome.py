@@ -172,3 +172,22 @@ def fetch_short_sequence(df: DataFrame, ext_tiles: DataFrame, chrom, start, leng
     ok = (F.col("__fx_rn") >= 1) & (F.col("__fx_rn") <= overlap) & (F.col("__fx_rs") >= 1)
     value = F.when(ok & (F.length(piece) == F.col("__fx_rn")), piece)
     return j.select(*[F.col(f"`{c}`") for c in df.columns], value.alias(out))
+
+
+# Span (bases) up to which lookups use overlapping tiles and a single join.
+SHORT_SPAN = 2_000
+
+
+def fetch_any(df: DataFrame, tiles: DataFrame, ext_tiles: DataFrame, chrom, start, length,
+              width: int = DEFAULT_TILE, out: str = "genome_seq", overlap: int = SHORT_SPAN) -> DataFrame:
+    """:func:`fetch_sequence` with short stretches served by :func:`fetch_short_sequence`.
+
+    ``ext_tiles`` must be ``overlapping_tiles(tiles, min(overlap, width), width)``.
+    Rows needing at most that many bases take one join; the rest (and null
+    lengths) take the general path.  Rows of ``df`` must be distinct.
+    """
+    ov = min(overlap, width)
+    n = length.cast("long")
+    short = fetch_short_sequence(df.where(n <= ov), ext_tiles, chrom, start, length, ov, width, out)
+    long_ = fetch_sequence(df.where(n.isNull() | (n > ov)), tiles, chrom, start, length, width, out)
+    return short.unionByName(long_)
