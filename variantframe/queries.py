@@ -14,24 +14,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from variantframe.operators import filters as Q
-from variantframe.operators import stats as S
-from variantframe.plans import annotate as A
-from variantframe.sources import intervar, lookups, vcf
-from variantframe.sources.lines import read_table
-from variantframe.checkpoints import output_folder
+from variantframe.checkpoints import materialize, output_folder
 from variantframe.operators import concordance as K
 from variantframe.operators import enrich as X
 from variantframe.operators import export as W
+from variantframe.operators import filters as Q
 from variantframe.operators import intervals as I
 from variantframe.operators import normalize as N
 from variantframe.operators import reads as R
-from variantframe.operators import transcripts as T
 from variantframe.operators import recalibration as RQ
+from variantframe.operators import stats as S
+from variantframe.operators import transcripts as T
+from variantframe.plans import annotate as A
 from variantframe.plans import benchmark as B
+from variantframe.plans.entries import entry_genes
 from variantframe.plans.normalize_enrich import normalize_and_enrich as _normalize
 from variantframe.plans.prepare_reads import prepare_reads as _prepare
-from variantframe.sources import bed, genome, manifest, sam, scores
+from variantframe.sources import bed, genome, intervar, lookups, manifest, sam, scores, vcf
+from variantframe.sources.lines import read_table
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,7 +88,6 @@ def phenotypes_per_gene(spark, folder):
 # -- annotation-derived tables ---------------------------------------------
 
 def resolve_gene(spark, folder):
-    from variantframe.plans.entries import entry_genes
     return entry_genes(_t(spark, folder, "vcf_lines"), _t(spark, folder, "gene_ids"))
 
 
@@ -268,7 +267,6 @@ def split_multiallelic(spark, folder):
 
 
 def _tiles(spark, folder):
-    from variantframe.checkpoints import materialize
     return materialize(genome.genome_tiles(_t(spark, folder, "genome_lines")))
 
 
@@ -321,7 +319,6 @@ def contig_name_keys(spark, folder):
 
 
 def vcf_col(name):
-    from pyspark.sql import functions as F
     return F.col(name).alias("name")
 
 
@@ -393,7 +390,6 @@ def export_tsv(spark, folder, columns=None):
 
 
 def _selected_variants(spark, folder):
-    from pyspark.sql import functions as F
     lines = _t(spark, folder, "vcf_lines")
     f = F.split("line", "\t", -1)
     recs = (lines.where(~F.col("line").startswith("#")).select(f.alias("f")).where(F.size("f") >= 8))
@@ -409,7 +405,6 @@ def export_vcf(spark, folder):
                             genome.genome_contigs(_t(spark, folder, "genome_lines")))
     path = output_folder(spark, "export-vcf")
     if path is not None:
-        from variantframe.checkpoints import materialize
         lines = materialize(lines)
         W.write_vcf(lines, path)
     return lines
