@@ -191,3 +191,23 @@ def fetch_any(df: DataFrame, tiles: DataFrame, ext_tiles: DataFrame, chrom, star
     short = fetch_short_sequence(df.where(n <= ov), ext_tiles, chrom, start, length, ov, width, out)
     long_ = fetch_sequence(df.where(n.isNull() | (n > ov)), tiles, chrom, start, length, width, out)
     return short.unionByName(long_)
+
+
+# Genome tiles of 10,000 upper-cased bases in SQL (DuckDB dialect).
+GENOME_TILES_SQL = r"""
+WITH t AS (
+  SELECT line_id, line,
+         max(CASE WHEN starts_with(line, '>') THEN line_id END) OVER (ORDER BY line_id) AS hid
+  FROM genome_lines),
+hd AS (
+  SELECT line_id AS hid, regexp_extract(line, '^>(\S*)', 1) AS contig
+  FROM genome_lines WHERE starts_with(line, '>')),
+s AS (
+  SELECT hd.contig, upper(string_agg(t.line, '' ORDER BY t.line_id)) AS seq
+  FROM t JOIN hd USING (hid) WHERE NOT starts_with(t.line, '>') GROUP BY hd.contig),
+k AS (
+  SELECT contig, seq, unnest(range(0, CAST(ceil(length(seq) / 10000.0) AS BIGINT))) AS tile
+  FROM s WHERE length(seq) > 0)
+SELECT contig, CAST(tile AS BIGINT) AS tile, substr(seq, CAST(tile * 10000 + 1 AS BIGINT), 10000) AS seq
+FROM k
+"""
