@@ -240,3 +240,34 @@ r AS (
 SELECT file_name, line_no, chrom, pos, ref, alt, array_to_string(filters, ';') AS filter
 FROM r WHERE list_has_any(filters, ['PASS', 'LowQual'])
 """
+
+# Every VCF record with the genome bases under its REF, in SQL (DuckDB dialect).
+CHECK_REF_SQL = r"""
+WITH t AS (
+  SELECT line_id, line,
+         max(CASE WHEN starts_with(line, '>') THEN line_id END) OVER (ORDER BY line_id) AS hid
+  FROM genome_lines),
+hd AS (
+  SELECT line_id AS hid, regexp_extract(line, '^>(\S*)', 1) AS contig
+  FROM genome_lines WHERE starts_with(line, '>')),
+s AS (
+  SELECT hd.contig, upper(string_agg(t.line, '' ORDER BY t.line_id)) AS seq
+  FROM t JOIN hd USING (hid) WHERE NOT starts_with(t.line, '>') GROUP BY hd.contig),
+rec AS (
+  SELECT file_name, line_no, string_split(line, chr(9)) AS f
+  FROM vcf_lines WHERE NOT starts_with(line, '#')),
+r AS (
+  SELECT file_name, line_no, f[1] AS chrom,
+         CASE WHEN regexp_full_match(f[2], '\s*[+-]?\d+\s*')
+              THEN TRY_CAST(regexp_replace(f[2], '^\s+|\s+$', '', 'g') AS BIGINT) END AS pos,
+         f[4] AS ref
+  FROM rec WHERE len(f) >= 8),
+g AS (
+  SELECT r.file_name, r.line_no, r.chrom, r.pos, r.ref,
+         CASE WHEN length(r.ref) >= 1 AND r.pos >= 1 AND r.pos + length(r.ref) - 1 <= length(s.seq)
+              THEN substr(s.seq, CAST(r.pos AS BIGINT), length(r.ref)) END AS genome_ref
+  FROM r LEFT JOIN s ON r.chrom = s.contig)
+SELECT file_name, line_no, chrom, pos, ref, genome_ref,
+       CASE WHEN genome_ref IS NOT NULL THEN upper(ref) = genome_ref END AS ref_ok
+FROM g
+"""
