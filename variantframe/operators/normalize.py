@@ -271,3 +271,39 @@ SELECT file_name, line_no, chrom, pos, ref, genome_ref,
        CASE WHEN genome_ref IS NOT NULL THEN upper(ref) = genome_ref END AS ref_ok
 FROM g
 """
+
+# One row per record and ALT allele with genotype and depths re-indexed, in SQL
+# (DuckDB dialect).
+SPLIT_MULTIALLELIC_SQL = r"""
+WITH rec AS (
+  SELECT file_name, line_no, string_split(line, chr(9)) AS f
+  FROM vcf_lines WHERE NOT starts_with(line, '#')),
+r AS (
+  SELECT file_name, line_no, f[1] AS chrom,
+         CASE WHEN regexp_full_match(f[2], '\s*[+-]?\d+\s*')
+              THEN TRY_CAST(regexp_replace(f[2], '^\s+|\s+$', '', 'g') AS BIGINT) END AS pos,
+         f[4] AS ref,
+         CASE WHEN f[5] = '.' THEN []::VARCHAR[] ELSE string_split(f[5], ',') END AS alts,
+         CASE WHEN f[9] IS NOT NULL AND f[10] IS NOT NULL THEN string_split(f[9], ':') END AS fk,
+         CASE WHEN f[9] IS NOT NULL AND f[10] IS NOT NULL THEN string_split(f[10], ':') END AS fv
+  FROM rec WHERE len(f) >= 8),
+v AS (
+  SELECT file_name, line_no, chrom, pos, ref, alts,
+         fv[list_position(fk, 'GT')] AS gt0, string_split(fv[list_position(fk, 'AD')], ',') AS ad0
+  FROM r),
+e AS (
+  SELECT file_name, line_no, chrom, pos, ref, gt0, ad0,
+         unnest(alts) AS alt, generate_subscripts(alts, 1) AS i
+  FROM v),
+g AS (
+  SELECT *, string_split_regex(gt0, '[/|]') AS toks,
+         list_concat([''], regexp_extract_all(gt0, '[/|]')) AS seps, CAST(i AS VARCHAR) AS si
+  FROM e)
+SELECT file_name, line_no, CAST(i AS INTEGER) AS allele, chrom, pos, ref, alt,
+       CASE WHEN gt0 IS NOT NULL THEN array_to_string(list_transform(
+           list_zip(seps, toks), lambda p: p[1] || CASE WHEN p[2] = '.' THEN '.' WHEN p[2] = si THEN '1' ELSE '0' END), '')
+       END AS gt,
+       CASE WHEN ad0[1] IS NOT NULL AND ad0[i + 1] IS NOT NULL AND ad0[i + 1] <> ''
+            THEN ad0[1] || ',' || ad0[i + 1] END AS ad
+FROM g
+"""
