@@ -161,3 +161,43 @@ def genotype_fields(records: DataFrame) -> DataFrame:
 def sample_of(file_name: Column) -> Column:
     """Sample name of a per-sample file: its name before the first dot."""
     return file_stem(file_name)
+
+
+# Genotype code, depth, quality and allele depths of each record, in SQL
+# (DuckDB dialect).
+GENOTYPE_FIELDS_SQL = r"""
+WITH rec AS (
+  SELECT file_name, line_no, string_split(line, chr(9)) AS f
+  FROM vcf_lines WHERE NOT starts_with(line, '#')),
+r AS (
+  SELECT file_name, line_no,
+         CASE WHEN f[9] IS NOT NULL AND f[10] IS NOT NULL THEN string_split(f[9], ':') END AS fk,
+         CASE WHEN f[9] IS NOT NULL AND f[10] IS NOT NULL THEN string_split(f[10], ':') END AS fv
+  FROM rec WHERE len(f) >= 8),
+v AS (
+  SELECT file_name, line_no, fv[list_position(fk, 'GT')] AS gt_text,
+         fv[list_position(fk, 'DP')] AS dp_text, fv[list_position(fk, 'GQ')] AS gq_text,
+         list_transform(string_split(fv[list_position(fk, 'AD')], ','), lambda x:
+             CASE WHEN regexp_full_match(x, '\s*[+-]?\d+\s*')
+                  THEN TRY_CAST(regexp_replace(x, '^\s+|\s+$', '', 'g') AS INTEGER) END) AS ad_vals
+  FROM r),
+w AS (
+  SELECT *, string_split_regex(gt_text, '[/|]') AS alleles,
+         list_filter(ad_vals, lambda x: x IS NOT NULL) AS ad_nums
+  FROM v)
+SELECT file_name, line_no,
+       CASE WHEN gt_text IS NULL OR gt_text = '' THEN NULL
+            WHEN list_contains(alleles, '.') THEN 2
+            WHEN len(list_filter(alleles, lambda a: a <> '0')) = 0 THEN 0
+            WHEN len(list_distinct(alleles)) = 1 THEN 3
+            ELSE 1 END AS gt,
+       coalesce(CASE WHEN regexp_full_match(dp_text, '\s*[+-]?\d+\s*')
+                     THEN TRY_CAST(regexp_replace(dp_text, '^\s+|\s+$', '', 'g') AS INTEGER) END,
+                CASE WHEN len(ad_nums) > 0 THEN TRY_CAST(list_sum(ad_nums) AS INTEGER) END) AS dp,
+       CASE WHEN regexp_full_match(gq_text, '\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*')
+            THEN TRY_CAST(regexp_replace(gq_text, '^\s+|\s+$', '', 'g') AS DOUBLE) END AS gq,
+       CASE WHEN ad_vals[1] IS NOT NULL AND ad_vals[2] IS NOT NULL
+            THEN CAST(ad_vals[1] AS VARCHAR) || ':' || CAST(ad_vals[2] AS VARCHAR) END AS ad,
+       ad_vals[2] AS alt_depth
+FROM w
+"""
