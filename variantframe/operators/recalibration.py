@@ -63,7 +63,7 @@ def mask_known_sites(tiles: DataFrame, known_sites: DataFrame, width: int = DEFA
         prev = F.coalesce(F.get(offs, j - 1), F.lit(0))
         return F.concat(F.substring("seq", prev + 1, o - prev - 1), F.lit(MASK))
 
-    tail = F.substring("seq", F.coalesce(F.element_at(offs, -1), F.lit(0)) + 1, 1 << 30)
+    tail = F.substring("seq", F.coalesce(F.try_element_at(offs, F.lit(-1)), F.lit(0)) + 1, 1 << 30)
     masked = F.concat(F.array_join(F.transform(offs, piece), ""), tail)
     return t.select("contig", "tile", F.when(offs.isNull() | (F.size(offs) == 0), F.col("seq"))
                     .otherwise(masked).alias("seq"))

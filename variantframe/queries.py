@@ -249,8 +249,7 @@ def restrict_to_regions(spark, folder, confident="truth_confident.bed", targets=
     calls = vcf.vcf_records(_t(spark, folder, "call_lines"))
     tg = _bed_file(spark, folder, targets) if targets else None
     kept, _ = I.restrict_to_regions(calls, _bed_file(spark, folder, confident), tg)
-    return kept.select("file_name", "line_no", "chrom", "pos", "ref",
-                       kept.alts.getItem(0).alias("alt"))
+    return kept.select("file_name", "line_no", "chrom", "pos", "ref", F.get("alts", 0).alias("alt"))
 
 
 def filter_status(spark, folder, allowed=("PASS", "LowQual")):
