@@ -56,7 +56,10 @@ def annotate_batch(batch: DataFrame, batch_id: int, table_path: str, ledger_path
     picked = picked_with_source(new_lines, gene_ids, gene_modes, omim_rows, acmg_lines)
     out = (picked.withColumnRenamed("file_name", "source_file").drop("line_no")
            .withColumn("batch_id", F.lit(batch_id).cast("long")))
-    (out.repartition("chrom").write.mode("overwrite").option("compression", "zstd")
+    # Range partitioning on (chrom, pos) keeps each task's rows within few
+    # chromosome folders while splitting a chromosome that holds most rows.
+    (out.repartitionByRange("chrom", "pos").sortWithinPartitions("chrom", "pos")
+     .write.mode("overwrite").option("compression", "zstd")
      .partitionBy("chrom", "batch_id").parquet(table_path))
     files = new_lines.select(F.col("file_name").alias("source_file")).distinct() \
         .withColumn("batch_id", F.lit(batch_id).cast("long"))
