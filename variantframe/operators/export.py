@@ -104,11 +104,15 @@ def result_json(rows: DataFrame, order: list, limit: int = 100, count_all: bool
     numbered = top.select(F.row_number().over(Window.orderBy(*order)).alias("_i"),
                           F.struct(*[F.col(f"`{c}`") for c in rows.columns]).alias("_r"))
     got = numbered.agg(F.count(F.lit(1)).alias("returned_count"),
-                       F.array_sort(F.collect_list(F.struct("_i", "_r"))).alias("_rs"),
-                       F.lit(1).alias("_k"))
+                       F.array_sort(F.collect_list(F.struct("_i", "_r"))).alias("_rs"))
     if count_all:
-        total = rows.agg(F.count(F.lit(1)).alias("total_count"), F.lit(1).alias("_k"))
-        got = got.join(total, "_k")
+        # Two one-row aggregates, combined by a union and an aggregate (no join).
+        total = rows.agg(F.count(F.lit(1)).alias("total_count"))
+        both = (got.select(F.lit(None).cast("long").alias("total_count"), "returned_count", "_rs")
+                .unionByName(total.select("total_count", F.lit(None).cast("long").alias("returned_count"),
+                                          F.lit(None).cast(got.schema["_rs"].dataType).alias("_rs"))))
+        got = both.agg(F.max("total_count").alias("total_count"), F.max("returned_count").alias("returned_count"),
+                       F.first("_rs", ignorenulls=True).alias("_rs"))
     else:
         got = got.withColumn("total_count", F.col("returned_count"))
     doc = F.struct(F.col("total_count"), F.col("returned_count"),
