@@ -86,3 +86,18 @@ def test_acmg_table_rules(spark):
     ])
     got = [tuple(r) for r in acmg_table(lines).collect()]
     assert got == [("S9", "1", 100, "A", "G", "G1", "Pathogenic", "PVS1")]
+
+
+def test_small_inputs_parse_after_spreading(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from variantframe.sources.lines import read_table
+    path = tmp_path / "few_lines.parquet"
+    spark.createDataFrame([("f.vcf", i, f"chr1\t{i}\t.\tA\tG") for i in range(50)],
+                          "file_name string, line_no long, line string").coalesce(1).write.parquet(str(path))
+    lines = read_table(spark, str(tmp_path), "few_lines")
+    parsed = lines.where(F.size(F.split("line", "\t")) >= 5)
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    # The parsing filter must stay above the exchange that spreads the rows.
+    assert plan.index("Filter") < plan.index("Repartition")
+    assert parsed.count() == 50
