@@ -101,3 +101,13 @@ def test_small_inputs_parse_after_spreading(spark, tmp_path):
     # The parsing filter must stay above the exchange that spreads the rows.
     assert plan.index("Filter") < plan.index("Repartition")
     assert parsed.count() == 50
+
+
+def test_classifier_lines_are_not_shuffled_by_file(spark, data_root):
+    from variantframe.sources.intervar import acmg_table
+    from variantframe.sources.lines import read_table
+    t = acmg_table(read_table(spark, f"{data_root}/sf0.001", "acmg_lines"))
+    plan = t._jdf.queryExecution().executedPlan().toString()
+    # Per-file header layouts are broadcast; lines are never joined by file through a shuffle.
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert t.count() > 0
