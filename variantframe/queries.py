@@ -382,10 +382,7 @@ def export_fastq(spark, folder):
 
 def export_tsv(spark, folder, columns=None):
     table = picked(spark, folder)
-    path = output_folder(spark, "export-tsv")
-    if path is None:
-        return W.tsv_rows(table, None, columns)
-    return W.export_tsv(table, path, None, columns)
+    return W.export_tsv(table, output_folder(spark, "export-tsv"), None, columns)
 
 
 def _selected_variants(spark, folder):
@@ -402,10 +399,8 @@ def _selected_variants(spark, folder):
 def export_vcf(spark, folder):
     lines = W.vcf_lines_out(_selected_variants(spark, folder),
                             genome.genome_contigs(_t(spark, folder, "genome_lines")))
-    path = output_folder(spark, "export-vcf")
-    if path is not None:
-        lines = materialize(lines)
-        W.write_vcf(lines, path)
+    lines = materialize(lines)
+    W.write_vcf(lines, output_folder(spark, "export-vcf"))
     return lines
 
 
