@@ -36,8 +36,8 @@ from variantframe.checkpoints import materialize, output_folder
 from variantframe.llm.archives import file_system
 
 LENGTH = 50
-#: Bytes of text that a task works on at once, and for which names meet in one group.
-BLOCK, GROUP = 4 << 20, 16 << 20
+#: Bytes of text that a task holds, that it names at once, and whose names meet in one group.
+BLOCK, PIECE, GROUP = 1 << 20, 1 << 17, 8 << 20
 FACTOR = 0x9E3779B97F4A7C15
 TERMS = np.random.default_rng(42).integers(1, 2 ** 63, 256).astype(np.uint64) * np.uint64(2) + np.uint64(1)
 PLACE = np.uint64((1 << 24) - 1)
@@ -51,21 +51,22 @@ def mixed(h: np.ndarray) -> np.ndarray:
 _powers: list[np.ndarray] = []
 
 
-def powers() -> list[np.ndarray]:
-    """Powers of ``FACTOR`` and of its inverse, modulo 2 ** 64."""
-    if not _powers:
+def powers(n: int) -> list[np.ndarray]:
+    """The first ``n`` powers, or more, of ``FACTOR`` and of its inverse, modulo 2 ** 64."""
+    if not _powers or len(_powers[0]) < n:
+        _powers.clear()
         for f in (FACTOR, pow(FACTOR, -1, 1 << 64)):
-            steps = np.full(BLOCK + 2 * LENGTH, f, dtype=np.uint64)
+            steps = np.full(max(n, PIECE + LENGTH), f, dtype=np.uint64)
             steps[0] = 1
             _powers.append(np.cumprod(steps, dtype=np.uint64))
     return _powers
 
 
 class Piece:
-    """Neighbouring bytes of a block, at most ``BLOCK`` positions, and the names of strings in them."""
+    """Neighbouring bytes of a block, at most ``PIECE`` positions, and the names of strings in them."""
 
     def __init__(self, data: np.ndarray, length: int):
-        up, self.down = powers()
+        up, self.down = powers(len(data) + 1)
         self.length, self.half = length, length // 2
         self.sums = np.zeros(len(data) + 1, dtype=np.uint64)
         np.cumsum(TERMS[data] * up[:len(data)], out=self.sums[1:])
@@ -118,16 +119,17 @@ class Block:
         self.data = np.frombuffer(b"".join(texts), dtype=np.uint8)
 
     def pieces(self) -> Iterator[tuple[int, int, Piece]]:
-        for at in range(0, len(self.data) - self.length + 1, BLOCK):
-            positions = min(BLOCK, len(self.data) - self.length + 1 - at)
+        for at in range(0, len(self.data) - self.length + 1, PIECE):
+            positions = min(PIECE, len(self.data) - self.length + 1 - at)
             yield at, positions, Piece(self.data[at:at + positions + self.length - 1], self.length)
 
     def asked(self, told: list[list[dict]]) -> Answers | np.ndarray:
         """The next round's names after the rounds in ``told``; after all three, the positions that repeat."""
-        parts = []
+        parts, fits = [], np.ones(len(self.data) + 1, dtype=bool)
+        for short in range(1, self.length):  # too near to the document's end
+            fits[np.maximum(self.ends - short, 0)] = False
         for at, positions, piece in self.pieces():
-            end = np.repeat(self.ends, np.diff(np.r_[0, self.ends]))[at:at + positions]
-            start, *rest = piece.runs(np.arange(at, at + positions) + self.length <= end)
+            start, *rest = piece.runs(fits[at:at + positions])
             parts.append((start + at, *rest))
         start, count, anchor, run = (np.concatenate(p) for p in zip(*parts)) if parts else [np.zeros(0, np.int64)] * 4
         docs = self.ids[np.searchsorted(self.ends, start, side="right")]
