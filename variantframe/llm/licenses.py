@@ -19,10 +19,14 @@ SPELLINGS = {"licence": "license", "sub license": "sublicense", "non commercial"
              "non infringement": "noninfringement", "organisation": "organization", "copyright owner": "copyright holder",
              "merchantibility": "merchantability", "https": "http", "per cent": "percent"}
 
+#: A line that names a copyright's year or holder; one that merely starts with the word stays.
+COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\s*(?:\(c\)|©|<|[0-9]{4})|\(c\)|©)[^\n]*$"
+                  r"|^\s*all rights reserved\.?\s*$")
+
 
 def canonical(text: Column) -> Column:
     """A text in lower case, without copyright lines, punctuation and differences of spelling."""
-    kept = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\p{N}\n]*(?:copyright|\(c\)|©)[^\n]*$|^\s*all rights reserved\.?\s*$", " ")
+    kept = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " ")
     plain = F.trim(F.regexp_replace(kept, r"[^\p{L}\p{N}]+", " "))
     for spelling, form in SPELLINGS.items():
         plain = F.regexp_replace(plain, rf"\b{spelling}(?=s?\b)", form)
