@@ -27,24 +27,24 @@ def test_tsv_round_trip(spark, tmp_path):
     assert data[2] == ["chr2", "6", 'with\ttab and "quote"', "[]", "x\ny"]
 
 
-def test_tsv_parts_each_carry_the_header(spark, tmp_path):
+def test_tsv_parts_in_order_are_one_table(spark, tmp_path):
     df = spark.createDataFrame([(f"chr{i % 3}", i) for i in range(40)], "chrom string, pos long").repartition(4)
     path = str(tmp_path / "parts")
     export_tsv(df, path)
-    files = glob.glob(f"{path}/part-*")
+    files = sorted(glob.glob(f"{path}/part-*"))
     assert len(files) > 1
-    body = []
+    data = []
     for f in files:
         with open(f, newline="") as fh:
-            data = list(csv.reader(fh, delimiter="\t"))
-        assert data[0] == ["chrom", "pos"]
-        body += data[1:]
-    assert sorted(body) == sorted([f"chr{i % 3}", str(i)] for i in range(40))
+            data += csv.reader(fh, delimiter="\t")
+    assert data[0] == ["chrom", "pos"]
+    assert sorted(data[1:]) == sorted([f"chr{i % 3}", str(i)] for i in range(40))
 
 
 def test_vcf_lines_and_file(spark, tmp_path):
     variants = spark.createDataFrame([("c2", 5, "A", "G", None, "PASS"), ("c1", 9, "C", "T", "3.5", None),
-                                      ("c1", 2, "G", "A", "1", "LowQual"), ("c1", 2, "G", "A", "1", "LowQual")],
+                                      ("c1", 2, "G", "A", "1", "LowQual"), ("c1", 2, "G", "A", "1", "LowQual"),
+                                      ("c1", None, "G", "A", "1", "PASS")],
                                      "chrom string, pos long, ref string, alt string, qual string, filter string")
     contigs = spark.createDataFrame([("c1", 10, 0), ("c2", 20, 1)], "contig string, length long, ordinal int")
     lines = vcf_lines_out(variants, contigs)

@@ -16,84 +16,33 @@ ACMG_CLASSES = [
     "Benign",
 ]
 
-# A class at the start of the evidence text, followed by white space.
-_CLASS_AT_START = r"^(Likely pathogenic|Likely benign|Uncertain significance|Pathogenic|Benign)\s+"
-# Evidence tokens: NAME=n or NAME=[n, n, ...].
-_TOKEN = r"(\w+)=(\[[\d,\s]+\]|\d+)"
-
-
-def _content(text: Column) -> Column:
-    after = F.substring(text, F.instr(text, "InterVar:") + 9, 1 << 30)
-    return F.when(F.instr(text, "InterVar:") > 0, strip_ws(after))
-
-
-def acmg_class(text: Column) -> Column:
-    """Class named after ``InterVar:``; null unless followed by white space."""
-    cls = F.regexp_extract(_content(text), _CLASS_AT_START, 1)
-    return F.when(cls != "", cls)
-
-
-def acmg_evidences(text: Column) -> Column:
-    """Comma-joined evidence codes set in the text; null if none or no class.
-
-    ``NAME=n`` contributes ``NAME`` when n is not ``0``; ``NAME=[..]``
-    contributes ``NAME<i>`` for each 1-based slot i that is not ``0``.
-    """
-    content = _content(text)
-    head = F.regexp_extract(content, _CLASS_AT_START, 0)
-    rest = F.substring(content, F.length(head) + 1, 1 << 30)
-    tokens = F.regexp_extract_all(rest, F.lit(_TOKEN), 0)
-
-    def codes(tok: Column) -> Column:
-        name = F.substring_index(tok, "=", 1)
-        value = F.substring(tok, F.length(name) + 2, 1 << 30)
-        slots = F.regexp_extract_all(value, F.lit(r"\d+"), 0)
-        listed = F.filter(
-            F.transform(slots, lambda v, i: F.when(v != "0", F.concat(name, (i + 1).cast("string")))),
-            lambda x: x.isNotNull())
-        single = F.when(value != "0", F.array(name)).otherwise(F.array().cast("array<string>"))
-        return F.when(value.startswith("["), listed).otherwise(single)
-
-    joined = F.array_join(F.flatten(F.transform(tokens, codes)), ", ")
-    return F.when(head != "", joined)
-
 
 def with_acmg_call(df, text_col: str, class_col: str = "acmg_classification",
                    evidence_col: str = "acmg_evidences"):
-    """Add class and evidence columns, parsing the text once per row.
+    """Add the class that a classifier text names and its evidence codes, or nulls.
 
-    The parsed content and the joined evidence are separate projections, so
-    the optimizer does not inline (and re-evaluate) them at every use.
+    What follows ``InterVar:`` starts with one of ``ACMG_CLASSES`` and white
+    space; then come criteria.  ``NAME=n`` counts as ``NAME`` unless n is 0, and
+    ``NAME=[n, n, ..]`` as ``NAME<i>`` for every i-th n, from 1, that is not 0.
     """
-    df = df.withColumn("_acmg_content", _content(F.col(text_col)))
-    df = (df.withColumn(class_col, acmg_class_of_content(F.col("_acmg_content")))
-          .withColumn("_acmg_ev", acmg_evidences_of_content(F.col("_acmg_content"))))
-    return (df.withColumn(evidence_col, F.when(F.col("_acmg_ev") != "", F.col("_acmg_ev")))
-            .drop("_acmg_content", "_acmg_ev"))
-
-
-def acmg_class_of_content(content: Column) -> Column:
-    cls = F.regexp_extract(content, _CLASS_AT_START, 1)
-    return F.when(cls != "", cls)
-
-
-def acmg_evidences_of_content(content: Column) -> Column:
-    """Joined evidence codes ('' when none) of already-extracted content."""
-    head = F.regexp_extract(content, _CLASS_AT_START, 0)
-    rest = F.substring(content, F.length(head) + 1, 1 << 30)
-    tokens = F.regexp_extract_all(rest, F.lit(_TOKEN), 0)
-
-    def codes(tok: Column) -> Column:
-        name = F.substring_index(tok, "=", 1)
-        value = F.substring(tok, F.length(name) + 2, 1 << 30)
-        slots = F.regexp_extract_all(value, F.lit(r"\d+"), 0)
-        listed = F.filter(
-            F.transform(slots, lambda v, i: F.when(v != "0", F.concat(name, (i + 1).cast("string")))),
-            lambda x: x.isNotNull())
-        single = F.when(value != "0", F.array(name)).otherwise(F.array().cast("array<string>"))
-        return F.when(value.startswith("["), listed).otherwise(single)
-
-    return F.when(head != "", F.array_join(F.flatten(F.transform(tokens, codes)), ", "))
+    said = F.when(F.contains(text_col, F.lit("InterVar:")),
+                  strip_ws(F.regexp_replace(text_col, "(?s)^.*?InterVar:", "")))
+    named = F.coalesce(*(F.when(F.col("_said").rlike(rf"^{name}\s"), name) for name in ACMG_CLASSES))
+    df = df.withColumn("_said", said).withColumn(class_col, named)
+    criteria = F.split(F.substring("_said", F.length(class_col) + 2, 1 << 30), r"\s+(?=\w+=)")
+
+    def codes(criterion: Column) -> Column:
+        name = strip_ws(F.substring_index(criterion, "=", 1))
+        value = F.regexp_extract(criterion, r"=(\[[^\]]*\]|\d+)", 1)
+        numbers = F.split(F.translate(value, "[] ", ""), ",")
+        number_of = F.transform(numbers, lambda n, i: F.when(
+            ~n.isin("", "0"), F.when(value.startswith("["), F.concat(name, (i + 1).cast("string"))).otherwise(name)))
+        return F.array_compact(number_of)
+
+    found = F.array_join(F.flatten(F.transform(criteria, codes)), ", ")
+    return (df.withColumn("_codes", found)
+            .withColumn(evidence_col, F.when(F.col(class_col).isNotNull() & (F.col("_codes") != ""), F.col("_codes")))
+            .drop("_said", "_codes"))
 
 
 def acmg_rank(cls: Column) -> Column:

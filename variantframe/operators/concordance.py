@@ -29,12 +29,13 @@ def is_called(gt):
             & F.exists(alleles, lambda a: a != "0"))
 
 
-def concordance(calls: DataFrame, truth: DataFrame) -> DataFrame:
+def concordance(calls: DataFrame, truth: DataFrame, callers: DataFrame | None = None) -> DataFrame:
     """TP/FP/FN label per distinct call and truth variant.
 
     ``calls``: sample_id, caller, chrom, pos, ref, alt, gt.
     ``truth``: sample_id, chrom, pos, ref, alt, gt.  Truth rows are repeated
-    for each caller of their sample.  Genotypes 0/0 or missing are ignored;
+    for each caller of their sample: those of ``callers`` (sample_id, caller),
+    or else those that have calls.  Genotypes 0/0 or missing are ignored;
     repeated identical records count once.
     """
     def prep(df):
@@ -42,7 +43,7 @@ def concordance(calls: DataFrame, truth: DataFrame) -> DataFrame:
                 .withColumn("gt", unphased_genotype(F.col("gt"))))
 
     c = prep(calls).select("sample_id", "caller", *VARIANT, "gt").distinct()
-    callers = calls.select("sample_id", "caller").distinct()
+    callers = (calls if callers is None else callers).select("sample_id", "caller").distinct()
     t = (prep(truth).select("sample_id", *VARIANT, "gt").distinct()
          .join(callers, "sample_id"))
     key = ["sample_id", "caller", *VARIANT, "gt"]

@@ -84,14 +84,16 @@ CSQ_FIELD_MAPPING = [
 ]
 
 # Fields that steer the logic but are not output.
-CONTROL_FIELDS = ["SYMBOL", "PICK", "BAM_EDIT", "HGNC_ID"]
+CONTROL_FIELDS = ["SYMBOL", "PICK", "BAM_EDIT", "HGNC_ID", "CLINVAR_CLNSIG", "CLINVAR_CLNSIGCONF"]
 
 DROPPED_AFTER_LABEL = ["clinvar_clnsig", "clinvar_clnsigconf"]
 
 
 def csq_output_columns(mapping=None) -> list[str]:
-    mapping = mapping or CSQ_FIELD_MAPPING
-    return [out for _, out in mapping if out not in DROPPED_AFTER_LABEL]
+    """Columns of the carried fields; the default list has a label in place of two of them."""
+    if mapping:
+        return [out for _, out in mapping]
+    return [out for _, out in CSQ_FIELD_MAPPING if out not in DROPPED_AFTER_LABEL]
 
 
 def _pos_col(name: str) -> str:

@@ -36,17 +36,18 @@ def export_tsv(table: DataFrame, path: str, row_filter=None, columns: list[str]
     """Write a tab-separated export with a header line; return the exported rows.
 
     Values are written untrimmed, null as an empty field, and fields holding
-    a tab, quote or newline are quoted (quotes doubled).  By default every
-    task writes its own part file, each starting with the header line.
-    ``single_file`` gathers the output into one file through one task; ask
-    for it only for filtered subsets of bounded size.
+    a tab, quote or newline are quoted (quotes doubled).  Every task writes
+    its own part file; joined in the order of their names they are one TSV,
+    whose header line is the first part.  ``single_file`` gathers the output
+    into one file through one task; ask for it only for filtered subsets of
+    bounded size.
     """
     rows = tsv_rows(table, row_filter, columns)
-    out = rows.coalesce(1) if single_file else rows
-    (out.write.mode(mode)
-     .option("sep", "\t").option("header", True).option("quote", '"').option("escape", '"')
-     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-     .option("nullValue", "").csv(path))
+    style = {"sep": "\t", "quote": '"', "escape": '"', "nullValue": "", "ignoreLeadingWhiteSpace": "false",
+             "ignoreTrailingWhiteSpace": "false"}
+    header = rows.sparkSession.createDataFrame([("\t".join(rows.columns),)], "value string").coalesce(1)
+    lines = header.union(rows.select(F.to_csv(F.struct(*[F.col(f"`{c}`") for c in rows.columns]), style)))
+    (lines.coalesce(1) if single_file else lines).write.mode(mode).text(path)
     return rows
 
 
@@ -55,8 +56,10 @@ def vcf_lines_out(variants: DataFrame, contigs: DataFrame) -> DataFrame:
 
     ``variants`` has chrom, pos, ref, alt, qual (text as written, or null)
     and filter (text, or null); ``contigs`` has contig, length, ordinal.
+    Rows without chrom, pos or ref are no VCF records and are left out.
     Record numbering is a distributed rank, not a single-task sort.
     """
+    variants = variants.where("chrom IS NOT NULL AND pos IS NOT NULL AND ref IS NOT NULL")
     c = broadcast_if_small(contigs.select(F.col("contig").alias("_c"), F.col("ordinal").alias("_o"),
                                           F.col("length").alias("_len")))
     header_contigs = c.select((F.col("_o") + 2).cast("long").alias("line_no"),

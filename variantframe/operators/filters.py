@@ -70,6 +70,11 @@ def is_high_impact(consequence: Column, ignore_case: bool = False) -> Column:
     return c.contains("stop_gained") | c.contains("frameshift")
 
 
+def is_protein_altering(consequence: Column) -> Column:
+    terms = F.array(*[F.lit(t) for t in PROTEIN_ALTERING])
+    return F.coalesce(F.arrays_overlap(F.split(consequence, "&"), terms), F.lit(False))
+
+
 def _on_chrom(df: DataFrame, chrom: str | None) -> DataFrame:
     return df.where(F.col("chrom") == chrom) if chrom else df
 
@@ -245,10 +250,9 @@ def damaging_predictions(picked: DataFrame) -> DataFrame:
 def prioritized_variants(picked: DataFrame, max_af: float = 0.01) -> DataFrame:
     """Rare, ClinVar-pathogenic and protein-altering rows."""
     _check_af(max_af)
-    terms = F.array(*[F.lit(t) for t in PROTEIN_ALTERING])
-    altering = F.coalesce(F.arrays_overlap(F.split(F.col("consequence"), "&"), terms), F.lit(False))
     keep = is_rare(F.col("gnomadg_af"), max_af) & \
-        F.coalesce(mentions_pathogenic(F.col("clinsig")), F.lit(False)) & altering
+        F.coalesce(mentions_pathogenic(F.col("clinsig")), F.lit(False)) & \
+        is_protein_altering(F.col("consequence"))
     return picked.where(keep).select("chrom", "pos", "ref", "alt", "gene", "consequence",
                                      "clinsig", "gnomadg_af")
 

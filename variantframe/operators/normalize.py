@@ -118,19 +118,22 @@ def _shift_stage(rows: DataFrame, tiles: DataFrame, ext: DataFrame, flank: int,
     fl_len = F.least(F.lit(flank), p - 1)
     f = fetch_any(rows, tiles, ext, F.col("chrom"), p - fl_len, fl_len, width, "_flank")
     f = f.withColumn("_flank", F.coalesce(F.col("_flank"), F.lit("")))
-    t = F.concat(F.col("_flank"), s)
-    m, ls = F.length("_flank"), F.length(s)
+    f = f.withColumn("_t", F.concat("_flank", s)).withColumn("_bases", F.split("_t", ""))
+    t, m, ls = F.col("_t"), F.length("_flank"), F.length(s)
     # eq[j] for j = m-1 .. 0: T[j] == T[j + |S|]  (0-based), scanned right to left
     eqs = F.transform(F.sequence(F.lit(0), F.greatest(m - 1, F.lit(0))),
-                      lambda j: (m > 0) & (F.substring(t, (m - j).cast("int"), 1)
-                                           == F.substring(t, (m - j + ls).cast("int"), 1)))
+                      lambda j: (m > 0) & (F.get("_bases", (m - j - 1).cast("int"))
+                                           == F.get("_bases", (m - j - 1 + ls).cast("int"))))
     first_break = F.array_position(eqs, F.lit(False))
     k = F.when(m == 0, F.lit(0)).when(first_break == 0, m).otherwise(first_break - 1)
     at_edge = (m > 0) & (first_break == 0) & (m == F.lit(flank))
     new_s = F.substring(t, (m - k + 1).cast("int"), ls.cast("int"))
     anchor = F.substring(t, (m - k).cast("int"), 1)
-    return f.select(*rows.columns, k.alias("_k"), new_s.alias("_ns"), anchor.alias("_anchor"),
-                    at_edge.alias("_edge"), (m - k).alias("_left"))
+    # At the contig's first base no base is left to anchor on; the one after the event serves.
+    after = F.when(m == 0, F.col("_next")).otherwise(F.substring(t, (ls + 1).cast("int"), 1))
+    first = p - k == 1
+    return f.select(*rows.columns, k.alias("_k"), new_s.alias("_ns"), F.when(first, after).otherwise(anchor)
+                    .alias("_anchor"), at_edge.alias("_edge"), first.alias("_first"))
 
 
 def left_align(split: DataFrame, tiles: DataFrame, width: int = DEFAULT_TILE,
@@ -171,7 +174,8 @@ def left_align(split: DataFrame, tiles: DataFrame, width: int = DEFAULT_TILE,
     indel = (w.where(pure)
              .select(*key, "chrom", "ref_mismatch",
                      F.when(F.length("_r") == 0, F.lit(True)).otherwise(F.lit(False)).alias("_ins"),
-                     F.concat("_r", "_a").alias("_s"), "pos"))
+                     F.concat("_r", "_a").alias("_s"),
+                     F.substring(F.upper("ref"), (F.length("_r") + 1).cast("int"), 1).alias("_next"), "pos"))
     # The event sits just before genome position _p (1-based).
     indel = indel.withColumn("_p", F.col("pos"))
     done = []
@@ -189,11 +193,11 @@ def left_align(split: DataFrame, tiles: DataFrame, width: int = DEFAULT_TILE,
     for d in done[1:]:
         shifted = shifted.unionByName(d)
     np_ = F.col("_p") - F.col("_k")
+    longer = F.when(F.col("_first"), F.concat("_ns", "_anchor")).otherwise(F.concat("_anchor", "_ns"))
     shifted = shifted.select(
-        *key, "chrom", (np_ - 1).alias("pos"),
-        F.when(F.col("_ins"), F.col("_anchor")).otherwise(F.concat("_anchor", "_ns")).alias("ref"),
-        F.when(F.col("_ins"), F.concat("_anchor", "_ns")).otherwise(F.col("_anchor")).alias("alt"),
-        "ref_mismatch")
+        *key, "chrom", F.greatest(np_ - 1, F.lit(1)).alias("pos"),
+        F.when(F.col("_ins"), F.col("_anchor")).otherwise(longer).alias("ref"),
+        F.when(F.col("_ins"), longer).otherwise(F.col("_anchor")).alias("alt"), "ref_mismatch")
     return unchanged.unionByName(trimmed).unionByName(shifted)
 
 

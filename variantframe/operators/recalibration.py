@@ -141,14 +141,16 @@ def recalibration_table(reads: DataFrame, tiles: DataFrame, width: int = DEFAULT
     ext = overlapping_tiles(tiles, min(SHORT_SPAN, width), width)
     r = fetch_any(r, tiles, ext, F.col("rname"), F.col("pos"), F.col("_rl"), width, out="_ref")
     r = r.where(F.col("_ref").isNotNull()).withColumn("_off", reference_offsets(F.col("cigar")))
+    r = r.withColumns({"_refs": F.split("_ref", ""), "_reads": F.split(F.upper("seq"), ""),
+                       "_quals": F.split("qual", "")})
     n = F.length("seq")
 
     def base(i):
         o = F.get(F.col("_off"), i)
-        refb = F.substring("_ref", o + 1, 1)
-        readb = F.upper(F.substring("seq", i + 1, 1))
+        refb = F.get("_refs", o)
+        readb = F.get("_reads", i)
         return F.struct(
-            (F.ascii(F.substring("qual", i + 1, 1)) - 33).alias("q"),
+            (F.ascii(F.get("_quals", i)) - 33).alias("q"),
             machine_cycle(i, n, F.col("flag")).cast("int").alias("c"),
             (readb != refb).alias("mm"),
             (o.isNotNull() & (readb != "N") & ~refb.isin("N", MASK)).alias("ok"))
@@ -205,10 +207,11 @@ def apply_recalibration(reads: DataFrame, table: DataFrame, keep_original: bool
     if table.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
         maps = F.broadcast(maps)
     r = reads.join(maps, F.coalesce(F.col("read_group"), F.lit("")) == F.col("_rg"), "left")
+    r = r.withColumn("_quals", F.split("qual", ""))
     n = F.length("qual")
 
     def new_q(i):
-        q = F.ascii(F.substring("qual", i + 1, 1)) - 33
+        q = F.ascii(F.get("_quals", i)) - 33
         key = F.concat_ws(":", q.cast("string"), machine_cycle(i, n, F.col("flag")).cast("string"))
         v = F.coalesce(F.col("_by_cycle")[key], F.col("_by_quality")[q], q)
         return F.chr(v + 33)
@@ -217,5 +220,5 @@ def apply_recalibration(reads: DataFrame, table: DataFrame, keep_original: bool
     out = r.withColumn("original_qual", F.col("qual")).withColumn(
         "qual", F.when((F.col("qual") != "*") & (n > 0) & F.col("_rg").isNotNull(), recal)
         .otherwise(F.col("qual")))
-    out = out.drop("_rg", "_by_cycle", "_by_quality")
+    out = out.drop("_rg", "_by_cycle", "_by_quality", "_quals")
     return out if keep_original else out.drop("original_qual")

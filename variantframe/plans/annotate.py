@@ -21,17 +21,18 @@ full allele key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from variantframe.functions.acmg import acmg_rank
 from variantframe.functions.clinvar import clinvar_label
 from variantframe.functions.contigs import strip_chr
 from variantframe.functions.hashing import pair_id, variant_id
-from variantframe.functions.text import file_stem
+from variantframe.functions.text import blank_to_null, file_stem
 from variantframe.operators import csq as C
 from variantframe.operators.genes import resolve_gene
 from variantframe.sources.intervar import acmg_lookup
+from variantframe.sources.lines import header_lines
 from variantframe.sources.lookups import inheritance_lookup, phenotypes_per_gene
 from variantframe.sources.vcf import genotype_columns, vcf_catalog, vcf_records
 
@@ -40,16 +41,26 @@ GENOTYPE_COLUMNS = ["gt", "dp", "gq", "ad"]
 JOINED_COLUMNS = ["omim_inheritance", "omim_phenotype", "acmg_classification",
                   "acmg_evidences", "clinvar_clinsig_final"]
 SOURCE_COLUMNS = ["file_name", "line_no"]
+LABEL = "clinvar_clinsig_final"
+
+
+def joined_columns(mapping=None) -> list[str]:
+    """Columns from lookups; the ClinVar label belongs to the default list of CSQ fields."""
+    return [c for c in JOINED_COLUMNS if not (mapping and c == LABEL)]
 
 
 def picked_columns(mapping=None) -> list[str]:
     """Column order of the picked table."""
-    return CORE_COLUMNS + GENOTYPE_COLUMNS + C.csq_output_columns(mapping) + JOINED_COLUMNS
+    return CORE_COLUMNS + GENOTYPE_COLUMNS + C.csq_output_columns(mapping) + joined_columns(mapping)
+
+
+def _label(entry) -> Column:
+    return clinvar_label(*(blank_to_null(C.field(entry, f)) for f in ("CLINVAR_CLNSIG", "CLINVAR_CLNSIGCONF"))).alias(LABEL)
 
 
 def base_records(vcf_lines: DataFrame, mapping=None) -> DataFrame:
     """Records of annotatable files on declared standard contigs (see csq)."""
-    return C.usable_records(vcf_records(vcf_lines), vcf_catalog(vcf_lines), mapping)
+    return C.usable_records(vcf_records(vcf_lines), vcf_catalog(header_lines(vcf_lines)), mapping)
 
 
 def _from_entry(df: DataFrame, entry, mapping, ad_as_depth: bool = False) -> DataFrame:
@@ -61,7 +72,7 @@ def _from_entry(df: DataFrame, entry, mapping, ad_as_depth: bool = False) -> Dat
         *SOURCE_COLUMNS, "chrom", "pos", "ref", "alt", "qual",
         key.alias("_hgnc_key"), sym.alias("_symbol"),
         g["gt"].alias("gt"), g["dp"].alias("dp"), g["gq"].alias("gq"), ad.alias("ad"),
-        *C.project_entry(entry, mapping))
+        *C.project_entry(entry, mapping), _label(entry))
 
 
 def _add_omim(df: DataFrame, gene_modes: DataFrame, omim_rows: DataFrame) -> DataFrame:
@@ -112,9 +123,7 @@ def anchorless(pos, ref, alt):
 
 
 def _finish(df: DataFrame) -> DataFrame:
-    return (df.withColumn("variant_id", variant_id(F.col("chrom"), F.col("pos"), F.col("ref"), F.col("alt")))
-            .withColumn("clinvar_clinsig_final",
-                        clinvar_label(F.col("clinvar_clnsig"), F.col("clinvar_clnsigconf"))))
+    return df.withColumn("variant_id", variant_id(F.col("chrom"), F.col("pos"), F.col("ref"), F.col("alt")))
 
 
 def picked_with_source(vcf_lines, gene_ids, gene_modes, omim_rows, acmg_lines=None,
@@ -173,12 +182,12 @@ def annotate_pairs(vcf_lines, gene_ids, gene_modes, omim_rows, acmg_lines=None,
     g = genotype_columns(F.col("fmt"))
     p = e.select(*SOURCE_COLUMNS, "chrom", "pos", "ref", "alt", "qual", "gene",
                  g["gt"].alias("gt"), g["dp"].alias("dp"), g["gq"].alias("gq"), g["ad"].alias("ad"),
-                 *C.project_entry(F.col("entry"), mapping))
+                 *C.project_entry(F.col("entry"), mapping), _label(F.col("entry")))
     p = _add_omim(p, gene_modes, omim_rows)
     p = _add_acmg(p, acmg_lines, match_indels)
     p = _finish(p).withColumn("pair_id", pair_id(F.col("chrom"), F.col("pos"), F.col("ref"),
                                                  F.col("alt"), F.col("gene")))
-    cols = CORE_COLUMNS + ["pair_id"] + GENOTYPE_COLUMNS + C.csq_output_columns(mapping) + JOINED_COLUMNS
+    cols = CORE_COLUMNS + ["pair_id"] + GENOTYPE_COLUMNS + C.csq_output_columns(mapping) + joined_columns(mapping)
     return p.select(*(SOURCE_COLUMNS if keep_source else []), *cols)
 
 

@@ -25,18 +25,25 @@ from variantframe.sources.manifest import sample_manifest
 from variantframe.sources.vcf import vcf_records
 
 
-def _prepared_calls(call_lines, sheet, tiles, regions):
+def call_files(call_lines: DataFrame, sheet: DataFrame) -> DataFrame:
+    """The sheet's rows for each VCF file: a sample's truth file by its name, other files by their sample.
+
+    ``caller`` is null for truth files.
+    """
+    names = call_lines.select("file_name").distinct()
+    sheet = sheet.select("sample_id", "benchmark_vcf", "benchmark_bed", "target_bed").distinct()
+    truth = names.join(sheet, F.col("file_name") == F.col("benchmark_vcf")).withColumn("caller", F.lit(None).cast("string"))
+    calls = (names.join(sheet.select("benchmark_vcf"), F.col("file_name") == F.col("benchmark_vcf"), "left_anti")
+             .withColumn("sample_id", file_stem(F.col("file_name"))).join(sheet, "sample_id")
+             .withColumn("caller", F.regexp_extract("file_name", r"^[^.]*\.(.*)\.vcf$", 1)))
+    return truth.unionByName(calls)
+
+
+def _prepared_calls(call_lines, files, tiles, regions):
     recs = vcf_records(call_lines)
     recs = recs.where(F.array_contains("filters", "PASS"))
     split = split_multiallelic(recs)
     aligned = left_align(split, tiles, carry=("gt",))
-    # Which sample, caller and region files apply to each file.
-    files = (aligned.select("file_name").distinct()
-             .withColumn("sample_id", file_stem(F.col("file_name")))
-             .join(sheet.select("sample_id", "benchmark_vcf", "benchmark_bed", "target_bed").distinct(),
-                   "sample_id"))
-    files = files.withColumn("is_truth", F.col("file_name") == F.col("benchmark_vcf"))
-    files = files.withColumn("caller", F.regexp_extract("file_name", r"^[^.]*\.(.*)\.vcf$", 1))
     a = aligned.join(broadcast_if_small(files), "file_name")
     a = points_in(a, "chrom", F.col("pos") - 1, regions, by=("benchmark_bed", "file_name_bed"))
     with_t = points_in(a.where(F.col("target_bed").isNotNull()), "chrom", F.col("pos") - 1, regions,
@@ -49,11 +56,11 @@ def concordance_labels(sheet_lines, call_lines, region_lines, genome_lines) -> D
     sheet = sample_manifest(sheet_lines)
     tiles = materialize(genome_tiles(genome_lines))
     regions = bed_intervals(region_lines).withColumnRenamed("file_name", "file_name_bed")
-    a = _prepared_calls(call_lines, sheet, tiles, regions)
+    files = materialize(call_files(call_lines, sheet))
+    a = _prepared_calls(call_lines, files, tiles, regions)
     cols = ["sample_id", "chrom", "pos", "ref", "alt", "gt"]
-    calls = a.where(~F.col("is_truth")).select(*cols, "caller")
-    truth = a.where(F.col("is_truth")).select(*cols)
-    return K.concordance(calls, truth)
+    return K.concordance(a.where("caller IS NOT NULL").select(*cols, "caller"),
+                         a.where("caller IS NULL").select(*cols), files.where("caller IS NOT NULL"))
 
 
 def benchmark_callsets(sheet_lines, call_lines, region_lines, genome_lines

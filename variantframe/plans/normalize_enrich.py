@@ -7,9 +7,10 @@ For every VCF file of the call table at once:
 3. classify each allele (SNV, insertion, deletion, substitution, indel;
    SNP or INDEL);
 4. add missense scores (ensemble score, pathogenicity score and class) and,
-   when supplied, CADD, ClinVar, known-variant ids and frequencies, and the
-   preferred overlapping transcript -- every lookup matched on canonical
-   contig names so tables with and without ``chr`` prefixes join;
+   when supplied, CADD, ClinVar, known-variant ids and frequencies, the
+   preferred overlapping transcript and the splice scores for its gene --
+   every lookup matched on canonical contig names so tables with and without
+   ``chr`` prefixes join;
 5. recompute the highest sub-population frequency and its populations.
 
 Tables that are not supplied give typed null columns, so the output schema
@@ -56,7 +57,8 @@ def _null(name: str, kind: str = "string"):
 def _with_transcript(v: DataFrame, transcripts: DataFrame | None) -> DataFrame:
     if transcripts is None:
         return v.select("*", *[_null(n, k) for n, k in TRANSCRIPT_FIELDS])
-    ov = T.overlap_transcripts(v.select(*KEY, "chrom", "pos", "ref"), transcripts)
+    ov = T.overlap_transcripts(v.select(*KEY, canonical_contig(F.col("chrom")).alias("chrom"), "pos", "ref"),
+                               transcripts.withColumn("chrom", canonical_contig(F.col("chrom"))))
     order = F.struct(
         F.when(F.col("mane_select"), 0).otherwise(1), F.when(F.col("canonical"), 0).otherwise(1),
         F.coalesce(T.appris_rank(F.col("appris")), F.lit(1 << 20)),
@@ -71,12 +73,12 @@ def _with_transcript(v: DataFrame, transcripts: DataFrame | None) -> DataFrame:
 def normalize_and_enrich(call_lines: DataFrame, genome_lines: DataFrame, revel: DataFrame,
                          missense: DataFrame, targets: DataFrame | None = None,
                          clinvar: DataFrame | None = None, cadd: DataFrame | None = None,
-                         known: DataFrame | None = None, transcripts: DataFrame | None = None
-                         ) -> NormalizedCalls:
+                         known: DataFrame | None = None, transcripts: DataFrame | None = None,
+                         spliceai: DataFrame | None = None) -> NormalizedCalls:
     """Normalized, enriched calls and their on-target subset.
 
     ``revel``/``missense`` come from ``sources.scores``; ``clinvar``,
-    ``cadd`` and ``known`` from ``sources.allele_tables``; ``transcripts``
+    ``cadd``, ``known`` and ``spliceai`` from ``sources.allele_tables``; ``transcripts``
     from ``sources.gtf``; ``targets`` from ``sources.bed``.
     """
     tiles = materialize(genome_tiles(genome_lines))
@@ -111,6 +113,11 @@ def normalize_and_enrich(call_lines: DataFrame, genome_lines: DataFrame, revel:
          .withColumn("max_af_pops", F.when(top.isNotNull(), F.array_join(
              F.transform(F.filter(pops, lambda x: x["v"] == top), lambda x: x["name"]), "&"))))
     v = _with_transcript(v, transcripts)
+    if spliceai is not None:
+        v = X.join_spliceai(v, spliceai)
+    else:
+        v = v.select("*", *[_null(c, "double" if "_ds_" in c else "int") for c in X.SPLICEAI_COLUMNS],
+                     _null("spliceai_pred_symbol"))
     lead = [*KEY, "chrom", "pos", "ref", "alt"]
     v = v.select(*lead, *[c for c in v.columns if c not in lead])
 

@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from variantframe.checkpoints import materialize, output_folder
+from variantframe.functions.contigs import canonical_contig
+from variantframe.operators import cohort as H
 from variantframe.operators import concordance as K
 from variantframe.operators import enrich as X
 from variantframe.operators import export as W
@@ -30,7 +32,8 @@ from variantframe.plans import benchmark as B
 from variantframe.plans.entries import entry_genes
 from variantframe.plans.normalize_enrich import normalize_and_enrich as _normalize
 from variantframe.plans.prepare_reads import prepare_reads as _prepare
-from variantframe.sources import bed, genome, intervar, lookups, manifest, sam, scores, vcf
+from variantframe.sources import (allele_tables, bed, genome, gtf, intervar, lookups, manifest, sam, scores,
+                                  vcf)
 from variantframe.sources.lines import read_table
 
 
@@ -440,22 +443,101 @@ def prepare_reads(spark, folder):
 # -- normalization and enrichment ------------------------------------------
 
 
+def _database(spark, folder, *names):
+    return _t(spark, folder, "database_lines").where(F.col("file_name").isin(*names))
+
+
+def _normalized(spark, folder, targets):
+    return _normalize(
+        _t(spark, folder, "call_lines"), _t(spark, folder, "genome_lines"),
+        scores.revel_scores(_t(spark, folder, "revel_rows")), scores.missense_scores(_t(spark, folder, "missense_rows")),
+        _bed_file(spark, folder, targets), clinvar=allele_tables.clinvar_table(_database(spark, folder, "clinvar.vcf")),
+        cadd=allele_tables.cadd_table(_t(spark, folder, "cadd_lines")),
+        known=allele_tables.known_variants_table(_database(spark, folder, "known_variants.vcf")),
+        transcripts=gtf.gtf_transcripts(_t(spark, folder, "transcript_gtf")),
+        spliceai=allele_tables.spliceai_table(_database(spark, folder, "spliceai_snv.vcf", "spliceai_indel.vcf")))
+
+
 def normalize_and_enrich(spark, folder, targets="kit_a_targets.bed"):
-    """Every call file normalized and scored; see ``plans.normalize_enrich``."""
-    out = _normalize(_t(spark, folder, "call_lines"), _t(spark, folder, "genome_lines"),
-                     scores.revel_scores(_t(spark, folder, "revel_rows")),
-                     scores.missense_scores(_t(spark, folder, "missense_rows")),
-                     _bed_file(spark, folder, targets))
-    return out.variants
+    """Every call file normalized and enriched; see ``plans.normalize_enrich``."""
+    return _normalized(spark, folder, targets).variants
 
 
 def normalized_on_target(spark, folder, targets="kit_a_targets.bed"):
     """The on-target subset of :func:`normalize_and_enrich`."""
-    out = _normalize(_t(spark, folder, "call_lines"), _t(spark, folder, "genome_lines"),
-                     scores.revel_scores(_t(spark, folder, "revel_rows")),
-                     scores.missense_scores(_t(spark, folder, "missense_rows")),
-                     _bed_file(spark, folder, targets))
-    return out.on_target
+    return _normalized(spark, folder, targets).on_target
+
+
+def _split_calls(spark, folder):
+    return N.split_multiallelic(vcf.vcf_records(_t(spark, folder, "vcf_lines"))).select(
+        "file_name", "line_no", "allele", "chrom", "pos", "ref", "alt")
+
+
+def join_clinvar(spark, folder):
+    """ClinVar assertions for every call, by exact allele."""
+    return X.join_clinvar(_split_calls(spark, folder),
+                          allele_tables.clinvar_table(_database(spark, folder, "clinvar.vcf")))
+
+
+def join_cadd(spark, folder):
+    """Deleteriousness scores for every call, SNVs and indels."""
+    return X.join_cadd(_split_calls(spark, folder), allele_tables.cadd_table(_t(spark, folder, "cadd_lines")))
+
+
+def join_spliceai(spark, folder):
+    """Splice scores for every transcript entry, by allele and gene."""
+    entries = T.transcript_entries(_t(spark, folder, "vcf_lines")).select(
+        "file_name", "line_no", "entry_idx", "chrom", "pos", "ref", "alt", "feature", "symbol")
+    return X.join_spliceai(entries, allele_tables.spliceai_table(
+        _database(spark, folder, "spliceai_snv.vcf", "spliceai_indel.vcf")))
+
+
+def join_known_variants(spark, folder):
+    """Known-variant ids and population frequencies for every call."""
+    return X.join_known_variants(_split_calls(spark, folder), allele_tables.known_variants_table(
+        _database(spark, folder, "known_variants.vcf")))
+
+
+def overlap_transcripts(spark, folder):
+    """Every call with each transcript it overlaps; contigs in canonical form on both sides."""
+    models = gtf.gtf_transcripts(_t(spark, folder, "transcript_gtf"))
+    canonical = canonical_contig(F.col("chrom"))
+    return T.overlap_transcripts(_split_calls(spark, folder).withColumn("chrom", canonical),
+                                 models.withColumn("chrom", canonical))
+
+
+# -- across samples ----------------------------------------------------------
+
+
+def sample_quality(spark, folder):
+    """Quality summary of every sample file."""
+    return H.sample_quality(vcf.vcf_records(_t(spark, folder, "vcf_lines")))
+
+
+def cohort_carriers(spark, folder):
+    """How many samples carry each normalized variant."""
+    records = vcf.vcf_records(_t(spark, folder, "vcf_lines"))
+    aligned = N.left_align(N.split_multiallelic(records), _tiles(spark, folder), carry=("gt",))
+    return H.cohort_carriers(aligned, records.select("file_name").distinct().count())
+
+
+def inheritance_candidates(spark, folder, max_af=0.01):
+    """Genes whose rare protein-altering variants fit the gene's inheritance mode, per sample."""
+    return H.inheritance_candidates(A.annotate_pairs(*_annotation_inputs(spark, folder), keep_source=True), max_af)
+
+
+def pairs_summary(spark, folder):
+    """Records read and variant-gene pairs extracted, per chromosome and overall."""
+    return S.pairs_summary(A.base_records(_t(spark, folder, "vcf_lines")), pairs(spark, folder))
+
+
+#: CSQ fields and their columns, as an example of a caller's own choice.
+CUSTOM_FIELDS = [("Consequence", "variant_consequence"), ("HGVSc", "hgvs_coding"), ("SIFT", "SIFT"), ("BIOTYPE", "biotype")]
+
+
+def annotate_custom_fields(spark, folder, mapping=tuple(CUSTOM_FIELDS)):
+    """The picked table with the caller's own CSQ fields under the caller's names."""
+    return A.annotate_picked(*_annotation_inputs(spark, folder), mapping=list(mapping))
 
 
 # -- JSON responses --------------------------------------------------------

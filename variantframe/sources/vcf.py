@@ -91,17 +91,17 @@ def vcf_catalog(lines: DataFrame) -> DataFrame:
     ``contigs`` are the declared contig ids in line order; ``csq_fields`` the
     CSQ sub-field names (null without a CSQ header line);
     ``standard_contigs`` the declared standard chromosomes; ``annotatable``
-    whether the file has both.  Only ``#`` lines are read, and the partial
-    aggregation collapses them to one row per file before the shuffle.
+    whether the file has both.  A file without header lines has its row too.
+    The partial aggregation collapses lines to one row per file before the
+    shuffle.
     """
-    h = header_lines(lines)
     line = F.col("line")
     contig = F.when(line.startswith("##contig=<"), F.regexp_extract(line, _CONTIG_ID, 1))
     is_csq = line.startswith("##INFO=<ID=CSQ,")
     csq_text = F.when(is_csq & line.contains("Format:"),
                       F.regexp_extract(line, _CSQ_FORMAT, 1))
     sample = F.when(line.startswith("#CHROM"), F.get(F.split(line, "\t", -1), 9))
-    agg = (h.select("file_name", "line_no", contig.alias("contig"),
+    agg = (lines.select("file_name", "line_no", contig.alias("contig"),
                     csq_text.alias("csq"), sample.alias("sample"),
                     line.startswith("#CHROM").alias("is_chrom"))
            .groupBy("file_name")

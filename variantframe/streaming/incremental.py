@@ -1,73 +1,69 @@
 """Incremental annotation of VCF files that arrive over time.
 
-New line-table files (each holding whole VCF files) land in an input
-folder.  A Structured Streaming query reads them with ``foreachBatch`` and,
-for each micro-batch:
-
-1. drops VCF files already recorded in the ledger (a file delivered again
-   under the same name is not added twice);
-2. annotates the remaining files with the lookups materialised when the
-   run started;
-3. writes the rows with dynamic partition overwrite into
-   ``table/chrom=<c>/batch_id=<n>`` and records the files in
-   ``ledger/batch_id=<n>``.
-
-Writes are keyed by the batch id, so when a stopped run is restarted from
-its checkpoint and replays the batch that was in flight, the replay
-overwrites exactly what the interrupted attempt wrote: no loss, no double
-rows.  Offsets of committed batches are never replayed.
+Line-table files land in an input folder, in any cut: a VCF file may be
+spread over many of them and over many batches, its header after its records,
+and it may be delivered again.  A line is known by its file name and number,
+and three tables hold what has happened:
+
+* ``lines/batch_id=<n>``: the lines that batch n brought and no earlier one;
+* ``table/chrom=<c>/batch_id=<n>``: the annotated records that became
+  complete with batch n.
+
+Each batch looks at the files it touches: their header lines so far, and those
+of their records that are not in the table yet.  A record that cannot be
+annotated before its header arrives is thus taken up when it does.  All
+writes replace the partitions of their own batch, and all reads look at
+earlier batches only, so a batch that is replayed after a stop writes exactly
+what the interrupted attempt wrote.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from variantframe.checkpoints import materialize
 from variantframe.plans.annotate import picked_with_source
 
-LINE_SCHEMA = StructType([
-    StructField("line_id", LongType()),
-    StructField("file_name", StringType()),
-    StructField("line_no", LongType()),
-    StructField("line", StringType()),
-])
+LINE_SCHEMA = "line_id bigint, file_name string, line_no bigint, line string"
+LINE = ["file_name", "line_no"]
 
-LEDGER_SCHEMA = StructType([StructField("source_file", StringType()), StructField("batch_id", LongType())])
 
+def _before(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+    """What earlier batches wrote; the folder is made if it is not there yet."""
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+    return spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
 
-def _ledger(spark: SparkSession, path: str) -> DataFrame:
-    try:
-        return spark.read.schema(LEDGER_SCHEMA).parquet(path)
-    except Exception:
-        return spark.createDataFrame([], LEDGER_SCHEMA)
 
+def _replace(rows: DataFrame, path: str, *partitions: str) -> None:
+    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+     .partitionBy(*partitions).parquet(path))
 
-def annotate_batch(batch: DataFrame, batch_id: int, table_path: str, ledger_path: str,
+
+def annotate_batch(batch: DataFrame, batch_id: int, table_path: str, lines_path: str,
                    gene_ids: DataFrame, gene_modes: DataFrame, omim_rows: DataFrame,
                    acmg_lines: DataFrame | None) -> None:
-    """Annotate one micro-batch of lines and commit it idempotently."""
+    """Annotate what one batch of lines completes, and record it under the batch's id."""
     spark = batch.sparkSession
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    done = _ledger(spark, ledger_path).where(F.col("batch_id") < batch_id)
-    new_lines = batch.join(done.select(F.col("source_file").alias("file_name")), "file_name", "left_anti")
-    new_lines = materialize(new_lines)
-    picked = picked_with_source(new_lines, gene_ids, gene_modes, omim_rows, acmg_lines)
-    out = (picked.withColumnRenamed("file_name", "source_file").drop("line_no")
-           .withColumn("batch_id", F.lit(batch_id).cast("long")))
+    known = _before(spark, lines_path, LINE_SCHEMA + ", batch_id bigint", batch_id)
+    new = materialize(batch.select("line_id", *LINE, "line").join(known, LINE, "left_anti").dropDuplicates(LINE))
+    _replace(new.withColumn("batch_id", F.lit(batch_id).cast("long")), lines_path, "batch_id")
+
+    touched = new.select("file_name").distinct()
+    lines = known.drop("batch_id").join(touched, "file_name", "left_semi").unionByName(new)
+    written = (_before(spark, table_path, "source_file string, line_no bigint, batch_id bigint", batch_id)
+               .select(F.col("source_file").alias("file_name"), "line_no"))
+    # Header lines are never in the table, so they stay.
+    open_lines = materialize(lines.join(written, LINE, "left_anti"))
+    picked = picked_with_source(open_lines, gene_ids, gene_modes, omim_rows, acmg_lines)
     # Range partitioning on (chrom, pos) keeps each task's rows within few
     # chromosome folders while splitting a chromosome that holds most rows.
-    (out.repartitionByRange("chrom", "pos").sortWithinPartitions("chrom", "pos")
-     .write.mode("overwrite").option("compression", "zstd")
-     .partitionBy("chrom", "batch_id").parquet(table_path))
-    files = new_lines.select(F.col("file_name").alias("source_file")).distinct() \
-        .withColumn("batch_id", F.lit(batch_id).cast("long"))
-    files.write.mode("overwrite").partitionBy("batch_id").parquet(ledger_path)
+    _replace(picked.withColumnRenamed("file_name", "source_file").withColumn("batch_id", F.lit(batch_id).cast("long"))
+             .repartitionByRange("chrom", "pos").sortWithinPartitions("chrom", "pos"), table_path, "chrom", "batch_id")
 
 
 def start_incremental_annotation(spark: SparkSession, input_path: str, table_path: str,
-                                 ledger_path: str, checkpoint_location: str,
+                                 lines_path: str, checkpoint_location: str,
                                  gene_ids: DataFrame, gene_modes: DataFrame, omim_rows: DataFrame,
                                  acmg_lines: DataFrame | None = None, files_per_batch: int = 1,
                                  available_now: bool = True):
@@ -81,12 +77,12 @@ def start_incremental_annotation(spark: SparkSession, input_path: str, table_pat
     stream = (spark.readStream.schema(LINE_SCHEMA)
               .option("maxFilesPerTrigger", files_per_batch).parquet(input_path))
     writer = (stream.writeStream
-              .foreachBatch(lambda df, bid: annotate_batch(df, bid, table_path, ledger_path, *lookups))
+              .foreachBatch(lambda df, bid: annotate_batch(df, bid, table_path, lines_path, *lookups))
               .option("checkpointLocation", checkpoint_location))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
 def read_incremental_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The accumulated picked table with its ``source_file`` column."""
+    """The accumulated picked table with its ``source_file`` and ``line_no`` columns."""
     return spark.read.parquet(table_path)
