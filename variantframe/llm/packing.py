@@ -26,7 +26,7 @@ from variantframe.checkpoints import materialize
 
 CAPACITY, END = 2048, 0
 #: Words whose ids a Python worker remembers; the memory starts anew when full.
-MEMORY = 500_000
+MEMORY = 1_200_000
 
 
 class Encoder(dict):
@@ -45,6 +45,7 @@ class Encoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.marks = {mark: self.encode(mark) for mark in ".,;:!?"}
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -52,7 +53,11 @@ class Encoder(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MEMORY:
             self.clear()
-        self[word] = ids = self.encode(" " + word)
+        if word[-1:] in self.marks and word[-2:-1].isalnum():  # a mark after a letter or digit starts a token
+            ids = self[word[:-1]] + self.marks[word[-1]]
+        else:
+            ids = self.encode(" " + word)
+        self[word] = ids
         return ids
 
     def __call__(self, text: str) -> bytes:
