@@ -15,7 +15,7 @@ import pytest
 
 import corpus_pipeline
 from variantframe.checkpoints import output_folder
-from variantframe.llm import archives, decontamination, licenses, packing, personal_data, quality, url_lists
+from variantframe.llm import archives, decontamination, licenses, packing, personal_data, quality, queries, url_lists
 
 DOCS = "doc_id bigint, text string"
 PLAIN = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
@@ -58,6 +58,16 @@ def test_nothing_disguised(text):
     assert personal_data.disguised_spans(text, personal_data.plain_spans(text)) == []
 
 
+def test_personal_data_is_counted_by_kind(spark, tmp_path):
+    # All identifiers are made up for the test.
+    text = "jo@mail.example, 10.0.0.1, al at mail dot example"
+    spark.createDataFrame([(1, text), (2, None), (3, "")], DOCS).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = {r.doc_id: r for r in queries.find_personal_data(spark, str(tmp_path)).collect()}
+    plain, none = "email:0:15,ip:17:25", hashlib.sha256(b"").hexdigest()
+    assert rows[1][1:] == (1, 1, 0, 0, hashlib.sha256(plain.encode()).hexdigest(), f"{plain},email:27:49", 1)
+    assert rows[2][1:] == rows[3][1:] == (0, 0, 0, 0, none, "", 0)
+
+
 def test_quality_on_held_out_documents(spark):
     random.seed(4)
     words = ["".join(random.choices("abcdefgh", k=random.randint(2, 9))) for _ in range(500)]

@@ -24,11 +24,13 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     found = personal_data.find_personal_data(_table(spark, folder, "documents"))
     plain = F.filter("spans", lambda s: ~s["disguised"])
 
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(plain, lambda s: s["kind"] == kind)).cast("long")
+
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
-    counts = {f"n_{kind}": F.size(F.filter(plain, lambda s, k=kind: s["kind"] == k)).cast("long")
-              for kind in personal_data.KINDS}
+    counts = {f"n_{kind}": counted(kind) for kind in personal_data.KINDS}
     return found.withColumns(counts).select(
         "doc_id", *counts, F.sha2(listed(plain), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
         (F.size("spans") - F.size(plain)).cast("long").alias("n_disguised"))
