@@ -9,12 +9,13 @@ because a licence is often named by a one-line notice within other text.
 
 from __future__ import annotations
 
+from functools import reduce
 from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Spellings that count as the same, each pattern with the form it is given.
+#: Spellings that count as the same, each with the form it is given.
 SPELLINGS = {"licence": "license", "sub license": "sublicense", "non commercial": "noncommercial",
              "non infringement": "noninfringement", "organisation": "organization", "copyright owner": "copyright holder",
              "merchantibility": "merchantability", "https": "http", "per cent": "percent"}
@@ -22,15 +23,22 @@ SPELLINGS = {"licence": "license", "sub license": "sublicense", "non commercial"
 #: A line that names a copyright's year or holder; one that merely starts with the word stays.
 COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}\n]*(?:copyright\s*(?:\(c\)|©|<|[0-9]{4})|\(c\)|©)[^\n]*$"
                   r"|^\s*all rights reserved\.?\s*$")
+#: One of these stands in every such line.
+COPYRIGHT_MARKS = ["copyright", "(c)", "©", "all rights reserved"]
 
 
 def canonical(text: Column) -> Column:
     """A text in lower case, without copyright lines, punctuation and differences of spelling."""
-    kept = F.regexp_replace(F.lower(text), COPYRIGHT_LINE, " ")
-    plain = F.trim(F.regexp_replace(kept, r"[^\p{L}\p{N}]+", " "))
+    low = F.lower(text)
+    marked = reduce(Column.__or__, (low.contains(mark) for mark in COPYRIGHT_MARKS))
+    kept = F.when(marked, F.regexp_replace(low, COPYRIGHT_LINE, " ")).otherwise(low)
+    # Words keep a space of their own on each side, so that two neighbours can both be replaced.
+    plain = F.concat(F.lit(" "), F.regexp_replace(kept, r"[^\p{L}\p{N}]+", "  "), F.lit(" "))
     for spelling, form in SPELLINGS.items():
-        plain = F.regexp_replace(plain, rf"\b{spelling}(?=s?\b)", form)
-    return plain
+        for end in ("", "s"):
+            words = spelling.replace(" ", "  ") + end, form.replace(" ", "  ") + end
+            plain = F.replace(plain, *(F.lit(f" {w} ") for w in words))
+    return F.trim(F.replace(plain, F.lit("  "), F.lit(" ")))
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
