@@ -62,7 +62,9 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
                .groupBy(F.sha2("plain", 256).alias("digest")).agg(F.min("license_id").alias("license_id")))
     whole = docs.select("doc_id", F.sha2(canonical(F.coalesce("text", F.lit(""))), 256).alias("digest"))
     lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
-    notices = (lines.select("doc_id", F.sha2(canonical(F.col("line")), 256).alias("digest")).join(digests, "digest")
+    # Never null, or the join would first test the digest for null and so compute it twice.
+    digest = F.coalesce(F.sha2(canonical(F.col("line")), 256), F.lit(""))
+    notices = (lines.select("doc_id", digest.alias("digest")).join(digests, "digest")
                .groupBy(F.col("doc_id").alias("_id")).agg(F.array_sort(F.collect_set("license_id")).alias("notices")))
     return (whole.join(digests, "digest", "left").join(notices, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
             .select("doc_id", "digest", "license_id",
