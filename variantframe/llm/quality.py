@@ -124,7 +124,10 @@ def held_out(doc_id):
 def learn(stats: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS) -> Forest:
     """Trees grown on at most ``train_rows`` labelled documents outside the held-out fifth."""
     known = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").where(~held_out(F.col("doc_id")))
-    sample = (stats.join(known.select("doc_id", "quality"), "doc_id")
+    labelled = stats.join(known.select("doc_id", "quality"), "doc_id")
+    # The lowest hashes lie below this bound; without it every task would send train_rows rows to be merged.
+    share = min(1.0, (2 * train_rows + 100) / max(1, labelled.count()))
+    sample = (labelled.where(F.xxhash64("doc_id") <= int(share * (2 ** 64 - 2 ** 12)) - 2 ** 63)
               .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(train_rows).select("stats", "quality").collect())
     return grow(np.array([r.stats for r in sample]).reshape(len(sample), len(NAMES)),
                 np.array([float(r.quality > 0) for r in sample]))
