@@ -11,15 +11,18 @@ from pyspark.sql import functions as F
 # it; anything larger falls back to a shuffle join, where adaptive execution
 # still splits skewed partitions.
 MAX_BROADCAST_ROWS = 1_000_000
+# Upper bound on its size, counted as JSON text.
+MAX_BROADCAST_BYTES = 128 << 20
 
 
 def broadcast_if_small(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Return ``small`` with a broadcast hint only if it has <= ``max_rows`` rows.
+    """Return ``small`` with a broadcast hint only if it is within ``max_rows`` rows and ``MAX_BROADCAST_BYTES``.
 
     The table is persisted first so that the size check and the join share
     one evaluation; identical plans share the cached data across queries.
     A lost executor only means the small table is recomputed.
     """
     small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    n = small.limit(max_rows + 1).count()
-    return F.broadcast(small) if n <= max_rows else small
+    size = F.sum(F.octet_length(F.to_json(F.struct("*"))))
+    rows, text = small.limit(max_rows + 1).agg(F.count("*"), F.coalesce(size, F.lit(0))).first()
+    return F.broadcast(small) if rows <= max_rows and text <= MAX_BROADCAST_BYTES else small

@@ -63,13 +63,18 @@ def base_records(vcf_lines: DataFrame, mapping=None) -> DataFrame:
     return C.usable_records(vcf_records(vcf_lines), vcf_catalog(header_lines(vcf_lines)), mapping)
 
 
-def _from_entry(df: DataFrame, entry, mapping, ad_as_depth: bool = False) -> DataFrame:
-    """Project the chosen entry and the genotype, keeping the gene keys."""
+def _gene_names(entry) -> Column:
+    key, symbol = C.entry_gene_keys(entry)
+    return F.struct(key.alias("key"), symbol.alias("symbol"))
+
+
+def _from_entry(df: DataFrame, entry, mapping, ad_as_depth: bool = False, keep: tuple = ()) -> DataFrame:
+    """Project the chosen entry and the genotype, keeping the gene keys and the columns ``keep``."""
     key, sym = C.entry_gene_keys(entry)
     g = genotype_columns(F.col("fmt"))
     ad = g["alt_depth"] if ad_as_depth else g["ad"]
     return df.select(
-        *SOURCE_COLUMNS, "chrom", "pos", "ref", "alt", "qual",
+        *SOURCE_COLUMNS, *keep, "chrom", "pos", "ref", "alt", "qual",
         key.alias("_hgnc_key"), sym.alias("_symbol"),
         g["gt"].alias("gt"), g["dp"].alias("dp"), g["gq"].alias("gq"), ad.alias("ad"),
         *C.project_entry(entry, mapping), _label(entry))
@@ -151,14 +156,15 @@ def annotate_picked(vcf_lines, gene_ids, gene_modes, omim_rows, acmg_lines=None,
                               mapping, match_indels).drop(*SOURCE_COLUMNS)
 
 
-def _entry_genes(u: DataFrame, gene_ids: DataFrame) -> DataFrame:
-    """(file_name, line_no, entry index, entry, gene) for non-failed entries with a gene."""
-    e = u.select(*SOURCE_COLUMNS, *[c for c in u.columns if c.startswith("csq_i_")],
-                 F.posexplode("csq").alias("entry_idx", "entry"))
-    e = e.where(C.not_failed(F.col("entry")))
-    key, sym = C.entry_gene_keys(F.col("entry"))
-    e = resolve_gene(e, key, sym, gene_ids)
-    return e.where(F.col("gene").isNotNull())
+def summary_records(vcf_lines, gene_ids, acmg_lines=None, match_indels=False) -> DataFrame:
+    """Every record on a declared standard contig: whether the picked table has it, its gene and ACMG class.
+
+    The input of ``stats.run_summary``; the lines are parsed once.
+    """
+    u = base_records(vcf_lines).withColumn("_entry", F.when(F.col("usable"), C.first_picked(F.col("csq"))))
+    p = _from_entry(u, F.col("_entry"), None, keep=(F.col("_entry").isNotNull().alias("extracted"),))
+    p = resolve_gene(p, F.col("_hgnc_key"), F.col("_symbol"), gene_ids)
+    return _add_acmg(p, acmg_lines, match_indels).select("chrom", "extracted", "gene", "acmg_classification")
 
 
 def annotate_pairs(vcf_lines, gene_ids, gene_modes, omim_rows, acmg_lines=None,
@@ -166,23 +172,24 @@ def annotate_pairs(vcf_lines, gene_ids, gene_modes, omim_rows, acmg_lines=None,
     """One row per usable record and distinct resolved gene (PICK ignored).
 
     Failed entries and entries without a gene are skipped; each gene takes
-    the fields of its first entry in CSQ order.  The window that keeps the
-    first entry is keyed by (file, line, gene), which is near-unique, so hot
-    genes or files do not concentrate in one task.
+    the fields of its first entry in CSQ order.  Entries that repeat a
+    record's gene names are dropped inside the row, and only finished columns
+    are shuffled.  The shuffle is by source line, which is near-unique, so
+    hot genes or files do not concentrate in one task; ``_row`` keeps repeated
+    lines apart.
     """
     u = base_records(vcf_lines, mapping).where("usable")
-    rec_cols = ["chrom", "pos", "ref", "alt", "qual", "fmt"]
-    e = u.select(*SOURCE_COLUMNS, *rec_cols, *[c for c in u.columns if c.startswith("csq_i_")],
-                 F.posexplode("csq").alias("entry_idx", "entry"))
-    e = e.where(C.not_failed(F.col("entry")))
-    key, sym = C.entry_gene_keys(F.col("entry"))
-    e = resolve_gene(e, key, sym, gene_ids).where(F.col("gene").isNotNull())
-    w = Window.partitionBy("file_name", "line_no", "gene").orderBy("entry_idx")
-    e = e.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-    g = genotype_columns(F.col("fmt"))
-    p = e.select(*SOURCE_COLUMNS, "chrom", "pos", "ref", "alt", "qual", "gene",
-                 g["gt"].alias("gt"), g["dp"].alias("dp"), g["gq"].alias("gq"), g["ad"].alias("ad"),
-                 *C.project_entry(F.col("entry"), mapping), _label(F.col("entry")))
+    u = u.withColumn("_kept", F.filter("csq", C.not_failed)).withColumn("_row", F.monotonically_increasing_id())
+    u = u.withColumn("_names", F.transform("_kept", _gene_names))
+    first = F.filter(F.arrays_zip("_names", "_kept"),
+                     lambda e, i: F.array_position(F.col("_names"), e["_names"]) == i + 1)
+    e = u.withColumn("_firsts", first).select(
+        *[c for c in u.columns if c not in ("csq", "info", "_kept", "_names")],
+        F.posexplode("_firsts").alias("_at", "_first"))
+    e = _from_entry(e, F.col("_first")["_kept"], mapping, keep=("_row", "_at"))
+    e = resolve_gene(e, F.col("_hgnc_key"), F.col("_symbol"), gene_ids).where(F.col("gene").isNotNull())
+    w = Window.partitionBy(*SOURCE_COLUMNS, "_row", "gene").orderBy("_at")
+    p = e.repartition(*SOURCE_COLUMNS).withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
     p = _add_omim(p, gene_modes, omim_rows)
     p = _add_acmg(p, acmg_lines, match_indels)
     p = _finish(p).withColumn("pair_id", pair_id(F.col("chrom"), F.col("pos"), F.col("ref"),
@@ -211,35 +218,37 @@ def annotate_all_genes(vcf_lines, gene_ids, gene_modes, omim_rows, acmg_lines=No
     ``genes``; the best class (Pathogenic first, first gene on a tie) gives
     ``ACMG_classification`` and ``ACMG_evidences``.
 
-    Plan: the gene set is aggregated from exploded (record, gene) keys --
-    a partial aggregate collapses them per record before the shuffle -- and
-    joined back to the records on (file_name, line_no).
+    Plan: each record's distinct gene names are exploded and resolved, then
+    the record is put together again by an aggregate.  A record's rows lie in
+    one task, so they are merged before the shuffle, which carries each record
+    once; ``_row`` keeps repeated lines apart.
     """
     u = base_records(vcf_lines, mapping).where("usable")
     u = u.withColumn("_entry", C.last_picked(F.col("csq"))).where(F.col("_entry").isNotNull())
+    names = F.array_distinct(F.transform(F.filter("csq", C.not_failed), _gene_names))
+    rows = _from_entry(u, F.col("_entry"), mapping, ad_as_depth=True,
+                       keep=(F.monotonically_increasing_id().alias("_row"), names.alias("_names")))
+    rows = rows.drop("_hgnc_key", "_symbol")
+    carried = [c for c in rows.columns if c not in (*SOURCE_COLUMNS, "_row", "_names")]
 
-    eg = _entry_genes(u, gene_ids).select(*SOURCE_COLUMNS, "gene")
     inh = inheritance_lookup(gene_modes).select(
         F.col("gene").alias("_ig"), F.col("inheritance").alias("_inh"))
     phe = phenotypes_per_gene(omim_rows).select(
         F.col("gene").alias("_pg"), F.col("phenotypes").alias("_phe"))
-    eg = (eg.join(inh, F.col("gene") == F.col("_ig"), "left")
-          .join(phe, F.col("gene") == F.col("_pg"), "left"))
-    per_rec = (eg.groupBy(*SOURCE_COLUMNS)
-               .agg(F.array_sort(F.collect_set(F.struct("gene", "_inh", "_phe"))).alias("_g")))
+    named = rows.withColumn("_name", F.explode("_names")).drop("_names")
+    named = (resolve_gene(named, F.col("_name.key"), F.col("_name.symbol"), gene_ids)
+             .join(inh, F.col("gene") == F.col("_ig"), "left")
+             .join(phe, F.col("gene") == F.col("_pg"), "left"))
+    found = F.when(F.col("gene").isNotNull(), F.struct("gene", "_inh", "_phe"))
+    rows = (named.groupBy(*SOURCE_COLUMNS, "_row")
+            .agg(F.array_sort(F.collect_set(found)).alias("_g"), *[F.first(c).alias(c) for c in carried]))
 
     def joined(field):
         vals = F.filter(F.transform("_g", lambda x: x[field]), lambda v: v.isNotNull() & (v != ""))
         return F.when(F.size(vals) > 0, F.array_join(vals, " | "))
 
-    per_rec = per_rec.select(*SOURCE_COLUMNS,
-                             F.transform("_g", lambda x: x["gene"]).alias("genes"),
-                             joined("_inh").alias("omim_inheritance"),
-                             joined("_phe").alias("omim_phenotype"))
-
-    rows = _from_entry(u, F.col("_entry"), mapping, ad_as_depth=True).drop("_hgnc_key", "_symbol")
-    rows = (rows.join(per_rec, SOURCE_COLUMNS, "left")
-            .withColumn("genes", F.coalesce(F.col("genes"), F.array().cast("array<string>"))))
+    rows = rows.withColumns({"genes": F.transform("_g", lambda x: x["gene"]),
+                             "omim_inheritance": joined("_inh"), "omim_phenotype": joined("_phe")})
 
     if acmg_lines is not None:
         site = (acmg_lookup(acmg_lines)

@@ -7,6 +7,9 @@ Each function takes a SparkSession and the folder holding the input tables
 ``read_lines``, ``sheet_lines``) and returns a lazy DataFrame with default
 parameters.  They are thin: all logic lives in the ``sources``,
 ``operators`` and ``plans`` modules, which take DataFrames and parameters.
+
+Jobs with a parameter ``out`` also write files below that new folder: the
+result itself as Parquet by contig, or what belongs to it, as each says.
 """
 
 from __future__ import annotations
@@ -35,12 +38,21 @@ from variantframe.plans.prepare_reads import prepare_reads as _prepare
 from variantframe.sources import (allele_tables, bed, genome, gtf, intervar, lookups, manifest, sam, scores,
                                   vcf)
 from variantframe.sources.lines import read_table
+from variantframe.sources.parquet import parquet_scan_dir, write_annotated
 
 
 def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
+def _stored(table: DataFrame, out: str | None) -> DataFrame:
+    """``table``, read back from ZSTD Parquet by contig and position if ``out`` names a folder."""
+    if out is None:
+        return table
+    write_annotated(table, out)
+    return parquet_scan_dir(table.sparkSession, out, table.schema).select(*table.columns)
+
+
 def _annotation_inputs(spark, folder):
     return (_t(spark, folder, "vcf_lines"), _t(spark, folder, "gene_ids"),
             _t(spark, folder, "gene_modes"), _t(spark, folder, "omim_rows"),
@@ -64,8 +76,12 @@ def all_genes(spark: SparkSession, folder: str) -> DataFrame:
 
 # -- sources ---------------------------------------------------------------
 
-def vcf_records(spark, folder):
-    return vcf.vcf_records(_t(spark, folder, "vcf_lines"))
+def vcf_records(spark, folder, out=None):
+    """Typed records; ``out`` gets the lines that are too short to be records."""
+    lines = _t(spark, folder, "vcf_lines")
+    if out is not None:
+        vcf.vcf_bad_lines(lines).write.parquet(out)
+    return vcf.vcf_records(lines)
 
 
 def vcf_catalog(spark, folder):
@@ -100,9 +116,8 @@ def clinvar_label(spark, folder):
 
 
 def run_summary(spark, folder):
-    v, g, m, o, a = _annotation_inputs(spark, folder)
-    base = A.base_records(v)
-    return S.run_summary(base, A.picked_with_source(v, g, m, o, a))
+    """Records read, rows extracted and ACMG matches, per chromosome and overall."""
+    return S.run_summary(A.summary_records(*(_t(spark, folder, n) for n in ("vcf_lines", "gene_ids", "acmg_lines"))))
 
 
 def null_profile(spark, folder):
@@ -196,12 +211,14 @@ def top_genes(spark, folder, top_n=20, drop_null_gene=False):
     return S.top_genes(pairs(spark, folder), top_n, drop_null_gene)
 
 
-def annotate_pairs(spark, folder):
-    return pairs(spark, folder)
+def annotate_pairs(spark, folder, out=None):
+    """The variant-gene pairs table, stored in ``out``."""
+    return _stored(pairs(spark, folder), out)
 
 
-def annotate_all_genes(spark, folder):
-    return all_genes(spark, folder)
+def annotate_all_genes(spark, folder, out=None):
+    """The all-genes annotated table, stored in ``out``."""
+    return _stored(all_genes(spark, folder), out)
 
 
 # -- other sources ---------------------------------------------------------
@@ -220,20 +237,26 @@ def genome_tiles(spark, folder, width=genome.DEFAULT_TILE):
     return genome.genome_tiles(_t(spark, folder, "genome_lines"), width)
 
 
-def sam_records(spark, folder):
-    return sam.sam_records(_t(spark, folder, "read_lines"))
+def sam_records(spark, folder, out=None):
+    """Typed reads; ``out`` gets the header lines."""
+    lines = _t(spark, folder, "read_lines")
+    if out is not None:
+        sam.sam_header(lines).write.parquet(out)
+    return sam.sam_records(lines)
 
 
 def sample_manifest(spark, folder):
     return manifest.sample_manifest(_t(spark, folder, "sheet_lines"))
 
 
-def revel_scores(spark, folder):
-    return scores.revel_scores(_t(spark, folder, "revel_rows"))
+def revel_scores(spark, folder, out=None):
+    """Highest ensemble score per allele, stored in ``out``."""
+    return _stored(scores.revel_scores(_t(spark, folder, "revel_rows")), out)
 
 
-def missense_scores(spark, folder):
-    return scores.missense_scores(_t(spark, folder, "missense_rows"))
+def missense_scores(spark, folder, out=None):
+    """Highest missense pathogenicity per allele, stored in ``out``."""
+    return _stored(scores.missense_scores(_t(spark, folder, "missense_rows")), out)
 
 
 # -- regions and normalisation ---------------------------------------------
@@ -248,11 +271,15 @@ def intersect_regions(spark, folder, bed_file="kit_a_targets.bed"):
                                _bed_file(spark, folder, bed_file))
 
 
-def restrict_to_regions(spark, folder, confident="truth_confident.bed", targets=None):
+def restrict_to_regions(spark, folder, confident="truth_confident.bed", targets=None, out=None):
+    """Calls inside the regions; ``out`` gets the others."""
     calls = vcf.vcf_records(_t(spark, folder, "call_lines"))
     tg = _bed_file(spark, folder, targets) if targets else None
-    kept, _ = I.restrict_to_regions(calls, _bed_file(spark, folder, confident), tg)
-    return kept.select("file_name", "line_no", "chrom", "pos", "ref", F.get("alts", 0).alias("alt"))
+    columns = ["file_name", "line_no", "chrom", "pos", "ref", F.get("alts", 0).alias("alt")]
+    kept, excluded = I.restrict_to_regions(calls, _bed_file(spark, folder, confident), tg)
+    if out is not None:
+        excluded.select(*columns).write.parquet(out)
+    return kept.select(*columns)
 
 
 def filter_status(spark, folder, allowed=("PASS", "LowQual")):
@@ -304,8 +331,12 @@ def accuracy_report(spark, folder):
     return B.benchmark_callsets(*_bench_inputs(spark, folder))[1]
 
 
-def benchmark_callsets(spark, folder):
-    return B.benchmark_callsets(*_bench_inputs(spark, folder))[0]
+def benchmark_callsets(spark, folder, out=None):
+    """Recall, precision and F1 of each caller; ``out`` gets the wide report."""
+    metrics, report = B.benchmark_callsets(*_bench_inputs(spark, folder))
+    if out is not None:
+        report.write.parquet(out)
+    return metrics
 
 
 # -- enrichment ------------------------------------------------------------
@@ -324,15 +355,20 @@ def vcf_col(name):
     return F.col(name).alias("name")
 
 
+def _picked_alleles(spark, folder):
+    """Allele and gene of every picked row, stored because score joins read them twice."""
+    return materialize(picked(spark, folder).select("chrom", "pos", "ref", "alt", "gene"))
+
+
 def join_revel(spark, folder):
     rv = scores.revel_scores(_t(spark, folder, "revel_rows"))
-    return X.join_revel(picked(spark, folder), rv).select(
+    return X.join_revel(_picked_alleles(spark, folder), rv).select(
         "chrom", "pos", "ref", "alt", "gene", "revel_score")
 
 
 def join_alphamissense(spark, folder):
     ms = scores.missense_scores(_t(spark, folder, "missense_rows"))
-    return X.join_alphamissense(picked(spark, folder), ms).select(
+    return X.join_alphamissense(_picked_alleles(spark, folder), ms).select(
         "chrom", "pos", "ref", "alt", "gene", "am_score", "am_label")
 
 
@@ -360,23 +396,34 @@ def mark_duplicates(spark, folder):
     return R.mark_duplicates(sam.sam_records(lines), lines)
 
 
-def sort_reads(spark, folder, order="coordinate"):
+def sort_reads(spark, folder, order="coordinate", out=None):
+    """Reads ranked within each file; ``out`` gets the header lines that state the order."""
     lines = _t(spark, folder, "read_lines")
+    if out is not None:
+        R.sorted_header(lines, order).write.parquet(out)
     return R.sort_reads(sam.sam_records(lines), genome.genome_contigs(_t(spark, folder, "genome_lines")),
                         order)
 
 
-def target_read_counts(spark, folder, targets="kit_a_targets.bed"):
+def target_read_counts(spark, folder, targets="kit_a_targets.bed", out=None):
+    """Reads per sample and target; ``out`` gets the totals per sample."""
     lines = _t(spark, folder, "read_lines")
-    return R.target_read_counts(sam.sam_records(lines), lines, _bed_file(spark, folder, targets))
+    counts = R.target_read_counts(sam.sam_records(lines), lines, _bed_file(spark, folder, targets))
+    if out is not None:
+        R.target_read_summary(counts).write.parquet(out)
+    return counts
 
 
 def set_read_group(spark, folder, rg_id="rg1", sample="sample1", library="lib1", platform="ILLUMINA"):
     return R.set_read_group(_t(spark, folder, "read_lines"), rg_id, sample, library, platform)
 
 
-def export_fastq(spark, folder):
-    return R.export_fastq(sam.sam_records(_t(spark, folder, "read_lines")))
+def export_fastq(spark, folder, out=None):
+    """Mate records of complete pairs; ``out`` gets them as FASTQ text in ``mate1`` and ``mate2``."""
+    records = R.export_fastq(sam.sam_records(_t(spark, folder, "read_lines")))
+    if out is not None:
+        R.write_fastq(records, f"{out}/mate1", f"{out}/mate2")
+    return records
 
 
 # -- exports ---------------------------------------------------------------
