@@ -131,13 +131,18 @@ def _finish(df: DataFrame) -> DataFrame:
     return df.withColumn("variant_id", variant_id(F.col("chrom"), F.col("pos"), F.col("ref"), F.col("alt")))
 
 
-def picked_with_source(vcf_lines, gene_ids, gene_modes, omim_rows, acmg_lines=None,
-                       mapping=None, match_indels=False) -> DataFrame:
-    """The picked table with ``file_name`` and ``line_no`` of each source line."""
+def picked_entries(vcf_lines, gene_ids, mapping=None) -> DataFrame:
+    """Source line, allele, genotype, gene and mapped fields of every usable record's first picked entry."""
     u = base_records(vcf_lines, mapping).where("usable")
     p = u.withColumn("_entry", C.first_picked(F.col("csq"))).where(F.col("_entry").isNotNull())
     p = _from_entry(p, F.col("_entry"), mapping)
-    p = resolve_gene(p, F.col("_hgnc_key"), F.col("_symbol"), gene_ids).drop("hgnc_hit")
+    return resolve_gene(p, F.col("_hgnc_key"), F.col("_symbol"), gene_ids).drop("hgnc_hit")
+
+
+def picked_with_source(vcf_lines, gene_ids, gene_modes, omim_rows, acmg_lines=None,
+                       mapping=None, match_indels=False) -> DataFrame:
+    """The picked table with ``file_name`` and ``line_no`` of each source line."""
+    p = picked_entries(vcf_lines, gene_ids, mapping)
     p = _add_omim(p, gene_modes, omim_rows)
     p = _add_acmg(p, acmg_lines, match_indels)
     p = _finish(p)

@@ -21,6 +21,7 @@ from variantframe.checkpoints import materialize, output_folder
 from variantframe.functions.contigs import canonical_contig
 from variantframe.operators import cohort as H
 from variantframe.operators import concordance as K
+from variantframe.operators import copy_number as V
 from variantframe.operators import enrich as X
 from variantframe.operators import export as W
 from variantframe.operators import filters as Q
@@ -35,6 +36,7 @@ from variantframe.plans import benchmark as B
 from variantframe.plans.entries import entry_genes
 from variantframe.plans.normalize_enrich import normalize_and_enrich as _normalize
 from variantframe.plans.prepare_reads import prepare_reads as _prepare
+from variantframe.plans.reanalysis import clinvar_changes
 from variantframe.sources import (allele_tables, bed, genome, gtf, intervar, lookups, manifest, sam, scores,
                                   vcf)
 from variantframe.sources.lines import read_table
@@ -573,6 +575,17 @@ def inheritance_candidates(spark, folder, max_af=0.01):
     return H.inheritance_candidates(A.annotate_pairs(*_annotation_inputs(spark, folder), keep_source=True), max_af)
 
 
+def clinvar_reanalysis(spark, folder):
+    """Variants whose ClinVar significance differs between their annotation and the given release."""
+    return clinvar_changes(_t(spark, folder, "vcf_lines"), _t(spark, folder, "gene_ids"),
+                           allele_tables.clinvar_table(_database(spark, folder, "clinvar.vcf")))
+
+
+def copy_number_calls(spark, folder, targets="kit_a_targets.bed"):
+    """Deletions and duplications per sample, from its reads per target."""
+    return V.copy_number_calls(target_read_counts(spark, folder, targets))
+
+
 def pairs_summary(spark, folder):
     """Records read and variant-gene pairs extracted, per chromosome and overall."""
     return S.pairs_summary(A.base_records(_t(spark, folder, "vcf_lines")), pairs(spark, folder))
