@@ -1,7 +1,8 @@
 """Copy-number calls from reads per capture target.
 
 Targets with few reads are pooled with their neighbours.  A sample's share of
-reads on such a stretch is compared with the mean share of all other samples.
+reads on such a stretch is compared with the median share over all samples, which
+the losses and gains of a few of them do not shift.
 Neighbouring stretches that deviate in the same direction are joined to one
 call, which stands if its reads differ from the expected number by more than
 counting noise.
@@ -43,8 +44,8 @@ def copy_number_calls(counts: DataFrame, lost: float = 0.7, gained: float = 1.3,
     counts = materialize(pooled_targets(counts, min_expected))
     totals = counts.groupBy("sample").agg(F.sum("reads").alias("total")).where("total > 0")
     shares = materialize(counts.join(totals, "sample").withColumn("share", F.col("reads") / F.col("total")))
-    everyone = shares.groupBy(*TARGET).agg(F.sum("share").alias("shares"), F.count("*").alias("samples"))
-    expected = F.col("total") * (F.col("shares") - F.col("share")) / (F.col("samples") - 1)
+    everyone = shares.groupBy(*TARGET).agg(F.median("share").alias("usual"), F.count("*").alias("samples"))
+    expected = F.col("total") * F.col("usual")
     ratio = F.col("reads") / F.col("expected")
     tested = (shares.join(everyone, TARGET).where("samples > 1").withColumn("expected", expected)
               .where(F.col("expected") >= min_expected / 2)
