@@ -181,6 +181,19 @@ def test_url_lists(spark):
     assert got == {i: blocked for i, _, _, _, blocked in seen} | {10: False}
 
 
+def test_listed_paths_may_end_in_slashes(spark):
+    patterns = ["a.example/dir/", "b.example/", "c.example/x/y//"]
+    entries = spark.createDataFrame([(p, "spam", date(2024, 1, 1), True) for p in patterns],
+                                    "pattern string, category string, day date, listed boolean")
+    seen = {"http://a.example/dir/page": True, "http://a.example/dir/": True, "http://a.example/dir?q": True,
+            "http://a.example/directory": False, "http://a.example/": False, "http://b.example/any/page": True,
+            "http://b.example": True, "http://www.b.example/": False, "http://c.example/x/y/z/": True,
+            "http://c.example/x/": False}
+    captures = spark.createDataFrame([(i, url, datetime(2024, 5, 1)) for i, url in enumerate(seen)],
+                                     "page_id bigint, url string, fetched_at timestamp")
+    assert {r.url: r.blocked for r in url_lists.listed_captures(captures, entries).collect()} == seen
+
+
 def test_archives_round_trip(spark):
     long, other = "<p>é</p>" * 200, "x" * 1000
     rows = [(1, "http://a/ b", long), (5, "http://a/c", long), (3, None, long), (2, "http://d", "short"), (4, "http://e", "short"),

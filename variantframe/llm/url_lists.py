@@ -3,7 +3,9 @@
 List entries say from which day on a pattern is listed or no longer listed.
 They become validity intervals, and each capture is judged by the intervals
 that were open on its day.  A pattern is a domain, which covers its
-subdomains, or a domain and path, which covers what starts with it.
+subdomains, or a domain and path, which covers what starts with it.  Slashes
+at the end of a path make no difference; a domain and a slash alone cover all
+pages of that host, but not its subdomains.
 """
 
 from __future__ import annotations
@@ -14,15 +16,22 @@ from pyspark.sql import functions as F
 from variantframe.checkpoints import materialize
 
 
+def without_last_slashes(address: Column) -> Column:
+    """A host and path without slashes at the end, except the one that stands for the whole host."""
+    short = F.rtrim(address, F.lit("/"))
+    return F.when(address.contains("/") & ~short.contains("/"), F.concat(short, F.lit("/"))).otherwise(short)
+
+
 def validity(entries: DataFrame) -> DataFrame:
     """pattern and intervals (category, valid_from, valid_to; end exclusive, null if still open).
 
     ``entries`` has pattern, category, day and listed (false ends a listing).
-    Of several entries for a pattern, category and day, a listing one counts.
+    Of several entries for a pattern, category and day, a listing one counts;
+    patterns that differ in case or last slashes only are one.
     There is one row per pattern; its intervals are at most one per category and day.
     """
     daily = (entries.where("pattern IS NOT NULL AND day IS NOT NULL AND listed IS NOT NULL")
-             .groupBy(F.lower("pattern").alias("pattern"), "category", F.col("day").cast("date").alias("day"))
+             .groupBy(without_last_slashes(F.lower("pattern")).alias("pattern"), "category", F.col("day").cast("date").alias("day"))
              .agg(F.max("listed").alias("listed")))
     until = F.lead("day").over(Window.partitionBy("pattern", "category").orderBy("day"))
     return (daily.withColumn("until", until).where("listed").groupBy("pattern").agg(F.array_sort(F.collect_list(
@@ -33,10 +42,10 @@ def patterns(url: Column) -> Column:
     """All patterns that would cover a URL: its host's domains, and its host with each start of its path."""
     bare = F.regexp_replace(F.lower(url), r"^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?|[?#].*$", "")
     host = F.regexp_replace(F.regexp_extract(bare, "^[^/]*", 0), r"\.?(?::\d*)?$", "")
-    labels, steps = F.split(host, r"\."), F.split(F.regexp_extract(bare, "^[^/]*/(.*)$", 1), "/")
+    labels, steps = F.split(host, r"\."), F.split(F.regexp_extract(F.rtrim(bare, F.lit("/")), "^[^/]*/(.*)$", 1), "/")
     domains = F.transform(F.sequence(F.lit(1), F.size(labels)),
                           lambda n: F.array_join(F.slice(labels, n, F.size(labels)), "."))
-    paths = F.transform(F.sequence(F.lit(1), F.size(steps)),
+    paths = F.transform(F.sequence(F.lit(0), F.size(steps)),
                         lambda n: F.concat(host, F.lit("/"), F.array_join(F.slice(steps, 1, n), "/")))
     return F.array_distinct(F.concat(domains, paths))
 
