@@ -130,6 +130,13 @@ def test_repeated_passages(spark, length):
     assert sum(w[1] for w in want.values()) > 1000
 
 
+def test_repeats_at_the_start_of_a_block_after_an_empty_text(spark):
+    passage = "ten bytes!"
+    rows = [(1, ""), (2, passage + "abc"), (3, "xyz" + passage), (4, None), (5, passage)]
+    got = repeated_text.remove_repeated(spark.createDataFrame(rows, DOCS).coalesce(1), 10, keep_text=True).collect()
+    assert {r.doc_id: bytes(r.kept) for r in got} == {1: b"", 2: b"ten bytes!abc", 3: b"xyz", 4: b"", 5: b""}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     for job in (exact_dedup.exact_duplicates, simhash.near_duplicates, repeated_text.remove_repeated):

@@ -127,7 +127,8 @@ class Block:
         """The next round's names after the rounds in ``told``; after all three, the positions that repeat."""
         parts, fits = [], np.ones(len(self.data) + 1, dtype=bool)
         for short in range(1, self.length):  # too near to the document's end
-            fits[np.maximum(self.ends - short, 0)] = False
+            at = self.ends - short
+            fits[at[at >= 0]] = False
         for at, positions, piece in self.pieces():
             start, *rest = piece.runs(fits[at:at + positions])
             parts.append((start + at, *rest))
