@@ -52,6 +52,17 @@ def test_disguises_are_found_in_the_source(text, kind, found):
     assert personal_data.disguised_spans(text, []) == [(start, personal_data.KINDS.index(kind), start + len(found))]
 
 
+@pytest.mark.parametrize("text, plain, found", [  # all identifiers are made up for the test
+    ("mail jоhn@example.com today", "hn@example.com", "jоhn@example.com"),  # with a Cyrillic letter
+    ("mail john@mail.example dot com today", "john@mail.example", "john@mail.example dot com"),
+    ("call +1 415 555 012 three.", "+1 415 555 012", "+1 415 555 012 three")])
+def test_partly_disguised_identifiers_are_found_whole(text, plain, found):
+    (start, kind, end), = spans = personal_data.plain_spans(text)
+    assert text[start:end] == plain
+    whole = text.index(found)
+    assert personal_data.disguised_spans(text, spans) == [(whole, kind, whole + len(found))]
+
+
 @pytest.mark.parametrize("text", ["meet me at noon", "one two buckle my shoe", "look at example.com", "polka dot dress",
                                   "", "a@b.example is plain", "one " * 50000, "1" * 200000, "(at " * 50000])
 def test_nothing_disguised(text):

@@ -74,13 +74,14 @@ DISGUISE = re.compile(
     rf"|(?P<plus>\bplus\s+(?={NUMBER}\b|[0-9]))"
     rf"|\b(?P<number>{NUMBER})(?:[\s-]+(?={NUMBER}\b)|\b)", re.IGNORECASE)
 BRACKETED = re.compile(r"[\[({<]\s?at\s?[\])}>]")
+SPELLED = re.compile(rf"\b{NUMBER}\b")
 
 
 def may_be_disguised(text: str) -> bool:
     """A quick look at whether there is anything to undo."""
     low = text.lower()
     return ("dot" in low or bool(BRACKETED.search(low)) or not text.isascii() and bool(FOREIGN.search(text))
-            or not set(NUMBERS).isdisjoint(low.replace("-", " ").split()))
+            or bool(SPELLED.search(low)))
 
 
 def undisguised(text: str) -> tuple[str, list[tuple[int, int, int, bool]]]:
@@ -96,7 +97,10 @@ def undisguised(text: str) -> tuple[str, list[tuple[int, int, int, bool]]]:
 
 
 def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
-    """Identifiers that only show once disguises are undone, as spans of the source; none overlaps a plain one."""
+    """Identifiers that only show once disguises are undone, as spans of the source.
+
+    One that lies within a plain one of its kind is left out; one that goes beyond it is not.
+    """
     if not may_be_disguised(text):
         return []
     clear, pieces = undisguised(text)
@@ -108,7 +112,8 @@ def disguised_spans(text: str, plain: list[Span]) -> list[Span]:
         last = a + end - at if copied else b
         while text[last - 1].isspace():
             last -= 1
-        if clear[start:end] != text[first:last] and not any(k == kind and s < last and first < e for s, k, e in plain):
+        if clear[start:end] != text[first:last] and not any(
+                k == kind and s <= first and last <= e for s, k, e in plain):
             found.append((first, kind, last))
     return found
 
