@@ -42,6 +42,8 @@ def test_plain_personal_data():
     ("write to jo.doe at mail dot example dot com now", "email", "jo.doe at mail dot example dot com"),
     ("ask jo [at] example [dot] org.", "email", "jo [at] example [dot] org"),
     ("mail jо@exаmple.com today", "email", "jо@exаmple.com"),  # with Cyrillic letters
+    ("mail jane@ԁomain.com today", "email", "jane@ԁomain.com"),  # with a Cyrillic letter
+    ("mail 𝐣𝐚𝐧𝐞@ԁοmαιn.com today", "email", "𝐣𝐚𝐧𝐞@ԁοmαιn.com"),  # mathematical, Cyrillic and Greek letters
     ("call plus one four one five five five five zero one two three.", "phone",
      "plus one four one five five five five zero one two three"),
     ("host one nine two dot one six eight dot one dot one", "ip", "one nine two dot one six eight dot one dot one"),

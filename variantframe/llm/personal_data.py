@@ -17,6 +17,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from variantframe.llm.look_alikes import LETTERS
+
 KINDS = ["email", "ip", "card", "phone"]
 Span = tuple[int, int, int]  # start, number of the kind, end
 
@@ -56,12 +58,11 @@ def plain_spans(text: str) -> list[Span]:
     return sorted(found)
 
 
-#: Letters of other scripts that look like Latin ones, each above the letter it stands for.
-LOOK_ALIKE = str.maketrans(
-    "АВЕЅІЈКМНОРСТХаеѕіјорсухΑΒΕΖΗΙΚΜΝΟΡΤΥΧορν",
-    "ABESIJKMHOPCTXaesijopcyxABEZHIKMNOPTYXopv")
-#: Full-width signs, and digits of any script, stand for what Unicode says they are equivalent to.
-LOOK_ALIKE |= {c: unicodedata.normalize("NFKC", chr(c)) for c in range(0xFF01, 0xFF5F)}
+#: Letters that look like Latin ones, each with the letter it stands for.
+LOOK_ALIKE = {ord(c): letter for letter, others in LETTERS.items() for c in others}
+#: Characters that Unicode calls equivalent to one of ASCII, and digits of any script, stand for that.
+LOOK_ALIKE |= {c: plain for c in range(0x80, 0x1FBFA)
+               if len(plain := unicodedata.normalize("NFKC", chr(c))) == 1 and plain.isascii()}
 LOOK_ALIKE |= {c: str(unicodedata.digit(chr(c))) for c in range(0x660, 0x1FBFA) if unicodedata.category(chr(c)) == "Nd"}
 FOREIGN = re.compile("[" + "".join(map(chr, sorted(LOOK_ALIKE))) + "]")
 
