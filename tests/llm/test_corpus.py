@@ -98,6 +98,18 @@ def test_quality_on_held_out_documents(spark):
     assert len({r.score for r in constant}) == 1
 
 
+def test_rows_without_id_are_dropped_one_by_one(spark):
+    good, bad = "A plain sentence about the weather, and one more about rain.", "$$$ ### 000 $$$ ### 111 @@@ !!! " * 3
+    rows = [(i, f"{good} {i}" if i % 2 else f"{bad} {i}") for i in range(200)]
+    rows += [(None, f"{good} 33"), (None, f"{bad} 44"), (1, f"{bad} 44")]
+    docs = spark.createDataFrame(rows, DOCS)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id bigint, quality int")
+    want = sorted((str(i), text) for i, text in rows if text.startswith(good))
+    assert sorted((str(r.doc_id), r.text) for r in quality.drop_rejected(docs, labels).collect()) == want
+    items = spark.createDataFrame([(1, "000")], "item_id bigint, text string")
+    assert sorted((str(r.doc_id), r.text) for r in decontamination.drop_contaminated(docs, items).collect()) == want
+
+
 def test_words_are_encoded_as_the_whole_text():
     encode = packing.encoder(packing.tokenizer_path())
     random.seed(5)

@@ -46,7 +46,16 @@ def test_exact_duplicates(spark, bits):
 def test_dropping_duplicates_keeps_columns(spark):
     left = exact_dedup.drop_duplicates(clashing(spark.createDataFrame(ODD, DOCS)))
     assert left.columns[:3] == ["doc_id", "text", "keep_id"]
-    assert sorted(r.doc_id for r in left.collect()) == [2, 4, 4, 5, 7, 8, 9]
+    assert sorted(r.doc_id for r in left.collect()) == [2, 4, 5, 7, 8, 9]
+
+
+@pytest.mark.parametrize("drop", [exact_dedup.drop_duplicates, simhash.drop_near_duplicates])
+def test_one_row_of_each_group_stays(spark, drop):
+    texts = [" ".join(f"{word}{n}" for n in range(30)) for word in ("a", "b", "c", "d")]
+    rows = [(None, texts[0]), (1, texts[0]), (None, texts[1]), (None, texts[2]), (None, texts[2]), (7, texts[3]),
+            (7, texts[3]), (7, texts[3])]
+    left = drop(clashing(spark.createDataFrame(rows, DOCS).repartition(3))).collect()
+    assert sorted((r.text, r.doc_id) for r in left) == [*zip(texts, (1, None, None, 7))]
 
 
 def plain_fingerprint(text):

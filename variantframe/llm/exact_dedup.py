@@ -15,7 +15,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from variantframe.checkpoints import materialize
+from variantframe.checkpoints import materialize, numbered, without_rows
 
 MIN_CHARS, MAX_CHARS = 1024, 8192
 
@@ -72,6 +72,7 @@ def exact_duplicates(docs: DataFrame, bits: int = 64) -> DataFrame:
 
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text a kept document repeats."""
-    dropped = exact_duplicates(docs).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped"]), "left_anti")
+    """One row of each group of equal texts: one with the largest doc_id, or any if none has a doc_id."""
+    rows = numbered(docs)
+    found = exact_duplicates(rows.select(F.struct("doc_id", "_row").alias("doc_id"), "text"))
+    return without_rows(rows, found.where(~F.col("kept")).select("doc_id._row"))

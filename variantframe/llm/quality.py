@@ -158,5 +158,12 @@ def quality_scores(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_R
 
 def drop_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text is predicted to be of low quality."""
-    rejected = quality_scores(docs, labels).where("predicted = 0").select(F.col("doc_id").alias("_rejected"))
-    return docs.join(rejected, docs["doc_id"].eqNullSafe(rejected["_rejected"]), "left_anti")
+    forest = learn(materialize(document_statistics(docs)), labels)
+
+    # Each row is judged where it stands, so that no key has to lead back to it.
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = np.array([statistics(t.as_py()) for t in batch["text"]]).reshape(len(batch), len(NAMES))
+            yield batch.filter(pa.array(forest.score(x) >= ACCEPT))
+
+    return docs.mapInArrow(good, docs.schema)

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from variantframe.checkpoints import materialize
+from variantframe.checkpoints import materialize, numbered, without_rows
 from variantframe.llm.components import connected_components
 
 SHINGLE, RADIUS, SEED = 3, 2, 42
@@ -181,6 +181,14 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIU
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int = RADIUS) -> DataFrame:
-    """``docs`` with one document of each group of near-duplicates."""
-    dropped = near_duplicates(docs, shingle, radius).where(~F.col("kept")).select(F.col("doc_id").alias("_dropped"))
-    return docs.join(dropped, docs["doc_id"].eqNullSafe(dropped["_dropped"]), "left_anti")
+    """One row of each group of near-duplicates: one with the smallest doc_id, or any if none has a doc_id.
+
+    Rows without doc_id are linked like all others.
+    """
+    rows = numbered(docs)
+    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle, radius)
+    members = materialize(groups.select(F.col("doc_id").alias("_row"), "component_id")
+                          .join(rows.select("_row", "doc_id"), "_row"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "_row"))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select("first._row")
+    return without_rows(rows, members.join(kept, "_row", "left_anti"))
