@@ -162,6 +162,19 @@ def test_license_texts_are_found_despite_their_form(spark):
     assert got == {1: ("MIT", []), 2: (None, ["MIT"])} | {i: (None, []) for i in range(3, 8)}
 
 
+def test_whole_licenses_and_their_notices_are_found(spark):
+    known = licenses.known_licenses(spark)
+    names = ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    texts = {r.license_id: r.text for r in known.collect() if len(r.text) > 2000}
+    notice = ("# Copyright 2020 Somebody\n#\n# This program is free software: you can redistribute it and/or modify\n"
+              "# it under the terms of the GNU General Public License as published by\n# the Free Software Foundation, "
+              "either version 3 of the License, or\n# (at your option) any later version.\n#\nimport os\n")
+    rows = [(i, re.sub(r"[ \t]+", "  ", texts[name])) for i, name in enumerate(names)] + [(99, notice)]
+    got = {r.doc_id: r for r in licenses.scan_licenses(spark.createDataFrame(rows, DOCS), known).collect()}
+    assert [got[i].license_id for i in range(len(names))] == names
+    assert (got[99].license_id, got[99].notices) == (None, ["GPL-3.0"])
+
+
 def test_decontamination(spark):
     random.seed(6)
     vocabulary = ["the", "of", "a1", "é", "x", "und", "y9"]

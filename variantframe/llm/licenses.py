@@ -3,8 +3,8 @@
 Texts that a lawyer would call the same differ in case, punctuation, line
 breaks, copyright lines and spelling.  All of that is normalised away on both
 sides, so that one hash join on the digest of the entire text finds the
-licence.  A document is looked up as a whole, and so is each of its lines,
-because a licence is often named by a one-line notice within other text.
+licence.  A document is looked up as a whole, and so is each of its lines and
+paragraphs, because a licence is often named by a notice within other text.
 """
 
 from __future__ import annotations
@@ -42,7 +42,7 @@ def canonical(text: Column) -> Column:
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """license_id and text of the licences and one-line notices that come with the package."""
+    """license_id and text of the licences and notices that come with the package."""
     texts = sorted((f.name.split(".notice")[0].removesuffix(".txt"), f.read_text())
                    for f in (files(__package__) / "license_texts").iterdir() if f.name.endswith(".txt"))
     return spark.createDataFrame(texts, "license_id string, text string")
@@ -53,7 +53,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
 
     Returns doc_id, digest (of the whole canonical text), license_id (the
     licence that the whole text is, or null; the first by name if several
-    have the same text) and notices (licences that one of its lines is,
+    have the same text) and notices (licences that a line or paragraph is,
     sorted, each once).  Texts without letters and digits, null ones too,
     match nothing.  Repeated rows are looked up each; rows that repeat a
     doc_id share their notices; other columns are ignored.
@@ -61,7 +61,9 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     digests = (known.select("license_id", canonical(F.col("text")).alias("plain")).where("plain <> ''")
                .groupBy(F.sha2("plain", 256).alias("digest")).agg(F.min("license_id").alias("license_id")))
     whole = docs.select("doc_id", F.sha2(canonical(F.coalesce("text", F.lit(""))), 256).alias("digest"))
-    lines = docs.select("doc_id", F.explode(F.split("text", "\n")).alias("line"))
+    # Paragraphs of one line are among the lines already.
+    paragraphs = F.filter(F.split("text", r"\n[^\p{L}\p{N}\n]*\n"), lambda p: F.trim(p, F.lit("\n")).contains("\n"))
+    lines = docs.select("doc_id", F.explode(F.concat(F.split("text", "\n"), paragraphs)).alias("line"))
     # Never null, or the join would first test the digest for null and so compute it twice.
     digest = F.coalesce(F.sha2(canonical(F.col("line")), 256), F.lit(""))
     notices = (lines.select("doc_id", digest.alias("digest")).join(digests, "digest")
