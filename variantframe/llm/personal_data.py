@@ -64,25 +64,30 @@ LOOK_ALIKE = {ord(c): letter for letter, others in LETTERS.items() for c in othe
 LOOK_ALIKE |= {c: plain for c in range(0x80, 0x1FBFA)
                if len(plain := unicodedata.normalize("NFKC", chr(c))) == 1 and plain.isascii()}
 LOOK_ALIKE |= {c: str(unicodedata.digit(chr(c))) for c in range(0x660, 0x1FBFA) if unicodedata.category(chr(c)) == "Nd"}
-FOREIGN = re.compile("[" + "".join(map(chr, sorted(LOOK_ALIKE))) + "]")
+#: Characters that take no room on the page; they may stand inside an identifier.
+INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
+FOREIGN = frozenset(map(chr, LOOK_ALIKE)) | set(INVISIBLE)
 
 NUMBERS = ["zero", "one", "two", "three", "four", "five", "six", "seven", "eight", "nine"]
 NUMBER = rf"(?:{'|'.join(NUMBERS)})"
 AT, DOT = (rf"\s{{0,3}}[\[({{<]\s?{word}\s?[\])}}>]\s{{0,3}}" for word in ("at", "dot"))
 DISGUISE = re.compile(
-    rf"(?P<at>{AT}|(?<=[\w.+-])\s+at\s+(?=[a-z0-9-]+(?:{DOT}|\s+dot\s+)[a-z0-9]))"
+    rf"(?P<at>{AT}|(?<=[\w.+-])\s+at\s+(?=[a-z0-9-]+(?:\.[a-z0-9-]+)*+(?:{DOT}|\s+dot\s+)[a-z0-9]))"
     rf"|(?P<dot>{DOT}|(?<=\w)\s+dot\s+(?=\w))"
     rf"|(?P<plus>\bplus\s+(?={NUMBER}\b|[0-9]))"
+    rf"|(?P<nothing>[{INVISIBLE}]+)"
     rf"|\b(?P<number>{NUMBER})(?:[\s-]+(?={NUMBER}\b)|\b)", re.IGNORECASE)
+SIGNS = {"at": "@", "dot": ".", "plus": "+", "nothing": ""}
 BRACKETED = re.compile(r"[\[({<]\s?at\s?[\])}>]")
 SPELLED = re.compile(rf"\b{NUMBER}\b")
+PLUS = re.compile(r"\bplus\s+[0-9]")
 
 
 def may_be_disguised(text: str) -> bool:
     """A quick look at whether there is anything to undo."""
     low = text.lower()
-    return ("dot" in low or bool(BRACKETED.search(low)) or not text.isascii() and bool(FOREIGN.search(text))
-            or bool(SPELLED.search(low)))
+    return ("dot" in low or bool(BRACKETED.search(low)) or not text.isascii() and not FOREIGN.isdisjoint(text)
+            or "plus" in low and bool(PLUS.search(low)) or bool(SPELLED.search(low)))
 
 
 def undisguised(text: str) -> tuple[str, list[tuple[int, int, int, bool]]]:
@@ -90,10 +95,10 @@ def undisguised(text: str) -> tuple[str, list[tuple[int, int, int, bool]]]:
     text = text.translate(LOOK_ALIKE)  # one character for one
     out, pieces, size, done = [], [], 0, 0
     for m in DISGUISE.finditer(text):
-        sign = {"at": "@", "dot": ".", "plus": "+"}.get(m.lastgroup) or str(NUMBERS.index(m["number"].lower()))
+        sign = SIGNS[m.lastgroup] if m.lastgroup in SIGNS else str(NUMBERS.index(m["number"].lower()))
         pieces += [(size, done, m.start(), True), (size + m.start() - done, m.start(), m.end(), False)]
         out += [text[done:m.start()], sign]
-        size, done = size + m.start() - done + 1, m.end()
+        size, done = size + m.start() - done + len(sign), m.end()
     return "".join([*out, text[done:]]), [*pieces, (size, done, len(text), True)]
 
 
