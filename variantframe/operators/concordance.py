@@ -29,8 +29,8 @@ def is_called(gt):
             & F.exists(alleles, lambda a: a != "0"))
 
 
-def concordance(calls: DataFrame, truth: DataFrame, callers: DataFrame | None = None) -> DataFrame:
-    """TP/FP/FN label per distinct call and truth variant.
+def compared(calls: DataFrame, truth: DataFrame, callers: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """The distinct calls and truth variants that are compared, each with an unphased genotype.
 
     ``calls``: sample_id, caller, chrom, pos, ref, alt, gt.
     ``truth``: sample_id, chrom, pos, ref, alt, gt.  Truth rows are repeated
@@ -46,6 +46,12 @@ def concordance(calls: DataFrame, truth: DataFrame, callers: DataFrame | None =
     callers = (calls if callers is None else callers).select("sample_id", "caller").distinct()
     t = (prep(truth).select("sample_id", *VARIANT, "gt").distinct()
          .join(callers, "sample_id"))
+    return c, t
+
+
+def concordance(calls: DataFrame, truth: DataFrame, callers: DataFrame | None = None) -> DataFrame:
+    """TP/FP/FN label per distinct call and truth variant, of those that :func:`compared` gives."""
+    c, t = compared(calls, truth, callers)
     key = ["sample_id", "caller", *VARIANT, "gt"]
     j = (c.withColumn("_c", F.lit(True))
          .join(t.withColumn("_t", F.lit(True)), key, "full_outer"))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from variantframe.checkpoints import materialize
 from variantframe.functions.text import file_stem
 from variantframe.operators import concordance as K
+from variantframe.operators import haplotypes
 from variantframe.operators.intervals import points_in
 from variantframe.operators.joins import broadcast_if_small
 from variantframe.operators.normalize import left_align, split_multiallelic
@@ -51,16 +52,27 @@ def _prepared_calls(call_lines, files, tiles, regions):
     return materialize(with_t.unionByName(a.where(F.col("target_bed").isNull())))
 
 
-def concordance_labels(sheet_lines, call_lines, region_lines, genome_lines) -> DataFrame:
-    """TP/FP/FN per sample, caller and normalized variant."""
+def _compared(sheet_lines, call_lines, region_lines, genome_lines):
+    """Arguments for scoring: calls, truth and the callers of each sample; and the genome's tiles."""
     sheet = sample_manifest(sheet_lines)
     tiles = materialize(genome_tiles(genome_lines))
     regions = bed_intervals(region_lines).withColumnRenamed("file_name", "file_name_bed")
     files = materialize(call_files(call_lines, sheet))
     a = _prepared_calls(call_lines, files, tiles, regions)
     cols = ["sample_id", "chrom", "pos", "ref", "alt", "gt"]
-    return K.concordance(a.where("caller IS NOT NULL").select(*cols, "caller"),
-                         a.where("caller IS NULL").select(*cols), files.where("caller IS NOT NULL"))
+    return (a.where("caller IS NOT NULL").select(*cols, "caller"), a.where("caller IS NULL").select(*cols),
+            files.where("caller IS NOT NULL")), tiles
+
+
+def concordance_labels(sheet_lines, call_lines, region_lines, genome_lines) -> DataFrame:
+    """TP/FP/FN per sample, caller and normalized variant."""
+    return K.concordance(*_compared(sheet_lines, call_lines, region_lines, genome_lines)[0])
+
+
+def haplotype_labels(sheet_lines, call_lines, region_lines, genome_lines) -> DataFrame:
+    """The variants that concordance labels, accepted if both sides give the same sequences with them."""
+    scored, tiles = _compared(sheet_lines, call_lines, region_lines, genome_lines)
+    return haplotypes.haplotype_labels(*K.compared(*scored), tiles)
 
 
 def benchmark_callsets(sheet_lines, call_lines, region_lines, genome_lines

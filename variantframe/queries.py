@@ -31,6 +31,7 @@ from variantframe.operators import reads as R
 from variantframe.operators import recalibration as RQ
 from variantframe.operators import stats as S
 from variantframe.operators import transcripts as T
+from variantframe.operators.haplotypes import haplotype_metrics
 from variantframe.plans import annotate as A
 from variantframe.plans import benchmark as B
 from variantframe.plans.entries import entry_genes
@@ -341,6 +342,15 @@ def benchmark_callsets(spark, folder, out=None):
     return metrics
 
 
+def benchmark_haplotypes(spark, folder, out=None):
+    """Accuracy of each caller by the sequences that its calls give; ``out`` gets the label of every variant."""
+    labels = B.haplotype_labels(*_bench_inputs(spark, folder))
+    if out is not None:
+        labels.write.parquet(out)
+        labels = spark.read.parquet(out)
+    return haplotype_metrics(labels)
+
+
 # -- enrichment ------------------------------------------------------------
 
 
