@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from variantframe.checkpoints import materialize
 from variantframe.operators.concordance import VARIANT
-from variantframe.operators.normalize import allele_class, snp_or_indel
+from variantframe.operators.normalize import allele_class, shared_start, snp_or_indel
 from variantframe.operators.sweep import in_ranges, running
 from variantframe.sources.genome import DEFAULT_TILE, SHORT_SPAN, fetch_any, overlapping_tiles
 
@@ -141,14 +141,6 @@ def _piece_labels(variants: list[dict], bases: str, low: int) -> list[tuple[bool
     return labels
 
 
-def _shared_start(ref: Column, alt: Column) -> Column:
-    """Number of bases that REF and ALT have in common at the start."""
-    shorter = F.least(F.length(ref), F.length(alt))
-    same = F.transform(F.sequence(F.lit(1), shorter), lambda k: F.substring(ref, k, 1) == F.substring(alt, k, 1))
-    differs = F.array_position(same, False)
-    return F.when(differs == 0, shorter).otherwise(differs - 1).cast("int")
-
-
 def haplotype_labels(calls: DataFrame, truth: DataFrame, tiles: DataFrame, width: int = DEFAULT_TILE) -> DataFrame:
     """Every truth variant and call with ``accepted``: whether it is part of the sequences that both sides share.
 
@@ -162,7 +154,7 @@ def haplotype_labels(calls: DataFrame, truth: DataFrame, tiles: DataFrame, width
     genotype.  Variants on contigs without sequence are not accepted.
     """
     both = truth.withColumn("is_call", F.lit(False)).unionByName(calls.withColumn("is_call", F.lit(True)))
-    shared = _shared_start(F.upper("ref"), F.upper("alt"))
+    shared = shared_start(F.upper("ref"), F.upper("alt"))
     rows = both.select(
         *CALL_SET, *VARIANT[1:], "gt", "is_call",
         snp_or_indel(allele_class(F.col("ref"), F.col("alt")), F.col("ref"), F.col("alt")).alias("type"),

@@ -27,6 +27,14 @@ def snp_or_indel(cls, ref, alt):
                   F.lit("SNP")).otherwise(F.lit("INDEL"))
 
 
+def shared_start(ref: Column, alt: Column) -> Column:
+    """Number of bases that REF and ALT have in common at the start."""
+    shorter = F.least(F.length(ref), F.length(alt))
+    same = F.transform(F.sequence(F.lit(1), shorter), lambda k: F.substring(ref, k, 1) == F.substring(alt, k, 1))
+    differs = F.array_position(same, False)
+    return F.when(differs == 0, shorter).otherwise(differs - 1).cast("int")
+
+
 def variant_class(records: DataFrame) -> DataFrame:
     """One row per record and ALT allele (0-based ``allele``) with its class."""
     e = records.select("file_name", "line_no", "ref", F.posexplode("alts").alias("allele", "alt"))

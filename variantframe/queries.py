@@ -21,10 +21,12 @@ from variantframe.checkpoints import materialize, output_folder
 from variantframe.functions.contigs import canonical_contig
 from variantframe.operators import cohort as H
 from variantframe.operators import concordance as K
+from variantframe.operators import consequences as C
 from variantframe.operators import copy_number as V
 from variantframe.operators import enrich as X
 from variantframe.operators import export as W
 from variantframe.operators import filters as Q
+from variantframe.operators import hgvs
 from variantframe.operators import intervals as I
 from variantframe.operators import normalize as N
 from variantframe.operators import reads as R
@@ -565,6 +567,20 @@ def overlap_transcripts(spark, folder):
                                  models.withColumn("chrom", canonical))
 
 
+def _transcript_changes(spark, folder):
+    return C.transcript_changes(left_align(spark, folder), _t(spark, folder, "transcript_gtf"), _tiles(spark, folder))
+
+
+def predict_consequences(spark, folder):
+    """Consequence terms of every variant on each transcript it touches."""
+    return C.predict_consequences(_transcript_changes(spark, folder))
+
+
+def hgvs_names(spark, folder):
+    """HGVS names of every variant on each transcript it touches, and on its protein."""
+    return hgvs.hgvs_names(_transcript_changes(spark, folder), _tiles(spark, folder))
+
+
 # -- across samples ----------------------------------------------------------
 
 
