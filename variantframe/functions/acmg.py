@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -45,6 +48,40 @@ def with_acmg_call(df, text_col: str, class_col: str = "acmg_classification",
             .drop("_said", "_codes"))
 
 
+#: The combining rules of the 2015 ACMG/AMP guidelines: for each class, numbers of criteria of a strength that meet it.
+COMBINING_RULES = {
+    "Pathogenic": [{"PVS": 1, "PS": 1}, {"PVS": 1, "PM": 2}, {"PVS": 1, "PM": 1, "PP": 1}, {"PVS": 1, "PP": 2},
+                   {"PS": 2}, {"PS": 1, "PM": 3}, {"PS": 1, "PM": 2, "PP": 2}, {"PS": 1, "PM": 1, "PP": 4}],
+    "Likely pathogenic": [{"PVS": 1, "PM": 1}, {"PS": 1, "PM": 1}, {"PS": 1, "PP": 2}, {"PM": 3},
+                          {"PM": 2, "PP": 2}, {"PM": 1, "PP": 4}],
+    "Benign": [{"BA": 1}, {"BS": 2}],
+    "Likely benign": [{"BS": 1, "BP": 1}, {"BP": 2}],
+}
+
+
+def _of(strength: str) -> Callable[[Column], Column]:
+    return lambda code: code.rlike(rf"^{strength}\d*$")
+
+
+def class_from_evidence(evidences: Column) -> Column:
+    """The class that follows from evidence codes such as ``PVS1, PM2``.
+
+    Uncertain significance if no rule is met, or rules of both sides.
+    """
+    codes = F.split(F.coalesce(evidences, F.lit("")), r"\s*,\s*")
+
+    def met(rule: dict[str, int]) -> Column:
+        enough = [F.size(F.filter(codes, _of(name))) >= n for name, n in rule.items()]
+        return reduce(Column.__and__, enough)
+
+    def first_class(*classes: str) -> Column:
+        return F.coalesce(*[F.when(reduce(Column.__or__, map(met, COMBINING_RULES[name])), name) for name in classes])
+
+    harmful, harmless = first_class("Pathogenic", "Likely pathogenic"), first_class("Benign", "Likely benign")
+    return F.when(harmful.isNotNull() & harmless.isNotNull(), "Uncertain significance").otherwise(
+        F.coalesce(harmful, harmless, F.lit("Uncertain significance")))
+
+
 def acmg_rank(cls: Column) -> Column:
     """0 for Pathogenic .. 4 for Benign; null for anything else."""
     expr = F.lit(None).cast("int")

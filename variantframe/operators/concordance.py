@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from variantframe.operators.normalize import allele_class, snp_or_indel
+from variantframe.operators.sweep import in_ranges, running
 
 VARIANT = ["chrom", "pos", "ref", "alt"]
 
@@ -36,13 +37,15 @@ def compared(calls: DataFrame, truth: DataFrame, callers: DataFrame | None = Non
     ``truth``: sample_id, chrom, pos, ref, alt, gt.  Truth rows are repeated
     for each caller of their sample: those of ``callers`` (sample_id, caller),
     or else those that have calls.  Genotypes 0/0 or missing are ignored;
-    repeated identical records count once.
+    repeated identical records count once.  ``quality`` is the highest ``qual``
+    of a call's records, 0 without one.
     """
     def prep(df):
         return (df.where(is_called(F.col("gt")))
                 .withColumn("gt", unphased_genotype(F.col("gt"))))
 
-    c = prep(calls).select("sample_id", "caller", *VARIANT, "gt").distinct()
+    quality = F.coalesce("qual", F.lit(0.0)) if "qual" in calls.columns else F.lit(0.0)
+    c = prep(calls).groupBy("sample_id", "caller", *VARIANT, "gt").agg(F.max(quality).alias("quality"))
     callers = (calls if callers is None else callers).select("sample_id", "caller").distinct()
     t = (prep(truth).select("sample_id", *VARIANT, "gt").distinct()
          .join(callers, "sample_id"))
@@ -51,6 +54,11 @@ def compared(calls: DataFrame, truth: DataFrame, callers: DataFrame | None = Non
 
 def concordance(calls: DataFrame, truth: DataFrame, callers: DataFrame | None = None) -> DataFrame:
     """TP/FP/FN label per distinct call and truth variant, of those that :func:`compared` gives."""
+    return labels_with_quality(calls, truth, callers).drop("quality")
+
+
+def labels_with_quality(calls: DataFrame, truth: DataFrame, callers: DataFrame | None = None) -> DataFrame:
+    """The labels of :func:`concordance` with the quality of each call, null for missed variants."""
     c, t = compared(calls, truth, callers)
     key = ["sample_id", "caller", *VARIANT, "gt"]
     j = (c.withColumn("_c", F.lit(True))
@@ -60,7 +68,7 @@ def concordance(calls: DataFrame, truth: DataFrame, callers: DataFrame | None =
     cls = allele_class(F.col("ref"), F.col("alt"))
     return j.select("sample_id", "caller", *VARIANT,
                     snp_or_indel(cls, F.col("ref"), F.col("alt")).alias("type"),
-                    label.alias("label"))
+                    label.alias("label"), "quality")
 
 
 def accuracy_metrics(labels: DataFrame) -> DataFrame:
@@ -69,6 +77,11 @@ def accuracy_metrics(labels: DataFrame) -> DataFrame:
          .agg(F.count_if(F.col("label") == "TP").alias("tp"),
               F.count_if(F.col("label") == "FP").alias("fp"),
               F.count_if(F.col("label") == "FN").alias("fn")))
+    return with_ratios(m)
+
+
+def with_ratios(m: DataFrame) -> DataFrame:
+    """Add recall, precision and f1 to the counts tp, fp and fn."""
     tp = F.col("tp").cast("double")
     m = (m.withColumn("recall", F.try_divide(tp, (F.col("tp") + F.col("fn")).cast("double")))
          .withColumn("precision", F.try_divide(tp, (F.col("tp") + F.col("fp")).cast("double"))))
@@ -76,6 +89,22 @@ def accuracy_metrics(labels: DataFrame) -> DataFrame:
                                            F.col("precision") + F.col("recall")))
 
 
+def accuracy_by_quality(labels: DataFrame) -> DataFrame:
+    """The metrics of each caller if only calls of at least ``min_quality`` counted, for every quality it gives.
+
+    ``labels`` come from :func:`labels_with_quality`.
+    """
+    key = ["sample_id", "caller", "type"]
+    truth = labels.groupBy(*key).agg(F.count_if(F.col("label").isin("TP", "FN")).alias("truth"))
+    steps = labels.where("label <> 'FN'").groupBy(*key, F.col("quality").alias("min_quality")).agg(
+        F.count_if(F.col("label") == "TP").alias("tp"), F.count_if(F.col("label") == "FP").alias("fp"))
+    steps = in_ranges(steps.withColumn("_down", -F.col("min_quality")), key, ["_down"])
+    swept = running(steps, key, ["_down"], {f"{c}_above": ("sum", F.col(c)) for c in ("tp", "fp")})
+    sums = swept.withColumns({c: F.col(c) + F.coalesce(f"{c}_above", F.lit(0)) for c in ("tp", "fp")})
+    counts = sums.join(truth, key).select(*key, "min_quality", "tp", "fp", (F.col("truth") - F.col("tp")).alias("fn"))
+    return with_ratios(counts)
+
+
 def accuracy_report(metrics: DataFrame, datasets: DataFrame) -> DataFrame:
     """One row per dataset, sample and caller with SNP and INDEL metrics.
 

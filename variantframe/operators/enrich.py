@@ -33,9 +33,14 @@ def _cut(scores: DataFrame, calls: DataFrame, keys=ALLELE) -> DataFrame:
     return s.join(wanted, ["_ck", *keys], "left_semi")
 
 
-def _attach(calls: DataFrame, scores: DataFrame, aggs, keys=ALLELE) -> DataFrame:
-    """Cut ``scores`` to the calls' keys, reduce to one row per key, left join."""
-    one = _cut(scores, calls, keys).groupBy("_ck", *keys).agg(*aggs)
+def _attach(calls: DataFrame, scores: DataFrame, aggs, keys=ALLELE, wanted: DataFrame | None = None) -> DataFrame:
+    """Cut ``scores`` to the wanted alleles, reduce to one row per key, left join.
+
+    ``wanted`` is a stored table with the calls' alleles.  Without it they are
+    taken from ``calls``, which are then computed twice; in a chain of
+    lookups that doubles the plan with each.
+    """
+    one = (_cut(scores, calls, keys) if wanted is None else _cut(scores, wanted)).groupBy("_ck", *keys).agg(*aggs)
     return (calls.withColumn("_ck", canonical_contig(F.col("chrom")))
             .join(one, ["_ck", *keys], "left").drop("_ck"))
 
@@ -46,21 +51,17 @@ def _joined_values(c: str):
     return F.when(F.size(vals) > 0, F.array_join(vals, "&"))
 
 
-def join_revel(picked: DataFrame, revel: DataFrame) -> DataFrame:
+def join_revel(picked: DataFrame, revel: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Add ``revel_score``: the allele's highest score on the canonical contig."""
-    best = (_cut(revel, picked).groupBy("_ck", *ALLELE).agg(F.max("score").alias("revel_score")))
-    return (picked.withColumn("_ck", canonical_contig(F.col("chrom")))
-            .join(best, ["_ck", *ALLELE], "left").drop("_ck"))
+    return _attach(picked, revel, [F.max("score").alias("revel_score")], wanted=wanted)
 
 
-def join_alphamissense(picked: DataFrame, missense: DataFrame) -> DataFrame:
+def join_alphamissense(picked: DataFrame, missense: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Add ``am_score`` and ``am_label`` from one score row (highest score per allele)."""
     best = F.min(F.when(F.col("am_pathogenicity").isNotNull(),
                         F.struct((-F.col("am_pathogenicity")).alias("neg"), F.col("am_class").alias("cls"))))
-    rows = (_cut(missense, picked).groupBy("_ck", *ALLELE).agg(best.alias("_b"))
-            .select("_ck", *ALLELE, (-F.col("_b.neg")).alias("am_score"), F.col("_b.cls").alias("am_label")))
-    return (picked.withColumn("_ck", canonical_contig(F.col("chrom")))
-            .join(rows, ["_ck", *ALLELE], "left").drop("_ck"))
+    return _attach(picked, missense, [best.alias("_b")], wanted=wanted).select(
+        *picked.columns, (-F.col("_b.neg")).alias("am_score"), F.col("_b.cls").alias("am_label"))
 
 
 # Score and frequency columns that get a double-typed copy.
@@ -99,7 +100,7 @@ def max_population_frequency(table: DataFrame, columns=SUBPOPULATION_COLUMNS) ->
             .withColumn("max_af_pops_calc", F.when(top.isNotNull(), pops)))
 
 
-def join_clinvar(calls: DataFrame, clinvar: DataFrame) -> DataFrame:
+def join_clinvar(calls: DataFrame, clinvar: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Add ClinVar significance, conflicts, id, review status and gene info by exact allele.
 
     ``clinvar`` comes from ``sources.allele_tables.clinvar_table``.  Contig
@@ -109,10 +110,11 @@ def join_clinvar(calls: DataFrame, clinvar: DataFrame) -> DataFrame:
     """
     fields = ["clinvar_clnsig", "clinvar_clnsigconf", "clinvar_id", "clinvar_clnrevstat",
               "clinvar_geneinfo"]
-    return _attach(calls, clinvar, [_joined_values(c).alias(c) for c in fields])
+    return _attach(calls, clinvar, [_joined_values(c).alias(c) for c in fields], wanted=wanted)
 
 
-def join_cadd(calls: DataFrame, snv: DataFrame, indel: DataFrame | None = None) -> DataFrame:
+def join_cadd(calls: DataFrame, snv: DataFrame, indel: DataFrame | None = None,
+              wanted: DataFrame | None = None) -> DataFrame:
     """Add ``cadd_raw`` and ``cadd_phred`` from the SNV and indel score tables.
 
     The two tables are unioned; an allele scored more than once keeps the row
@@ -120,7 +122,7 @@ def join_cadd(calls: DataFrame, snv: DataFrame, indel: DataFrame | None = None)
     """
     scores = snv if indel is None else snv.unionByName(indel)
     best = F.max(F.when(F.col("cadd_phred").isNotNull(), F.struct("cadd_phred", "cadd_raw")))
-    out = _attach(calls, scores, [best.alias("_cadd")])
+    out = _attach(calls, scores, [best.alias("_cadd")], wanted=wanted)
     return (out.withColumn("cadd_raw", F.col("_cadd.cadd_raw"))
             .withColumn("cadd_phred", F.col("_cadd.cadd_phred")).drop("_cadd"))
 
@@ -130,7 +132,8 @@ SPLICEAI_COLUMNS = ["spliceai_pred_ds_ag", "spliceai_pred_ds_al", "spliceai_pred
                     "spliceai_pred_dp_dg", "spliceai_pred_dp_dl"]
 
 
-def join_spliceai(entries: DataFrame, spliceai: DataFrame, symbol: str = "symbol") -> DataFrame:
+def join_spliceai(entries: DataFrame, spliceai: DataFrame, symbol: str = "symbol",
+                  wanted: DataFrame | None = None) -> DataFrame:
     """Add the four splice delta scores, four positions and the SpliceAI symbol.
 
     Matched by allele and gene: ``entries`` carries the gene symbol of each
@@ -141,12 +144,12 @@ def join_spliceai(entries: DataFrame, spliceai: DataFrame, symbol: str = "symbol
     top = F.greatest(*[F.col(c) for c in SPLICEAI_COLUMNS[:4]])
     best = F.max(F.struct(top.alias("_top"), *SPLICEAI_COLUMNS))
     calls = entries.withColumn("_sym", F.col(symbol))
-    out = _attach(calls, s, [best.alias("_s")], keys=[*ALLELE, "_sym"])
+    out = _attach(calls, s, [best.alias("_s")], keys=[*ALLELE, "_sym"], wanted=wanted)
     return out.select(*entries.columns, *[F.col(f"_s.{c}").alias(c) for c in SPLICEAI_COLUMNS],
                       F.when(F.col("_s").isNotNull(), F.col("_sym")).alias("spliceai_pred_symbol"))
 
 
-def join_known_variants(calls: DataFrame, known: DataFrame) -> DataFrame:
+def join_known_variants(calls: DataFrame, known: DataFrame, wanted: DataFrame | None = None) -> DataFrame:
     """Add ``known_ids`` (``&``-joined) and the population frequencies by allele.
 
     ``known`` comes from ``sources.allele_tables.known_variants_table``; the
@@ -157,4 +160,4 @@ def join_known_variants(calls: DataFrame, known: DataFrame) -> DataFrame:
     ids = F.array_sort(F.array_distinct(F.flatten(F.collect_list(F.coalesce("ids", F.array().cast("array<string>"))))))
     aggs = [F.when(F.size(ids) > 0, F.array_join(ids, "&")).alias("known_ids"),
             *[F.max(c).alias(c) for c in freqs]]
-    return _attach(calls, known, aggs)
+    return _attach(calls, known, aggs, wanted=wanted)

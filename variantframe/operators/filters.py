@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from variantframe.functions.text import to_double
+from variantframe.operators.joins import broadcast_if_small
 
 STANDARD_PROJECTION = ["chrom", "pos", "ref", "alt", "qual", "gene", "consequence", "hgvsc",
                        "hgvsp", "clinsig", "am_class", "am_pathogenicity",
@@ -247,6 +248,19 @@ def damaging_predictions(picked: DataFrame) -> DataFrame:
         label(poly).alias("polyphen_label"), score(poly).alias("polyphen_score"))
 
 
+def variants_by_id(stored: DataFrame, ids: DataFrame | list[str]) -> DataFrame:
+    """Every row of a stored picked table whose ``variant_id`` is in ``ids``: a list, or a table with that column.
+
+    Repeated ids don't repeat rows.  A short list is searched with the table's bloom filters.
+    """
+    if isinstance(ids, DataFrame):
+        found = stored.join(broadcast_if_small(ids.select("variant_id").distinct()), "variant_id", "left_semi")
+    else:
+        found = stored.where(F.col("variant_id").isin(list(ids)))
+    return found.select("file_name", "variant_id", "chrom", "pos", "ref", "alt", "gene", "gt", "consequence", "clinsig",
+                        "gnomadg_af", "acmg_classification")
+
+
 def prioritized_variants(picked: DataFrame, max_af: float = 0.01) -> DataFrame:
     """Rare, ClinVar-pathogenic and protein-altering rows."""
     _check_af(max_af)

@@ -153,7 +153,7 @@ def haplotype_labels(calls: DataFrame, truth: DataFrame, tiles: DataFrame, width
     where a variant is accepted if the other side has the same allele and
     genotype.  Variants on contigs without sequence are not accepted.
     """
-    both = truth.withColumn("is_call", F.lit(False)).unionByName(calls.withColumn("is_call", F.lit(True)))
+    both = truth.withColumn("is_call", F.lit(False)).unionByName(calls.select(truth.columns).withColumn("is_call", F.lit(True)))
     shared = shared_start(F.upper("ref"), F.upper("alt"))
     rows = both.select(
         *CALL_SET, *VARIANT[1:], "gt", "is_call",

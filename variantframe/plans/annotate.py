@@ -172,16 +172,13 @@ def summary_records(vcf_lines, gene_ids, acmg_lines=None, match_indels=False) ->
     return _add_acmg(p, acmg_lines, match_indels).select("chrom", "extracted", "gene", "acmg_classification")
 
 
-def annotate_pairs(vcf_lines, gene_ids, gene_modes, omim_rows, acmg_lines=None,
-                   mapping=None, match_indels=False, keep_source=False) -> DataFrame:
-    """One row per usable record and distinct resolved gene (PICK ignored).
+def pair_rows(vcf_lines, gene_ids, mapping=None) -> DataFrame:
+    """Source line, variant, genotype, gene and mapped fields of every pair that :func:`annotate_pairs` gives.
 
-    Failed entries and entries without a gene are skipped; each gene takes
-    the fields of its first entry in CSQ order.  Entries that repeat a
-    record's gene names are dropped inside the row, and only finished columns
-    are shuffled.  The shuffle is by source line, which is near-unique, so
-    hot genes or files do not concentrate in one task; ``_row`` keeps repeated
-    lines apart.
+    Entries that repeat a record's gene names are dropped inside the row, and
+    only finished columns are shuffled.  The shuffle is by source line, which
+    is near-unique, so hot genes or files do not concentrate in one task;
+    ``_row`` keeps repeated lines apart.
     """
     u = base_records(vcf_lines, mapping).where("usable")
     u = u.withColumn("_kept", F.filter("csq", C.not_failed)).withColumn("_row", F.monotonically_increasing_id())
@@ -194,11 +191,19 @@ def annotate_pairs(vcf_lines, gene_ids, gene_modes, omim_rows, acmg_lines=None,
     e = _from_entry(e, F.col("_first")["_kept"], mapping, keep=("_row", "_at"))
     e = resolve_gene(e, F.col("_hgnc_key"), F.col("_symbol"), gene_ids).where(F.col("gene").isNotNull())
     w = Window.partitionBy(*SOURCE_COLUMNS, "_row", "gene").orderBy("_at")
-    p = e.repartition(*SOURCE_COLUMNS).withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
-    p = _add_omim(p, gene_modes, omim_rows)
+    return _finish(e.repartition(*SOURCE_COLUMNS).withColumn("_rn", F.row_number().over(w)).where("_rn = 1"))
+
+
+def annotate_pairs(vcf_lines, gene_ids, gene_modes, omim_rows, acmg_lines=None,
+                   mapping=None, match_indels=False, keep_source=False) -> DataFrame:
+    """One row per usable record and distinct resolved gene (PICK ignored).
+
+    Failed entries and entries without a gene are skipped; each gene takes
+    the fields of its first entry in CSQ order.
+    """
+    p = _add_omim(pair_rows(vcf_lines, gene_ids, mapping), gene_modes, omim_rows)
     p = _add_acmg(p, acmg_lines, match_indels)
-    p = _finish(p).withColumn("pair_id", pair_id(F.col("chrom"), F.col("pos"), F.col("ref"),
-                                                 F.col("alt"), F.col("gene")))
+    p = p.withColumn("pair_id", pair_id(F.col("chrom"), F.col("pos"), F.col("ref"), F.col("alt"), F.col("gene")))
     cols = CORE_COLUMNS + ["pair_id"] + GENOTYPE_COLUMNS + C.csq_output_columns(mapping) + joined_columns(mapping)
     return p.select(*(SOURCE_COLUMNS if keep_source else []), *cols)
 

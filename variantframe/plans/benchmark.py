@@ -44,7 +44,7 @@ def _prepared_calls(call_lines, files, tiles, regions):
     recs = vcf_records(call_lines)
     recs = recs.where(F.array_contains("filters", "PASS"))
     split = split_multiallelic(recs)
-    aligned = left_align(split, tiles, carry=("gt",))
+    aligned = left_align(split, tiles, carry=("gt", "qual"))
     a = aligned.join(broadcast_if_small(files), "file_name")
     a = points_in(a, "chrom", F.col("pos") - 1, regions, by=("benchmark_bed", "file_name_bed"))
     with_t = points_in(a.where(F.col("target_bed").isNotNull()), "chrom", F.col("pos") - 1, regions,
@@ -60,7 +60,7 @@ def _compared(sheet_lines, call_lines, region_lines, genome_lines):
     files = materialize(call_files(call_lines, sheet))
     a = _prepared_calls(call_lines, files, tiles, regions)
     cols = ["sample_id", "chrom", "pos", "ref", "alt", "gt"]
-    return (a.where("caller IS NOT NULL").select(*cols, "caller"), a.where("caller IS NULL").select(*cols),
+    return (a.where("caller IS NOT NULL").select(*cols, "caller", "qual"), a.where("caller IS NULL").select(*cols),
             files.where("caller IS NOT NULL")), tiles
 
 
@@ -69,6 +69,12 @@ def concordance_labels(sheet_lines, call_lines, region_lines, genome_lines) -> D
     return K.concordance(*_compared(sheet_lines, call_lines, region_lines, genome_lines)[0])
 
 
+def accuracy_by_quality(sheet_lines, call_lines, region_lines, genome_lines) -> DataFrame:
+    """Metrics of every caller at each quality cut-off."""
+    scored, _ = _compared(sheet_lines, call_lines, region_lines, genome_lines)
+    return K.accuracy_by_quality(materialize(K.labels_with_quality(*scored)))
+
+
 def haplotype_labels(sheet_lines, call_lines, region_lines, genome_lines) -> DataFrame:
     """The variants that concordance labels, accepted if both sides give the same sequences with them."""
     scored, tiles = _compared(sheet_lines, call_lines, region_lines, genome_lines)

@@ -91,20 +91,21 @@ def normalize_and_enrich(call_lines: DataFrame, genome_lines: DataFrame, revel:
                                    cls.alias("variant_class"),
                                    snp_or_indel(cls, F.col("ref"), F.col("alt")).alias("variant_type")))
 
-    v = X.join_revel(v, revel)
-    v = X.join_alphamissense(v, missense)
+    wanted = v.select("chrom", "pos", "ref", "alt")
+    v = X.join_revel(v, revel, wanted)
+    v = X.join_alphamissense(v, missense, wanted)
     if cadd is not None:
-        v = X.join_cadd(v, cadd)
+        v = X.join_cadd(v, cadd, wanted=wanted)
     else:
         v = v.select("*", _null("cadd_raw", "double"), _null("cadd_phred", "double"))
     clinvar_cols = ["clinvar_clnsig", "clinvar_clnsigconf", "clinvar_id", "clinvar_clnrevstat", "clinvar_geneinfo"]
     if clinvar is not None:
-        v = X.join_clinvar(v, clinvar)
+        v = X.join_clinvar(v, clinvar, wanted)
     else:
         v = v.select("*", *[_null(c) for c in clinvar_cols])
     freq_cols = [out for _, out in FREQUENCY_FIELDS]
     if known is not None:
-        v = X.join_known_variants(v, known.select("chrom", "pos", "ref", "alt", "ids", *freq_cols))
+        v = X.join_known_variants(v, known.select("chrom", "pos", "ref", "alt", "ids", *freq_cols), wanted)
     else:
         v = v.select("*", _null("known_ids"), *[_null(c, "double") for c in freq_cols])
     pops = F.array(*[F.struct(F.lit(c).alias("name"), F.col(c).alias("v")) for c in SUBPOPULATIONS])
@@ -114,7 +115,7 @@ def normalize_and_enrich(call_lines: DataFrame, genome_lines: DataFrame, revel:
              F.transform(F.filter(pops, lambda x: x["v"] == top), lambda x: x["name"]), "&"))))
     v = _with_transcript(v, transcripts)
     if spliceai is not None:
-        v = X.join_spliceai(v, spliceai)
+        v = X.join_spliceai(v, spliceai, wanted=wanted)
     else:
         v = v.select("*", *[_null(c, "double" if "_ds_" in c else "int") for c in X.SPLICEAI_COLUMNS],
                      _null("spliceai_pred_symbol"))

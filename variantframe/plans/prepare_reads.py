@@ -29,18 +29,20 @@ from variantframe.sources.sam import sam_records
 
 class PreparedReads(NamedTuple):
     reads: DataFrame
-    recalibration: DataFrame
+    recalibration: DataFrame | None
 
 
 def prepare_reads(read_lines: DataFrame, genome_lines: DataFrame, known_sites: DataFrame | None = None,
-                  width: int = DEFAULT_TILE) -> PreparedReads:
+                  width: int = DEFAULT_TILE, with_table: bool = True) -> PreparedReads:
     """Duplicate-marked, known-contig reads with a coordinate ``rank`` per file, and the
-    recalibration table of :func:`variantframe.operators.recalibration.recalibration_table`."""
+    recalibration table of :func:`variantframe.operators.recalibration.recalibration_table`, unless it isn't wanted."""
     contigs = genome_contigs(genome_lines)
     reads = R.mark_duplicate_reads(sam_records(read_lines), read_lines)
     kept = materialize(R.known_contig_reads(reads, contigs.select("contig")))
     ranks = R.sort_reads(kept, contigs, "coordinate")
     ordered = kept.join(ranks, ["file_name", "line_no"])
+    if not with_table:
+        return PreparedReads(ordered, None)
     tiles = genome_tiles(genome_lines, width)
     if known_sites is not None:
         tiles = Q.mask_known_sites(tiles, known_sites, width)

@@ -14,14 +14,19 @@ result itself as Parquet by contig, or what belongs to it, as each says.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from variantframe.checkpoints import materialize, output_folder
+from variantframe.functions.acmg import class_from_evidence
 from variantframe.functions.contigs import canonical_contig
+from variantframe.functions.hashing import variant_id
 from variantframe.operators import cohort as H
 from variantframe.operators import concordance as K
 from variantframe.operators import consequences as C
+from variantframe.operators import consensus
 from variantframe.operators import copy_number as V
 from variantframe.operators import enrich as X
 from variantframe.operators import export as W
@@ -31,6 +36,8 @@ from variantframe.operators import intervals as I
 from variantframe.operators import normalize as N
 from variantframe.operators import reads as R
 from variantframe.operators import recalibration as RQ
+from variantframe.operators import regions as G
+from variantframe.operators import score_store
 from variantframe.operators import stats as S
 from variantframe.operators import transcripts as T
 from variantframe.operators.haplotypes import haplotype_metrics
@@ -50,11 +57,11 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return read_table(spark, folder, name)
 
 
-def _stored(table: DataFrame, out: str | None) -> DataFrame:
+def _stored(table: DataFrame, out: str | None, looked_up: tuple[str, ...] = ()) -> DataFrame:
     """``table``, read back from ZSTD Parquet by contig and position if ``out`` names a folder."""
     if out is None:
         return table
-    write_annotated(table, out)
+    write_annotated(table, out, looked_up=looked_up)
     return parquet_scan_dir(table.sparkSession, out, table.schema).select(*table.columns)
 
 
@@ -101,6 +108,13 @@ def acmg_table(spark, folder):
     return intervar.acmg_table(_t(spark, folder, "acmg_lines"))
 
 
+def acmg_from_evidence(spark, folder):
+    """The classifier's rows with the class that their evidence codes give, and whether it agrees."""
+    derived = class_from_evidence(F.col("acmg_evidences"))
+    return acmg_table(spark, folder).withColumn("derived_class", derived).withColumn(
+        "agrees", F.col("derived_class") == F.col("acmg_classification"))
+
+
 def inheritance_lookup(spark, folder):
     return lookups.inheritance_lookup(_t(spark, folder, "gene_modes"))
 
@@ -184,6 +198,23 @@ def rare_pathogenic(spark, folder, max_af=0.01):
     return Q.rare_pathogenic(picked(spark, folder), max_af)
 
 
+def store_picked(spark, folder, out):
+    """Store the picked table with its source files in ``out``, for searches by gene or variant id."""
+    return _stored(A.picked_with_source(*_annotation_inputs(spark, folder)), out, looked_up=("variant_id", "gene"))
+
+
+def variants_by_id(spark, folder, ids=None, out=None):
+    """Every sample's stored record of the given variants, by default of those that ``rare_pathogenic`` finds.
+
+    The picked table is stored in ``out``; for repeated searches store it once with ``store_picked`` and use
+    ``operators.filters.variants_by_id``.
+    """
+    stored = store_picked(spark, folder, out or output_folder(spark, "picked"))
+    if ids is None:
+        ids = Q.rare_pathogenic(stored).select(variant_id(*map(F.col, ("chrom", "pos", "ref", "alt"))).alias("variant_id"))
+    return Q.variants_by_id(stored, ids)
+
+
 def duplicate_counts(spark, folder, min_occurrences=2, limit=30):
     return S.duplicate_counts(picked(spark, folder), min_occurrences, limit)
 
@@ -287,6 +318,11 @@ def restrict_to_regions(spark, folder, confident="truth_confident.bed", targets=
     return kept.select(*columns)
 
 
+def combine_regions(spark, folder, a="kit_a_targets.bed", b="truth_confident.bed"):
+    """Union, intersection and differences of two region files."""
+    return G.combine_regions(_bed_file(spark, folder, a), _bed_file(spark, folder, b))
+
+
 def filter_status(spark, folder, allowed=("PASS", "LowQual")):
     return N.filter_status(vcf.vcf_records(_t(spark, folder, "call_lines")), allowed)
 
@@ -344,6 +380,19 @@ def benchmark_callsets(spark, folder, out=None):
     return metrics
 
 
+def accuracy_by_quality(spark, folder):
+    """Recall and precision of each caller at every quality cut-off."""
+    return B.accuracy_by_quality(*_bench_inputs(spark, folder))
+
+
+def consensus_calls(spark, folder, min_callers=2):
+    """Variants that at least ``min_callers`` callers report for a sample."""
+    calls = vcf.vcf_records(_t(spark, folder, "call_lines")).where(
+        F.array_contains("filters", "PASS") & ~F.col("file_name").endswith(".truth.vcf"))
+    return consensus.consensus_calls(N.left_align(N.split_multiallelic(calls), _tiles(spark, folder), carry=("gt",)),
+                                     min_callers)
+
+
 def benchmark_haplotypes(spark, folder, out=None):
     """Accuracy of each caller by the sequences that its calls give; ``out`` gets the label of every variant."""
     labels = B.haplotype_labels(*_bench_inputs(spark, folder))
@@ -428,6 +477,13 @@ def target_read_counts(spark, folder, targets="kit_a_targets.bed", out=None):
     return counts
 
 
+def target_coverage(spark, folder, targets="kit_a_targets.bed"):
+    """Mean depth per sample and target, and the shares of its bases that are covered at all and 20 times."""
+    lines = _t(spark, folder, "read_lines")
+    reads = R.mark_duplicate_reads(sam.sam_records(lines), lines)
+    return G.target_coverage(reads, lines, _bed_file(spark, folder, targets))
+
+
 def set_read_group(spark, folder, rg_id="rg1", sample="sample1", library="lib1", platform="ILLUMINA"):
     return R.set_read_group(_t(spark, folder, "read_lines"), rg_id, sample, library, platform)
 
@@ -479,26 +535,32 @@ def flag_pick(spark, folder):
 # -- base-quality recalibration --------------------------------------------
 
 
+def _tiles_without_known_sites(spark, folder):
+    sites = vcf.vcf_records(_t(spark, folder, "known_sites")).select("chrom", "pos", "ref")
+    return materialize(RQ.mask_known_sites(_tiles(spark, folder), sites))
+
+
 def recalibration_table(spark, folder):
-    """Empirical quality per (read group, reported quality, cycle) over all samples."""
+    """Empirical quality per (read group, reported quality, cycle) over all samples, known variant sites left out."""
     reads = R.mark_duplicate_reads(sam.sam_records(_t(spark, folder, "read_lines")), _t(spark, folder, "read_lines"))
-    return RQ.recalibration_table(reads, _tiles(spark, folder))
+    return RQ.recalibration_table(reads, _tiles_without_known_sites(spark, folder))
 
 
 def apply_recalibration(spark, folder):
     """Reads with recalibrated base qualities (original kept in ``original_qual``)."""
-    lines = _t(spark, folder, "read_lines")
-    reads = sam.sam_records(lines)
-    table = RQ.recalibration_table(R.mark_duplicate_reads(reads, lines), _tiles(spark, folder))
-    return RQ.apply_recalibration(reads, table).select(
+    return RQ.apply_recalibration(sam.sam_records(_t(spark, folder, "read_lines")), recalibration_table(spark, folder)).select(
         "file_name", "line_no", "qname", "flag", "read_group", "qual", "original_qual")
 
 
-def prepare_reads(spark, folder):
-    """Duplicate-marked, known-contig reads ranked by coordinate within each file."""
-    out = _prepare(_t(spark, folder, "read_lines"), _t(spark, folder, "genome_lines"))
-    return out.reads.select("file_name", "line_no", "rank", "qname", "flag", "rname", "pos", "mapq",
-                            "cigar", "is_duplicate")
+def prepare_reads(spark, folder, out=None):
+    """Duplicate-marked, known-contig reads ranked by coordinate; ``out`` gets the base-quality recalibration table."""
+    prepared = _prepare(_t(spark, folder, "read_lines"), _t(spark, folder, "genome_lines"),
+                        vcf.vcf_records(_t(spark, folder, "known_sites")).select("chrom", "pos", "ref"),
+                        with_table=out is not None)
+    if out is not None:
+        prepared.recalibration.write.parquet(out)
+    return prepared.reads.select("file_name", "line_no", "rank", "qname", "flag", "rname", "pos", "mapq",
+                                 "cigar", "is_duplicate")
 
 
 # -- normalization and enrichment ------------------------------------------
@@ -559,6 +621,15 @@ def join_known_variants(spark, folder):
         _database(spark, folder, "known_variants.vcf")))
 
 
+def allele_scores(spark, folder, name=None):
+    """All score files as one table by allele, stored under ``name`` for later lookups."""
+    table = score_store.allele_scores(
+        scores.revel_scores(_t(spark, folder, "revel_rows")), scores.missense_scores(_t(spark, folder, "missense_rows")),
+        allele_tables.cadd_table(_t(spark, folder, "cadd_lines")),
+        vcf.vcf_records(_database(spark, folder, "spliceai_snv.vcf", "spliceai_indel.vcf")))
+    return score_store.store_by_allele(table, name or f"allele_scores_{uuid.uuid4().hex}")
+
+
 def overlap_transcripts(spark, folder):
     """Every call with each transcript it overlaps; contigs in canonical form on both sides."""
     models = gtf.gtf_transcripts(_t(spark, folder, "transcript_gtf"))

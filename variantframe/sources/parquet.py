@@ -15,14 +15,16 @@ def parquet_scan_dir(spark: SparkSession, path: str, schema: StructType | None =
     return reader.parquet(path)
 
 
-def write_annotated(table: DataFrame, path: str, mode: str = "errorifexists") -> None:
+def write_annotated(table: DataFrame, path: str, mode: str = "errorifexists", looked_up: tuple[str, ...] = ()) -> None:
     """Write an annotated table as ZSTD Parquet partitioned by contig, sorted by position.
 
     Only the caller's path is written; an existing path fails unless ``mode``
-    says otherwise.
+    says otherwise.  The columns ``looked_up`` get bloom filters, so that a
+    search for one of their values skips most row groups.
     """
+    filters = {f"parquet.bloom.filter.enabled#{c}": "true" for c in looked_up}
     (table.repartitionByRange("chrom", "pos").sortWithinPartitions("chrom", "pos")
-     .write.mode(mode).option("compression", "zstd").partitionBy("chrom").parquet(path))
+     .write.mode(mode).options(compression="zstd", **filters).partitionBy("chrom").parquet(path))
 
 
 def shard_paths(spark: SparkSession, path: str) -> list[str]:

@@ -29,13 +29,14 @@ LINE_SCHEMA = "line_id bigint, file_name string, line_no bigint, line string"
 LINE = ["file_name", "line_no"]
 
 
-def _before(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
+def earlier_batches(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
     """What earlier batches wrote; the folder is made if it is not there yet."""
     spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
     return spark.read.schema(schema).parquet(path).where(F.col("batch_id") < batch_id)
 
 
-def _replace(rows: DataFrame, path: str, *partitions: str) -> None:
+def replace_batch(rows: DataFrame, path: str, *partitions: str) -> None:
+    """Write ``rows``, replacing only the partitions they belong to."""
     (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
      .partitionBy(*partitions).parquet(path))
 
@@ -45,20 +46,20 @@ def annotate_batch(batch: DataFrame, batch_id: int, table_path: str, lines_path:
                    acmg_lines: DataFrame | None) -> None:
     """Annotate what one batch of lines completes, and record it under the batch's id."""
     spark = batch.sparkSession
-    known = _before(spark, lines_path, LINE_SCHEMA + ", batch_id bigint", batch_id)
+    known = earlier_batches(spark, lines_path, LINE_SCHEMA + ", batch_id bigint", batch_id)
     new = materialize(batch.select("line_id", *LINE, "line").join(known, LINE, "left_anti").dropDuplicates(LINE))
-    _replace(new.withColumn("batch_id", F.lit(batch_id).cast("long")), lines_path, "batch_id")
+    replace_batch(new.withColumn("batch_id", F.lit(batch_id).cast("long")), lines_path, "batch_id")
 
     touched = new.select("file_name").distinct()
     lines = known.drop("batch_id").join(touched, "file_name", "left_semi").unionByName(new)
-    written = (_before(spark, table_path, "source_file string, line_no bigint, batch_id bigint", batch_id)
+    written = (earlier_batches(spark, table_path, "source_file string, line_no bigint, batch_id bigint", batch_id)
                .select(F.col("source_file").alias("file_name"), "line_no"))
     # Header lines are never in the table, so they stay.
     open_lines = materialize(lines.join(written, LINE, "left_anti"))
     picked = picked_with_source(open_lines, gene_ids, gene_modes, omim_rows, acmg_lines)
     # Range partitioning on (chrom, pos) keeps each task's rows within few
     # chromosome folders while splitting a chromosome that holds most rows.
-    _replace(picked.withColumnRenamed("file_name", "source_file").withColumn("batch_id", F.lit(batch_id).cast("long"))
+    replace_batch(picked.withColumnRenamed("file_name", "source_file").withColumn("batch_id", F.lit(batch_id).cast("long"))
              .repartitionByRange("chrom", "pos").sortWithinPartitions("chrom", "pos"), table_path, "chrom", "batch_id")
 
 
