@@ -34,7 +34,7 @@ class Encoder(dict):
 
     A space before a word always starts a token, so words can be encoded one
     by one.  A space inside a longer run of white space need not, and texts
-    with such a space are encoded whole.
+    with such a space or the name of a special token are encoded whole.
     """
 
     inside_run = re.compile(r" (?<=\s\s)(?:\s|\Z)")
@@ -44,7 +44,7 @@ class Encoder(dict):
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.marks = {mark: self.encode(mark) for mark in ".,;:!?"}
 
     def encode(self, text: str) -> bytes:
@@ -61,7 +61,7 @@ class Encoder(dict):
         return ids
 
     def __call__(self, text: str) -> bytes:
-        if self.inside_run.search(text):
+        if self.inside_run.search(text) or any(name in text for name in self.special):
             return self.encode(text)
         first, *words = text.split(" ")
         return self.encode(first) + b"".join(map(self.__getitem__, words))
