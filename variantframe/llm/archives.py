@@ -34,6 +34,8 @@ ARCHIVE, INDEX = "archive/data.warc.gz", "indexes/index.cdxj"
 LEAST_SHARED = 1000
 #: Bytes of records that one range read covers at most, if they are more than one.
 RANGE = 8 << 20
+#: Range reads of one task, once every core has some.
+RANGES = 16
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -77,7 +79,10 @@ def write_packages(pages: DataFrame, folder: str, date: datetime | None = None)
     digests = bodies.where(F.octet_length("payload") >= LEAST_SHARED).select("page_id", F.sha1("payload").alias("sha1"))
     originals = materialize(digests.groupBy("sha1").agg(F.max("page_id").alias("original"), F.count("*").alias("n"))
                             .where("n > 1").drop("n"))
-    told = (bodies.withColumn("sha1", F.when(F.octet_length("payload") >= LEAST_SHARED, F.sha1("payload")))
+    # Smaller pages match no digest; keys of their own keep them from meeting in one task.
+    key = F.when(F.octet_length("payload") >= LEAST_SHARED, F.sha1("payload")).otherwise(
+        F.concat(F.lit("small "), F.coalesce(F.xxhash64("page_id", "url"), F.lit(0)).cast("string")))
+    told = (bodies.withColumn("sha1", key)
             .join(originals, "sha1", "left")
             .select("page_id", "url", "payload",
                     F.when(~F.col("page_id").eqNullSafe(F.col("original")), F.col("original")).alias("original")))
@@ -211,6 +216,10 @@ def read_packages(packages: DataFrame) -> DataFrame:
                 at += length
             yield pa.RecordBatch.from_pylist(pages, schema=schema)
 
-    return (record_ranges(packages).repartition("path", "offset").mapInArrow(
+    # The rows are small and what they point at is large, so their number decides how many tasks read it.
+    ranges = materialize(record_ranges(packages))
+    count = ranges.count()
+    tasks = max(1, count // RANGES, min(count, packages.sparkSession.sparkContext.defaultParallelism))
+    return (ranges.repartition(tasks, "path", "offset").mapInArrow(
         rows, "page_id bigint, url string, record_type string, refers_to bigint, payload_bytes bigint, "
               "payload_digest string, payload binary"))
