@@ -256,8 +256,11 @@ def remove_repeated(docs: DataFrame, length: int = LENGTH, keep_text: bool = Fal
     total = stored.agg(F.sum("bytes")).first()[0] or 0
     answer = "struct<group: bigint, n: bigint, earlier: binary, others: binary>"
     blocks = stored.withColumn("told", F.array().cast(f"array<array<{answer}>>"))
+    # The rows are small and the texts they point at are large, so the bytes of text decide the number of tasks.
+    tasks = max(total // GROUP + 1, docs.sparkSession.sparkContext.defaultParallelism)
     for _ in range(3):
-        blocks = ask(blocks, total // GROUP + 1, length)
+        blocks = ask(blocks.repartition(tasks, "path", "part"), total // GROUP + 1, length)
+    blocks = blocks.repartition(tasks, "path", "part")
 
     schema = pa.schema([("doc_id", pa.int64()), ("n_bytes", pa.int64()), ("n_removed", pa.int64()),
                         ("n_spans", pa.int64()), ("kept_sha256", pa.string()), ("kept", pa.binary())])
