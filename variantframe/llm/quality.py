@@ -121,14 +121,20 @@ def held_out(doc_id):
     return F.crc32(F.coalesce(doc_id.cast("string"), F.lit("")).cast("binary")) % 5 == 0
 
 
-def learn(stats: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS) -> Forest:
-    """Trees grown on at most ``train_rows`` labelled documents outside the held-out fifth."""
+def learn(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_ROWS) -> Forest:
+    """Trees grown on at most ``train_rows`` labelled documents outside the held-out fifth.
+
+    ``docs`` have a doc_id and stats, or else a text; then only the texts that are learned from are looked at.
+    """
     known = labels.where("quality IS NOT NULL AND doc_id IS NOT NULL").where(~held_out(F.col("doc_id")))
-    labelled = stats.join(known.select("doc_id", "quality"), "doc_id")
+    labelled = docs.join(known.select("doc_id", "quality"), "doc_id")
     # The lowest hashes lie below this bound; without it every task would send train_rows rows to be merged.
     share = min(1.0, (2 * train_rows + 100) / max(1, labelled.count()))
-    sample = (labelled.where(F.xxhash64("doc_id") <= int(share * (2 ** 64 - 2 ** 12)) - 2 ** 63)
-              .orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(train_rows).select("stats", "quality").collect())
+    sample = labelled.where(F.xxhash64("doc_id") <= int(share * (2 ** 64 - 2 ** 12)) - 2 ** 63)
+    if "stats" not in docs.columns:
+        sample = document_statistics(sample.select(F.struct("doc_id", "quality").alias("doc_id"), "text")).select(
+            "doc_id.*", "stats")
+    sample = sample.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(train_rows).select("stats", "quality").collect()
     return grow(np.array([r.stats for r in sample]).reshape(len(sample), len(NAMES)),
                 np.array([float(r.quality > 0) for r in sample]))
 
@@ -158,7 +164,7 @@ def quality_scores(docs: DataFrame, labels: DataFrame, train_rows: int = TRAIN_R
 
 def drop_rejected(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """``docs`` without the rows whose text is predicted to be of low quality."""
-    forest = learn(materialize(document_statistics(docs)), labels)
+    forest = learn(docs.select("doc_id", "text"), labels)
 
     # Each row is judged where it stands, so that no key has to lead back to it.
     def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
