@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from variantframe.checkpoints import materialize, numbered, without_rows
+from variantframe.checkpoints import materialize
+from variantframe.llm.rows import numbered, without_rows
 
 WINDOW, SHINGLE = 10, 3
 #: What separates words: all of ASCII but digits and lower-case letters.
@@ -120,6 +121,6 @@ def contaminated(docs: DataFrame, items: DataFrame, window: int = WINDOW, shingl
 
 def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``docs`` without the rows that hold a window of the benchmark."""
-    rows = numbered(docs)
-    hit = contaminated(rows.select(F.col("_row").alias("doc_id"), "text"), items).where("contaminated")
-    return without_rows(rows, hit.select(F.col("doc_id").alias("_row")))
+    rows, number = numbered(docs)
+    hit = contaminated(rows.select(F.col(number).alias("doc_id"), "text"), items).where("contaminated")
+    return without_rows(rows, number, hit.select(F.col("doc_id").alias(number)))

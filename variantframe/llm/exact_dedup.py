@@ -15,7 +15,8 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from variantframe.checkpoints import materialize, numbered, without_rows
+from variantframe.checkpoints import materialize
+from variantframe.llm.rows import numbered, without_rows
 
 MIN_CHARS, MAX_CHARS = 1024, 8192
 
@@ -73,6 +74,6 @@ def exact_duplicates(docs: DataFrame, bits: int = 64) -> DataFrame:
 
 def drop_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each group of equal texts: one with the largest doc_id, or any if none has a doc_id."""
-    rows = numbered(docs)
-    found = exact_duplicates(rows.select(F.struct("doc_id", "_row").alias("doc_id"), "text"))
-    return without_rows(rows, found.where(~F.col("kept")).select("doc_id._row"))
+    rows, number = numbered(docs)
+    found = exact_duplicates(rows.select(F.struct("doc_id", number).alias("doc_id"), "text"))
+    return without_rows(rows, number, found.where(~F.col("kept")).select(f"doc_id.{number}"))

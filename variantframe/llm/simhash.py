@@ -19,8 +19,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from variantframe.checkpoints import materialize, numbered, without_rows
+from variantframe.checkpoints import materialize
 from variantframe.llm.components import connected_components
+from variantframe.llm.rows import numbered, without_rows
 
 SHINGLE, RADIUS, SEED = 3, 2, 42
 #: Fingerprints compared with each other at once; larger groups are cut into pairs of such blocks.
@@ -185,10 +186,10 @@ def drop_near_duplicates(docs: DataFrame, shingle: int = SHINGLE, radius: int =
 
     Rows without doc_id are linked like all others.
     """
-    rows = numbered(docs)
-    groups = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle, radius)
-    members = materialize(groups.select(F.col("doc_id").alias("_row"), "component_id")
-                          .join(rows.select("_row", "doc_id"), "_row"))
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", "_row"))
-    kept = members.groupBy("component_id").agg(first.alias("first")).select("first._row")
-    return without_rows(rows, members.join(kept, "_row", "left_anti"))
+    rows, number = numbered(docs)
+    groups = near_duplicates(rows.select(F.col(number).alias("doc_id"), "text"), shingle, radius)
+    members = materialize(groups.select(F.col("doc_id").alias(number), "component_id")
+                          .join(rows.select(number, "doc_id"), number))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("without"), "doc_id", number))
+    kept = members.groupBy("component_id").agg(first.alias("first")).select(f"first.{number}")
+    return without_rows(rows, number, members.join(kept, number, "left_anti"))
