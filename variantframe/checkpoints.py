@@ -14,11 +14,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-#: Row numbers that fit easily in a task's memory.
-SENT_ROWS = 1 << 20
-
 
 def checkpoint_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder; raises on a cluster without one."""
@@ -42,24 +37,3 @@ def materialize(df: DataFrame) -> DataFrame:
 def output_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder name under the checkpoint folder for a job's files."""
     return f"{checkpoint_folder(spark).rstrip('/')}/variantframe-{name}-{uuid.uuid4().hex}"
-
-
-def numbered(df: DataFrame) -> DataFrame:
-    """A stored copy of ``df`` with a number of its own for every row, in the column ``_row``.
-
-    The copy is what makes the numbers last: computed anew, rows could come in another order.
-    """
-    folder = output_folder(df.sparkSession, "rows")
-    df.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder, compression="zstd")
-    return df.sparkSession.read.parquet(folder)
-
-
-def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``rows``, as ``numbered`` gives them, without those whose ``_row`` is in ``dropped``; the number goes too.
-
-    Up to ``SENT_ROWS`` numbers are sent to every executor, so that the rows themselves stay where they are.
-    """
-    gone = materialize(dropped.select("_row"))
-    if gone.count() <= SENT_ROWS:
-        gone = F.broadcast(gone)
-    return rows.join(gone, "_row", "left_anti").drop("_row")
