@@ -36,3 +36,19 @@ def test_ids_are_those_of_the_tokenizer(text):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     ids = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
     assert packing.Encoder(path)(text) == b"".join(i.to_bytes(4, "little") for i in ids)
+
+
+PARTS = ["a", "Zé", "the", " ", "  ", "\n", "\n\n", ".", ",#", "'s", "'", "9", "\t", "\r\n", "!!", "日本", " ", "Don't", "ß.", "\x85"]
+
+
+def test_words_are_encoded_as_in_the_whole_text():
+    import random
+
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    encode, tokenizer, rng = packing.Encoder(path), Tokenizer.from_file(path), random.Random(3)
+    for _ in range(5000):
+        text = "".join(rng.choices(PARTS, k=rng.randint(1, 9)))
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert encode(text) == b"".join(i.to_bytes(4, "little") for i in ids), repr(text)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import re
 import zlib
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 
@@ -35,17 +36,25 @@ class Encoder(dict):
     A space before a word always starts a token, so words can be encoded one
     by one.  A space inside a longer run of white space need not, and texts
     with such a space or the name of a special token are encoded whole.
+    Of a word made of letters alone, only the merges are left to the tokenizer.
     """
 
+    letters = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
+    marks = re.compile(r"(?<=[A-Za-z0-9À-ÖØ-öø-ÿ])[.,;:!?#$%&*]+\Z")
     inside_run = re.compile(r" (?<=\s\s)(?:\s|\Z)")
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model = self.tokenizer.model
+        as_bytes = ByteLevel(add_prefix_space=False, use_regex=False)
+        # How the merges spell a space and each letter: one sign for each byte.
+        self.signs = {c: as_bytes.pre_tokenize_str(chr(c))[0][0] for c in range(32, 256) if chr(c) == " " or chr(c).isalpha()}
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.marks = {mark: self.encode(mark) for mark in ".,;:!?"}
+        self.parts: dict[str, bytes] = {}
 
     def encode(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
@@ -53,13 +62,25 @@ class Encoder(dict):
     def __missing__(self, word: str) -> bytes:
         if len(self) >= MEMORY:
             self.clear()
-        if word[-1:] in self.marks and word[-2:-1].isalnum():  # a mark after a letter or digit starts a token
-            ids = self[word[:-1]] + self.marks[word[-1]]
+            self.parts.clear()
+        head, line, tail = word.rpartition("\n")
+        if head and tail and not (head[-1].isspace() or tail[0].isspace()):  # a single line end is a token
+            ids = self[head] + self.part(line + tail)
+        elif marks := self.marks.search(word):  # marks after a letter or digit start a token
+            ids = self[word[:marks.start()]] + self.part(marks[0])
+        elif self.letters.fullmatch(word):
+            ids = array("I", [t.id for t in self.model.tokenize(f" {word}".translate(self.signs))]).tobytes()
         else:
             ids = self.encode(" " + word)
         self[word] = ids
         return ids
 
+    def part(self, text: str) -> bytes:
+        """The ids of a part of a word, remembered like those of words."""
+        if text not in self.parts:
+            self.parts[text] = self.encode(text)
+        return self.parts[text]
+
     def __call__(self, text: str) -> bytes:
         if self.inside_run.search(text) or any(name in text for name in self.special):
             return self.encode(text)
