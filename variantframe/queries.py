@@ -484,16 +484,19 @@ def target_coverage(spark, folder, targets="kit_a_targets.bed"):
     return G.target_coverage(reads, lines, _bed_file(spark, folder, targets))
 
 
-def set_read_group(spark, folder, rg_id="rg1", sample="sample1", library="lib1", platform="ILLUMINA"):
-    return R.set_read_group(_t(spark, folder, "read_lines"), rg_id, sample, library, platform)
+def set_read_group(spark, folder, rg_id="rg1", sample="sample1", library="lib1", platform="ILLUMINA", file=None):
+    """The lines of all SAM files, or of ``file`` alone, with one read group."""
+    lines = _t(spark, folder, "read_lines")
+    return R.set_read_group(lines if file is None else lines.where(lines.file_name == file), rg_id, sample, library,
+                            platform)
 
 
 def export_fastq(spark, folder, out=None):
     """Mate records of complete pairs; ``out`` gets them as FASTQ text in ``mate1`` and ``mate2``."""
-    records = R.export_fastq(sam.sam_records(_t(spark, folder, "read_lines")))
+    records = R.mate_records(sam.sam_records(_t(spark, folder, "read_lines")))
     if out is not None:
         R.write_fastq(records, f"{out}/mate1", f"{out}/mate2")
-    return records
+    return records.drop("file_name")
 
 
 # -- exports ---------------------------------------------------------------
