@@ -5,21 +5,22 @@ spread over many of them and over many batches, its header after its records,
 and it may be delivered again.  A line is known by its file name and number,
 and three tables hold what has happened:
 
-* ``lines/batch_id=<n>``: the lines that batch n brought and no earlier one;
-* ``table/chrom=<c>/batch_id=<n>``: the annotated records that became
-  complete with batch n.
-
-Each batch looks at the files it touches: their header lines so far, and those
-of their records that are not in the table yet.  A record that cannot be
-annotated before its header arrives is thus taken up when it does.  All
-writes replace the partitions of their own batch, and all reads look at
-earlier batches only, so a batch that is replayed after a stop writes exactly
-what the interrupted attempt wrote.
+* ``lines/part=<p>/batch_id=<n>``: the lines that batch n brought and no earlier one;
+* ``written/part=<p>/batch_id=<n>``: those of them that are in the annotated table since batch n;
+* the annotated table, ``chrom=<c>/batch_id=<n>``: the records that became complete with batch n.
+
+``part`` follows from the file name, so a batch reads the parts of its own
+files only, however much has arrived before.  Of these files it takes the
+header lines so far and the records that are not in the annotated table yet.
+A record that cannot be annotated before its header arrives is thus taken up
+when it does.  All writes replace the partitions of their own batch, and all
+reads look at earlier batches only, so a batch that is replayed after a stop
+writes exactly what the interrupted attempt wrote.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from variantframe.checkpoints import materialize
@@ -27,6 +28,8 @@ from variantframe.plans.annotate import picked_with_source
 
 LINE_SCHEMA = "line_id bigint, file_name string, line_no bigint, line string"
 LINE = ["file_name", "line_no"]
+#: Parts that stored lines are dealt to by file name.
+FILE_PARTS = 256
 
 
 def earlier_batches(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame:
@@ -41,26 +44,46 @@ def replace_batch(rows: DataFrame, path: str, *partitions: str) -> None:
      .partitionBy(*partitions).parquet(path))
 
 
+def file_part() -> Column:
+    """The part that a line's file belongs to."""
+    return F.pmod(F.xxhash64("file_name"), F.lit(FILE_PARTS)).cast("int")
+
+
+def earlier_lines(spark: SparkSession, path: str, schema: str, batch_id: int, parts: list[int]) -> DataFrame:
+    """The rows of earlier batches in the given parts; the scan skips all other parts."""
+    stored = earlier_batches(spark, path, f"{schema}, part int, batch_id bigint", batch_id)
+    return stored.where(F.col("part").isin(parts)).drop("part", "batch_id")
+
+
+def store_lines(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Store lines under their part and batch; the lines of a large file spread over several tasks."""
+    rows = rows.withColumns({"part": file_part(), "batch_id": F.lit(batch_id).cast("long")})
+    replace_batch(rows.repartitionByRange("part", *LINE), path, "part", "batch_id")
+
+
 def annotate_batch(batch: DataFrame, batch_id: int, table_path: str, lines_path: str,
                    gene_ids: DataFrame, gene_modes: DataFrame, omim_rows: DataFrame,
                    acmg_lines: DataFrame | None) -> None:
     """Annotate what one batch of lines completes, and record it under the batch's id."""
     spark = batch.sparkSession
-    known = earlier_batches(spark, lines_path, LINE_SCHEMA + ", batch_id bigint", batch_id)
+    parts = [r.part for r in batch.select(file_part().alias("part")).distinct().collect()]
+    known = earlier_lines(spark, f"{lines_path}/lines", LINE_SCHEMA, batch_id, parts)
     new = materialize(batch.select("line_id", *LINE, "line").join(known, LINE, "left_anti").dropDuplicates(LINE))
-    replace_batch(new.withColumn("batch_id", F.lit(batch_id).cast("long")), lines_path, "batch_id")
+    store_lines(new, f"{lines_path}/lines", batch_id)
 
     touched = new.select("file_name").distinct()
-    lines = known.drop("batch_id").join(touched, "file_name", "left_semi").unionByName(new)
-    written = (earlier_batches(spark, table_path, "source_file string, line_no bigint, batch_id bigint", batch_id)
-               .select(F.col("source_file").alias("file_name"), "line_no"))
+    lines = known.join(touched, "file_name", "left_semi").unionByName(new)
+    written = earlier_lines(spark, f"{lines_path}/written", "file_name string, line_no bigint", batch_id, parts)
     # Header lines are never in the table, so they stay.
     open_lines = materialize(lines.join(written, LINE, "left_anti"))
     picked = picked_with_source(open_lines, gene_ids, gene_modes, omim_rows, acmg_lines)
     # Range partitioning on (chrom, pos) keeps each task's rows within few
     # chromosome folders while splitting a chromosome that holds most rows.
     replace_batch(picked.withColumnRenamed("file_name", "source_file").withColumn("batch_id", F.lit(batch_id).cast("long"))
-             .repartitionByRange("chrom", "pos").sortWithinPartitions("chrom", "pos"), table_path, "chrom", "batch_id")
+                  .repartitionByRange("chrom", "pos").sortWithinPartitions("chrom", "pos"), table_path, "chrom", "batch_id")
+    added = earlier_batches(spark, table_path, "source_file string, line_no bigint, batch_id bigint", batch_id + 1)
+    store_lines(added.where(F.col("batch_id") == batch_id).select(F.col("source_file").alias("file_name"), "line_no"),
+                f"{lines_path}/written", batch_id)
 
 
 def start_incremental_annotation(spark: SparkSession, input_path: str, table_path: str,
