@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+#: Files whose footers are looked at together.
+FOOTERS_AT_ONCE = 16
+
 
 def parquet_scan_dir(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Open a directory of shards as one table; an empty or missing path is an error."""
@@ -55,19 +61,36 @@ def _conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def shards_by_schema(spark: SparkSession, path: str) -> list[tuple[StructType, list[str]]]:
+    """The Parquet files below ``path``, grouped by the columns and types they were written with.
+
+    Only footers are read, several at a time.  Columns that folder names such
+    as ``chrom=chr1`` stand for are among the columns.
+    """
+    def schema_of(file: str) -> StructType:
+        return spark.read.option("basePath", path).parquet(file).schema
+
+    files = shard_paths(spark, path)
+    groups: dict[str, tuple[StructType, list[str]]] = {}
+    with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+        for file, schema in zip(files, pool.map(schema_of, files)):
+            groups.setdefault(schema.simpleString(), (schema, []))[1].append(file)
+    return list(groups.values())
+
+
 def compact_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Union of all shards below ``path`` in ``schema``'s column order and types.
 
     Shards written by different tools may type an all-null column
     differently, which breaks ``mergeSchema`` and explicit-schema reads;
-    each shard is therefore read with its own schema and cast (a value that
-    does not cast becomes null).  Rows are neither dropped nor repeated.
+    shards of equal types are therefore read together, with their own types,
+    and cast (a value that does not cast becomes null).  The plan has one
+    branch for each set of types, however many files there are.  Rows are
+    neither dropped nor repeated.
     """
-    parts = [_conform(spark.read.parquet(p), schema) for p in shard_paths(spark, path)]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    parts = [_conform(spark.read.option("basePath", path).schema(own).parquet(*files), schema)
+             for own, files in shards_by_schema(spark, path)]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def write_compacted(table: DataFrame, path: str, single_file: bool = False,
