@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from variantframe.functions.text import blank_to_null, strip_ws
 from variantframe.operators.joins import broadcast_if_small
+from variantframe.sources.lines import computed_once
 from variantframe.sources.lookups import hgnc_key
 
 # CSQ sub-fields carried into the annotated table and their column names, in
@@ -143,7 +144,8 @@ def usable_records(records: DataFrame, catalog: DataFrame, mapping=None) -> Data
          .where(F.array_contains(F.col("standard_contigs"), F.col("chrom")))
          .withColumn("alt", F.get(F.col("alts"), 0))
          .withColumn("csq", F.when(F.col("info").getItem("CSQ") != "", csq_entries(F.col("info")))))
-    return r.withColumn("usable", F.col("alt").isNotNull() & (F.col("alt") != "") & F.col("csq").isNotNull())
+    return computed_once(r).withColumn(
+        "usable", F.col("alt").isNotNull() & (F.col("alt") != "") & F.col("csq").isNotNull())
 
 
 def first_picked(csq: Column) -> Column:
@@ -154,10 +156,15 @@ def last_picked(csq: Column) -> Column:
     return F.try_element_at(F.filter(csq, is_picked), F.lit(-1))
 
 
+def filled(entry: Column) -> Column:
+    """An entry with null for its blank fields."""
+    return F.transform(entry, blank_to_null)
+
+
 def project_entry(entry: Column, mapping=None) -> list[Column]:
-    """All mapped fields of one entry; blank or missing fields become null."""
+    """All mapped fields of one entry that :func:`filled` gave; missing fields become null."""
     mapping = mapping or CSQ_FIELD_MAPPING
-    return [blank_to_null(field(entry, src)).alias(out) for src, out in mapping]
+    return [field(entry, src).alias(out) for src, out in mapping]
 
 
 def entry_gene_keys(entry: Column) -> tuple[Column, Column]:

@@ -73,11 +73,12 @@ def _from_entry(df: DataFrame, entry, mapping, ad_as_depth: bool = False, keep:
     key, sym = C.entry_gene_keys(entry)
     g = genotype_columns(F.col("fmt"))
     ad = g["alt_depth"] if ad_as_depth else g["ad"]
-    return df.select(
+    # A column of its own: many fields are read from it, and each would look for blanks by itself.
+    return df.withColumn("_filled", C.filled(entry)).select(
         *SOURCE_COLUMNS, *keep, "chrom", "pos", "ref", "alt", "qual",
         key.alias("_hgnc_key"), sym.alias("_symbol"),
         g["gt"].alias("gt"), g["dp"].alias("dp"), g["gq"].alias("gq"), ad.alias("ad"),
-        *C.project_entry(entry, mapping), _label(entry))
+        *C.project_entry(F.col("_filled"), mapping), _label(entry))
 
 
 def _add_omim(df: DataFrame, gene_modes: DataFrame, omim_rows: DataFrame) -> DataFrame:

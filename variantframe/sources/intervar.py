@@ -33,13 +33,13 @@ def _acmg_rows(lines: DataFrame) -> DataFrame:
     positions = [(F.array_position(names, src) - 1).alias("i_" + col)
                  for col, src in ACMG_SOURCE_COLUMNS.items()]
     layout = broadcast_if_small(headers.select("file_name", "header_no", *positions))
-    f = F.split("line", "\t", -1)
 
     def field(col):
         i = F.col("i_" + col)
-        return F.when(i >= 0, F.get(f, i))
+        return F.when(i >= 0, F.get("f", i))
 
-    rows = (lines.join(layout, "file_name")
+    # Split before the join: filters on the fields become part of its condition and would split the line for each.
+    rows = (lines.select("file_name", "line_no", F.split("line", "\t", -1).alias("f")).join(layout, "file_name")
             .where(F.col("line_no") > F.col("header_no"))
             .select("file_name", "line_no",
                     *[field(c).alias(c) for c in ACMG_SOURCE_COLUMNS]))

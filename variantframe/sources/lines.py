@@ -31,17 +31,25 @@ def spread(df: DataFrame) -> DataFrame:
 
     The optimizer would push filters on parsed fields (a CSQ split, an INFO
     map) below the round-robin exchange, back onto the one or two scan
-    tasks.  An ``observe`` node (counting the lines read) sits on top of the
-    exchange; filters are not pushed through it, so parsing runs on every
+    tasks; :func:`computed_once` keeps them above it, so parsing runs on every
     core.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
-        name = f"lines_read_{uuid.uuid4().hex}"
-        return df.repartition(cores).observe(name, F.count(F.lit(1)).alias("lines"))
+        return computed_once(df.repartition(cores))
     return df
 
 
+def computed_once(df: DataFrame) -> DataFrame:
+    """``df`` with an ``observe`` node (counting its rows) on top, which filters are not pushed through.
+
+    A filter on a parsed column would otherwise move below the parsing and
+    parse the text again for each time it names the column.  Unused columns
+    are still left out.
+    """
+    return df.observe(f"rows_{uuid.uuid4().hex}", F.count(F.lit(1)).alias("rows"))
+
+
 def read_text_lines(spark: SparkSession, path: str) -> DataFrame:
     """Read text files (plain or gzip) into a line table.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from variantframe.functions.contigs import STANDARD_CONTIGS
 from variantframe.functions.text import file_stem, to_double, to_int, to_long
-from variantframe.sources.lines import data_lines
+from variantframe.sources.lines import computed_once, data_lines
 
 RECORD_COLUMNS = ["file_name", "line_no", "chrom", "pos", "id", "ref", "alts", "qual",
                   "filters", "info", "fmt"]
@@ -45,8 +45,7 @@ def _fmt_map(fields: Column) -> Column:
 
 
 def _split_records(lines: DataFrame) -> DataFrame:
-    return (data_lines(lines)
-            .select("file_name", "line_no", F.split("line", "\t", -1).alias("f")))
+    return computed_once(data_lines(lines).select("file_name", "line_no", F.split("line", "\t", -1).alias("f")))
 
 
 def vcf_records(lines: DataFrame) -> DataFrame:
