@@ -119,6 +119,20 @@ def test_apply_uses_cycle_then_quality_then_reported(spark):
     assert got[4] == "*"
 
 
+def test_qualities_are_looked_up_by_index(spark):
+    known = {(30, 1): 12, (2, 1): 3, (30, 4): 25, (41, -1): 38, (30, -3): 19}
+    table = spark.createDataFrame(
+        [("", quality, cycle, 10**9, 10**6, new) for (quality, cycle), new in known.items()],
+        "read_group string, reported_quality int, cycle int, observations long, mismatches long, empirical_quality int")
+    reads = spark.createDataFrame([("f", 1, 0, None, q(30, 30, 5, 30)), ("f", 2, 128, None, q(41, 2, 30)), ("f", 3, 0, None, q(2))],
+                                  "file_name string, line_no long, flag int, read_group string, qual string")
+    applied = Q.apply_recalibration(reads, table)
+    # The table has one mismatch in a thousand for every quality, so 30 wherever a cycle is unknown.
+    assert {r.line_no: r.qual for r in applied.collect()} == {1: q(12, 30, 5, 25), 2: q(38, 30, 19), 3: q(3)}
+    # A map is searched from its start for every base.
+    assert "map_from_entries" not in applied._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_prepare_reads_drops_unknown_contigs_and_ranks(spark, data_root):
     folder = f"{data_root}/sf0.001"
     out = prepare_reads(read_table(spark, folder, "read_lines"), read_table(spark, folder, "genome_lines"))

@@ -17,8 +17,8 @@ Plan shape:
   ``groupBy`` whose partial aggregation collapses those rows map-side to at
   most one row per (read group, quality, cycle) per task, so the shuffle is
   tiny whatever the coverage or skew.
-* Applying the table needs one map per read group (qualities x cycles,
-  bounded by the read length, not by the data).  The maps are broadcast
+* Applying the table needs one array per read group (cycles x qualities,
+  bounded by the read length, not by the data).  The arrays are broadcast
   when the table's row count is below the broadcast bound, and every read's
   qualities are rewritten in one expression -- no explode of the reads.
 """
@@ -181,14 +181,36 @@ def quality_table(table: DataFrame, prior_weight: int = PRIOR_WEIGHT) -> DataFra
     return t.withColumn("empirical_quality", phred(F.col("_rate")))
 
 
-def _maps(table: DataFrame) -> DataFrame:
-    """One row per read group: cycle-level and quality-level maps to empirical quality."""
-    fine = (table.groupBy("read_group").agg(F.map_from_entries(F.collect_list(F.struct(
-        F.concat_ws(":", F.col("reported_quality").cast("string"), F.col("cycle").cast("string")),
-        F.col("empirical_quality")))).alias("_by_cycle")))
-    coarse = (quality_table(table).groupBy("read_group").agg(F.map_from_entries(F.collect_list(F.struct(
-        F.col("reported_quality"), F.col("empirical_quality")))).alias("_by_quality")))
-    return fine.join(coarse, "read_group", "full")
+def _cycle_index(cycle: Column) -> Column:
+    """Index of a cycle in its read group's array, which holds the cycles of both mates in turn."""
+    return (2 * F.abs(cycle) - F.when(cycle < 0, 1).otherwise(2)).cast("int")
+
+
+def _by_quality() -> Column:
+    """Aggregate to the lowest reported quality and the empirical ones from there on, null where none is known."""
+    known = F.collect_list(F.struct("reported_quality", "empirical_quality"))
+    low, high = F.min("reported_quality"), F.max("reported_quality")
+    return F.struct(low.alias("low"), F.transform(F.sequence(low, high), lambda q: F.get(
+        F.filter(known, lambda k: k["reported_quality"] == q), 0)["empirical_quality"]).alias("values"))
+
+
+def _look_up(qualities: Column, reported: Column) -> Column:
+    return F.get(qualities["values"], reported - qualities["low"])
+
+
+def _arrays(table: DataFrame) -> DataFrame:
+    """One row per read group: empirical qualities by cycle and reported quality, and by the latter alone.
+
+    Every base looks one up, so they are found by index: a map would be
+    searched from its start each time.
+    """
+    cycles = table.groupBy("read_group", _cycle_index(F.col("cycle")).alias("_at")).agg(_by_quality().alias("_known"))
+    every = cycles.groupBy("read_group").agg(F.max("_at").alias("_last")).select(
+        "read_group", F.explode(F.sequence(F.lit(0), "_last")).alias("_at"))
+    fine = every.join(cycles, ["read_group", "_at"], "left").groupBy("read_group").agg(F.transform(
+        F.array_sort(F.collect_list(F.struct("_at", "_known"))), lambda c: c["_known"]).alias("_by_cycle"))
+    coarse = quality_table(table).groupBy("read_group").agg(_by_quality().alias("_by_quality"))
+    return fine.join(coarse, "read_group")
 
 
 def apply_recalibration(reads: DataFrame, table: DataFrame, keep_original: bool = True) -> DataFrame:
@@ -200,20 +222,20 @@ def apply_recalibration(reads: DataFrame, table: DataFrame, keep_original: bool
     ``keep_original`` the reported qualities are kept in ``original_qual``.
     """
     table = materialize(table)
-    maps = _maps(table).withColumnRenamed("read_group", "_rg")
-    # The maps hold one entry per table row; broadcast them only when the
-    # table itself is small, else join on the read group (adaptive execution
-    # splits a read group that holds most reads).
+    arrays = _arrays(table).withColumnRenamed("read_group", "_rg")
+    # The arrays hold about one entry per table row; broadcast them only when
+    # the table itself is small, else join on the read group (adaptive
+    # execution splits a read group that holds most reads).
     if table.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
-        maps = F.broadcast(maps)
-    r = reads.join(maps, F.coalesce(F.col("read_group"), F.lit("")) == F.col("_rg"), "left")
+        arrays = F.broadcast(arrays)
+    r = reads.join(arrays, F.coalesce(F.col("read_group"), F.lit("")) == F.col("_rg"), "left")
     r = r.withColumn("_quals", F.split("qual", ""))
     n = F.length("qual")
 
     def new_q(i):
         q = F.ascii(F.get("_quals", i)) - 33
-        key = F.concat_ws(":", q.cast("string"), machine_cycle(i, n, F.col("flag")).cast("string"))
-        v = F.coalesce(F.col("_by_cycle")[key], F.col("_by_quality")[q], q)
+        cycle = F.get("_by_cycle", _cycle_index(machine_cycle(i, n, F.col("flag"))))
+        v = F.coalesce(_look_up(cycle, q), _look_up(F.col("_by_quality"), q), q)
         return F.chr(v + 33)
 
     recal = F.array_join(F.transform(F.sequence(F.lit(0), n - 1), new_q), "")
