@@ -2,6 +2,7 @@
 
 from pyspark.sql import functions as F
 
+from variantframe.streaming import incremental
 from variantframe.streaming.incremental import LINE_SCHEMA, earlier_lines, file_part, store_lines
 
 
@@ -24,3 +25,16 @@ def test_a_batch_reads_only_the_parts_of_its_files(spark, tmp_path):
     assert read and all(f"part={part}/" in name for name in read)
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "(part#" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_small_files_share_a_batch(spark, tmp_path, monkeypatch):
+    inbox = str(tmp_path / "inbox")
+    spark.createDataFrame([(n, f"f{n}.vcf", 1, "line") for n in range(6)], LINE_SCHEMA).repartition(6).write.parquet(inbox)
+    files = len(spark.read.parquet(inbox).inputFiles())
+    lookup = spark.range(1)
+    for limit, expected in ((None, 1), (1, files)):
+        batches = []
+        monkeypatch.setattr(incremental, "annotate_batch", lambda lines, number, *_: batches.append(lines.count()))
+        incremental.start_incremental_annotation(spark, inbox, "", "", str(tmp_path / f"progress{limit}"), lookup, lookup,
+                                                 lookup, files_per_batch=limit).awaitTermination()
+        assert len(batches) == expected and sum(batches) == 6

@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from variantframe.checkpoints import materialize
+from variantframe.functions.text import file_stem
 from variantframe.plans.annotate import picked_with_source
 
 LINE_SCHEMA = "line_id bigint, file_name string, line_no bigint, line string"
@@ -71,8 +72,12 @@ def annotate_batch(batch: DataFrame, batch_id: int, table_path: str, lines_path:
     new = materialize(batch.select("line_id", *LINE, "line").join(known, LINE, "left_anti").dropDuplicates(LINE))
     store_lines(new, f"{lines_path}/lines", batch_id)
 
-    touched = new.select("file_name").distinct()
+    touched = materialize(new.select("file_name").distinct())
     lines = known.join(touched, "file_name", "left_semi").unionByName(new)
+    if acmg_lines is not None:
+        # Only the classifier files of these samples: parsing all of them again would take longer with every batch.
+        samples = touched.select(file_stem(F.col("file_name")).alias("_sample")).distinct()
+        acmg_lines = acmg_lines.join(samples, file_stem(acmg_lines.file_name) == F.col("_sample"), "left_semi")
     written = earlier_lines(spark, f"{lines_path}/written", "file_name string, line_no bigint", batch_id, parts)
     # Header lines are never in the table, so they stay.
     open_lines = materialize(lines.join(written, LINE, "left_anti"))
@@ -89,17 +94,19 @@ def annotate_batch(batch: DataFrame, batch_id: int, table_path: str, lines_path:
 def start_incremental_annotation(spark: SparkSession, input_path: str, table_path: str,
                                  lines_path: str, checkpoint_location: str,
                                  gene_ids: DataFrame, gene_modes: DataFrame, omim_rows: DataFrame,
-                                 acmg_lines: DataFrame | None = None, files_per_batch: int = 1,
-                                 available_now: bool = True):
+                                 acmg_lines: DataFrame | None = None, files_per_batch: int | None = None,
+                                 available_now: bool = True, batch_bytes: int = 1 << 30):
     """Start the streaming annotation; returns the ``StreamingQuery``.
 
     Lookups are materialised now, so the whole run uses the versions
-    current at its start.
+    current at its start.  A batch takes the files that have arrived, up to
+    ``batch_bytes`` of them: every batch has a fixed cost, which many small
+    files should share.  ``files_per_batch`` limits their number instead.
     """
     lookups = [materialize(gene_ids), materialize(gene_modes), materialize(omim_rows),
                materialize(acmg_lines) if acmg_lines is not None else None]
-    stream = (spark.readStream.schema(LINE_SCHEMA)
-              .option("maxFilesPerTrigger", files_per_batch).parquet(input_path))
+    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": batch_bytes}
+    stream = spark.readStream.schema(LINE_SCHEMA).options(**limit).parquet(input_path)
     writer = (stream.writeStream
               .foreachBatch(lambda df, bid: annotate_batch(df, bid, table_path, lines_path, *lookups))
               .option("checkpointLocation", checkpoint_location))
