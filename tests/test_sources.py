@@ -111,3 +111,16 @@ def test_classifier_lines_are_not_shuffled_by_file(spark, data_root):
     # Per-file header layouts are broadcast; lines are never joined by file through a shuffle.
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert t.count() > 0
+
+
+def test_info_and_format_are_parsed_once(spark):
+    def line(info, *sample):
+        return "\t".join(["1", "5", ".", "A", "C", ".", ".", info, *sample])
+
+    texts = [line("A=1;B;A=2;C=x=y;;", "GT:DP:GT", "0/1:7:1/1:9"), line(".", "GT:DP", "0/1"), line("A=1")]
+    lines = spark.createDataFrame([("f", i, x) for i, x in enumerate(texts)], "file_name string, line_no long, line string")
+    records = vcf_records(lines)
+    assert [(r["info"], r.fmt) for r in records.orderBy("line_no").collect()] == [
+        ({"A": "1", "B": "", "C": "x=y"}, {"GT": "0/1", "DP": "7"}), ({}, {"GT": "0/1", "DP": None}), ({"A": "1"}, None)]
+    plan = records.select("info")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(", ;, -1)") == 1
