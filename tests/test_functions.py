@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from variantframe.functions.acmg import with_acmg_call
-from variantframe.functions.clinvar import clinvar_label
+from variantframe.functions.clinvar import CLINVAR_ABBREVIATIONS, clinvar_label
 from variantframe.functions.contigs import canonical_contig, strip_chr
 from variantframe.functions.hashing import pair_id, variant_id
 from variantframe.functions.text import to_double
@@ -62,3 +62,9 @@ def test_numbers(spark):
     df = spark.createDataFrame([(v,) for v in vals], "v string")
     got = [r[0] for r in df.select(to_double(F.col("v"))).collect()]
     assert got == [0.5, 7.5e-05, None, None, None, None, 1000.0, 0.5, -2.0, None]
+
+
+def test_clinvar_terms_are_replaced_once(spark):
+    table = spark.createDataFrame([("Benign", None)], "s string, c string")
+    plan = table.select(clinvar_label(F.col("s"), F.col("c")).alias("label"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("regexp_replace(") == 2 * len(CLINVAR_ABBREVIATIONS)
