@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from variantframe.functions.contigs import canonical_contig
-from variantframe.functions.text import to_double
+from variantframe.functions.text import to_double, to_long
 
 ALLELE = ["pos", "ref", "alt"]
 
@@ -27,8 +27,41 @@ def contig_name_keys(*names: DataFrame) -> DataFrame:
         "name", canonical_contig(F.col("name")).alias("canonical"))
 
 
+def _keyed(calls: DataFrame) -> DataFrame:
+    """``calls`` with their canonical contig in ``_ck``, unless they have it (see :func:`distinct_alleles`)."""
+    return calls if "_ck" in calls.columns else calls.withColumn("_ck", canonical_contig(F.col("chrom")))
+
+
+def distinct_alleles(calls: DataFrame) -> DataFrame:
+    """Each allele of the calls once: canonical contig ``_ck``, ``pos``, ``ref`` and ``alt``.
+
+    The joins below take this table in place of calls and keep ``_ck``, so
+    that a chain of them deals the alleles out once; :func:`add_by_allele`
+    then brings all that was found to the calls in one join.
+    """
+    return _keyed(calls).select("_ck", *ALLELE).distinct()
+
+
+def lines_at(lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Data lines at the positions of ``wanted``, which comes from :func:`distinct_alleles`.
+
+    ``lines`` start with contig and position, as in a VCF file.  Finding a
+    line's position costs far less than parsing all of its fields.
+    """
+    f = F.split("line", "\t", 3)
+    placed = lines.withColumns({"_ck": canonical_contig(F.get(f, 0)), "_pos": to_long(F.get(f, 1))})
+    places = wanted.select("_ck", F.col("pos").alias("_pos"))
+    return placed.join(places, ["_ck", "_pos"], "left_semi").select(*lines.columns)
+
+
+def add_by_allele(calls: DataFrame, found: DataFrame) -> DataFrame:
+    """``calls`` with the further columns of ``found``, which has one row per allele."""
+    added = [c for c in found.columns if c not in ("_ck", *ALLELE)]
+    return _keyed(calls).join(found, ["_ck", *ALLELE], "left").select(*calls.columns, *added)
+
+
 def _cut(scores: DataFrame, calls: DataFrame, keys=ALLELE) -> DataFrame:
-    wanted = calls.select(canonical_contig(F.col("chrom")).alias("_ck"), *keys).distinct()
+    wanted = calls if "_ck" in calls.columns else _keyed(calls).select("_ck", *keys).distinct()
     s = scores.withColumn("_ck", canonical_contig(F.col("chrom")))
     return s.join(wanted, ["_ck", *keys], "left_semi")
 
@@ -36,13 +69,13 @@ def _cut(scores: DataFrame, calls: DataFrame, keys=ALLELE) -> DataFrame:
 def _attach(calls: DataFrame, scores: DataFrame, aggs, keys=ALLELE, wanted: DataFrame | None = None) -> DataFrame:
     """Cut ``scores`` to the wanted alleles, reduce to one row per key, left join.
 
-    ``wanted`` is a stored table with the calls' alleles.  Without it they are
+    ``wanted`` is a stored table of :func:`distinct_alleles`.  Without it they are
     taken from ``calls``, which are then computed twice; in a chain of
     lookups that doubles the plan with each.
     """
     one = (_cut(scores, calls, keys) if wanted is None else _cut(scores, wanted)).groupBy("_ck", *keys).agg(*aggs)
-    return (calls.withColumn("_ck", canonical_contig(F.col("chrom")))
-            .join(one, ["_ck", *keys], "left").drop("_ck"))
+    joined = _keyed(calls).join(one, ["_ck", *keys], "left")
+    return joined if "_ck" in calls.columns else joined.drop("_ck")
 
 
 def _joined_values(c: str):
